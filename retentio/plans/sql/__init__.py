@@ -6,6 +6,7 @@ views under their own names.  The test suite runs them and compares results.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -20,7 +21,14 @@ def load(name: str) -> str:
         for p in resources.files(__package__).iterdir()
         if p.name.startswith("_") and p.name.endswith(".sql")
     }
-    return _text(name).format(**fragments)
+    text = _text(name)
+    pattern = re.compile(r"\{(" + "|".join(map(re.escape, fragments)) + r")\}")
+    for _ in range(10):
+        expanded = pattern.sub(lambda m: fragments[m.group(1)], text)
+        if expanded == text:
+            return text
+        text = expanded
+    raise ValueError(f"fragments of {name} nest too deeply")
 
 
 def available() -> list[str]:
