@@ -32,7 +32,9 @@ from retentio.functions.labels import (
 )
 from retentio.operators.ranking import POS, add_positions, ntile
 
-LINE_REVENUE = F.col("price") * F.col("items_no")
+
+def line_revenue() -> Column:
+    return F.col("price") * F.col("items_no")
 
 
 def account_orders(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def customer_order_lines(accounts: DataFrame, purchases: DataFrame, order_lines:
 def order_totals(order_lines: DataFrame) -> DataFrame:
     """Per order: line count and revenue (sum of price x items, NULL products ignored)."""
     return order_lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum(LINE_REVENUE).alias("revenue")
+        F.count(F.lit(1)).alias("n_lines"), F.sum(line_revenue()).alias("revenue")
     )
 
 
@@ -259,7 +261,9 @@ def customer_classes(accounts: DataFrame, purchases: DataFrame, payments: DataFr
     return tiled.select("id", "gender", "age", "purchase", payment_class(F.col("_tile")).alias("customer_class"))
 
 
-CLASS_REPORT_ORDER = [F.col("purchase").desc_nulls_last(), F.col("id").asc()]
+def class_report_order() -> list[Column]:
+    """Biggest payer first, NULL purchase last, equal purchases by id."""
+    return [F.col("purchase").desc_nulls_last(), F.col("id").asc()]
 
 
 def _since_literal(since: str | dt.date | dt.datetime) -> Column:

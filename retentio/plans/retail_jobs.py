@@ -44,15 +44,12 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.table_shape(raw_lines(spark, data_dir))
 
 
-FIRST_ROWS_ORDER = [
-    F.col(c).asc_nulls_first()
-    for c in ("purchase_time", "order_id", "stock_code", "quantity", "unit_price", "customer_id",
-              "description", "country")
-]
+FIRST_ROWS_COLUMNS = ("purchase_time", "order_id", "stock_code", "quantity", "unit_price", "customer_id",
+                      "description", "country")
 
 
 def first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.first_rows(lines(spark, data_dir), FIRST_ROWS_ORDER, 5)
+    return profiling.first_rows(lines(spark, data_dir), [F.col(c).asc_nulls_first() for c in FIRST_ROWS_COLUMNS], 5)
 
 
 def first_rows_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:

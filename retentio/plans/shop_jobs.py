@@ -115,7 +115,7 @@ def customer_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_classes_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_classes(spark, data_dir).orderBy(*shop.CLASS_REPORT_ORDER)
+    return customer_classes(spark, data_dir).orderBy(*shop.class_report_order())
 
 
 def rfm_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
