@@ -121,3 +121,15 @@ def notebook_rfm_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = rfm.rfm_levels(rfm.rfm_quartiles(rfm.rfm_metrics(lines(spark, data_dir))))
     return rfm.rfm_level_summary(levels)
+
+
+def cohort_activity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from retentio.operators import approx
+
+    return approx.cohort_activity_approx(lines(spark, data_dir))
+
+
+def spend_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from retentio.operators import approx
+
+    return approx.spend_quartiles_approx(lines(spark, data_dir))

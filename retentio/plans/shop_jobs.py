@@ -163,3 +163,10 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
         "rfm_segmentation": rfm_segmentation(spark, data_dir),
     }
     return catalog.publish_views(spark, views)
+
+
+def monthly_active_people_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from retentio.operators import approx
+
+    s = Shop(spark, data_dir)
+    return approx.monthly_active_people_approx(s.accounts, s.purchases)
