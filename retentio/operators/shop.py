@@ -132,12 +132,23 @@ def customer_satisfaction(
 
 
 def order_info(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Per person, the latest order (by purchase_date, then order_id) and its status."""
+    """Per person, the latest order (by purchase_date, then order_id) and its status.
+
+    The latest order is taken per account first (a map-side ``max_by``), so
+    an account with a large share of the orders is one row before any join;
+    then per person over their accounts.  People without orders get NULLs.
+    """
+    def latest(df: DataFrame, key: str) -> DataFrame:
+        return df.groupBy(key).agg(
+            F.max_by(F.struct("order_id", "status"), F.struct("purchase_date", "order_id")).alias("_o"),
+            F.max(F.struct("purchase_date", "order_id")).alias("_k"),
+        )
+
+    per_account = latest(purchases.select("customer_id", "order_id", "purchase_date", "status"), "customer_id")
     acc = accounts.select(F.col("id").alias("customer_id"), "unique_id")
-    joined = acc.join(purchases.select("order_id", "customer_id", "purchase_date", "status"), "customer_id", "left")
-    ordering = F.when(F.col("order_id").isNotNull(), F.struct("purchase_date", "order_id"))
-    latest = joined.groupBy("unique_id").agg(F.max_by(F.struct("order_id", "status"), ordering).alias("_o"))
-    return latest.select("unique_id", F.col("_o.order_id").alias("order_id"), F.col("_o.status").alias("status"))
+    joined = acc.join(per_account, "customer_id", "left")
+    per_person = joined.groupBy("unique_id").agg(F.max_by(F.col("_o"), F.col("_k")).alias("_o"))
+    return per_person.select("unique_id", F.col("_o.order_id").alias("order_id"), F.col("_o.status").alias("status"))
 
 
 def order_status(keys: DataFrame, purchases: DataFrame) -> DataFrame:
