@@ -198,25 +198,37 @@ def category_rollup(products: DataFrame, order_lines: DataFrame) -> DataFrame:
     )
 
 
+def _category_slot(categories: Sequence[str]) -> Column:
+    """1-based place of the row's category in ``categories`` (0 when not listed).
+
+    Pivoting on the place rather than the name keeps categories that differ
+    only in letter case apart, since column names ignore case.
+    """
+    return F.array_position(F.array(*[F.lit(c) for c in categories]), F.col("category")).cast("int")
+
+
 def category_item_pivot(products: DataFrame, order_lines: DataFrame, categories: Sequence[str]) -> DataFrame:
     """One row: item lines per listed category, 0 for a category with no sales."""
-    counts = _sold_products(products, order_lines).groupBy().pivot("category", list(categories)).agg(F.sum("_n"))
-    return counts.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in categories])
+    slots = list(range(1, len(categories) + 1))
+    sold = _sold_products(products, order_lines).withColumn("_slot", _category_slot(categories))
+    counts = sold.groupBy().pivot("_slot", slots).agg(F.sum("_n"))
+    return counts.select(*[F.coalesce(F.col(str(i)), F.lit(0)).cast("long").alias(c) for i, c in zip(slots, categories)])
 
 
 def subcategory_lists(products: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Each listed category's distinct subcategories, sorted, side by side by position."""
+    slots = list(range(1, len(categories) + 1))
     distinct = (
-        products.where(F.col("category").isin(list(categories)))
-        .select("category", "subcategory")
-        .where(F.col("subcategory").isNotNull())
+        products.withColumn("_slot", _category_slot(categories))
+        .where((F.col("_slot") > 0) & F.col("subcategory").isNotNull())
+        .select("_slot", "subcategory")
         .distinct()
     )
     numbered = distinct.withColumn(
-        "position", F.row_number().over(Window.partitionBy("category").orderBy("subcategory"))
+        "position", F.row_number().over(Window.partitionBy("_slot").orderBy("subcategory"))
     )
-    lists = numbered.groupBy("position").pivot("category", list(categories)).agg(F.first("subcategory"))
-    return lists.select(F.col("position").cast("int"), *[F.col(c) for c in categories])
+    lists = numbered.groupBy("position").pivot("_slot", slots).agg(F.first("subcategory"))
+    return lists.select(F.col("position").cast("int"), *[F.col(str(i)).alias(c) for i, c in zip(slots, categories)])
 
 
 def purchase_intervals(accounts: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -79,9 +79,20 @@ def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top_categories(products: DataFrame, n: int = 3) -> list[str]:
-    """The ``n`` first category names in sort order; a bounded list for the pivots."""
-    rows = products.where(F.col("category").isNotNull()).select("category").distinct().orderBy("category").limit(n).collect()
-    return [r["category"] for r in rows]
+    """The first ``n`` category names in sort order whose lower-case forms differ.
+
+    A bounded list (at most n names) for the pivots, whose output columns are
+    named after the categories and must not clash when case is ignored.
+    """
+    names = (
+        products.where(F.col("category").isNotNull())
+        .groupBy(F.lower("category").alias("_k"))
+        .agg(F.min("category").alias("category"))
+        .orderBy("category")
+        .limit(n)
+        .collect()
+    )
+    return [r["category"] for r in names]
 
 
 def category_item_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

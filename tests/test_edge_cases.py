@@ -192,3 +192,29 @@ def test_strict_parse_fails_with_the_value(spark):
         retail_source.parse_lines_strict(raw)
     good = retail(spark, [("A", "o2", "3/7/2018 9:05", "1.00", 1)])
     assert retail_source.parse_lines_strict(good).count() == 1
+
+
+def test_customers_by_state_ignores_case_and_trailing_spaces(spark):
+    from tests.builders import LOCATIONS
+
+    locations = frame(spark, LOCATIONS, [(1, "01", "x", "São Paulo "), (2, "02", "y", "sao paulo"), (3, "03", "z", "RIO")])
+    accounts = frame(spark, ACCOUNTS, [("a", "p", None, None, 1, T0), ("b", "q", None, None, 2, T0),
+                                       ("c", "r", None, None, 3, T0), ("d", "s", None, None, None, T0),
+                                       ("e", "t", None, None, 99, T0)])
+
+    def got(state):
+        return sorted(r["id"] for r in shop.customers_by_state(accounts, locations, state).collect())
+
+    assert got("SÃO PAULO") == got("são paulo") == ["a"]
+    assert got("Rio ") == ["c"]
+    assert got("Nowhere") == []
+
+
+def test_pivots_keep_case_variants_apart(spark):
+    products = frame(spark, PRODUCTS, [("p1", "BEAUTY", "b2", 1), ("p2", "Beauty", "b1", 1), ("p3", "BEAUTY", "b1", 1)])
+    lines = frame(spark, ORDER_LINES, [(1, "o", 1, "p1", "s", None, 1), (2, "o", 1, "p2", "s", None, 1),
+                                       (3, "o", 1, "p3", "s", None, 1)])
+    row = shop.category_item_pivot(products, lines, ["BEAUTY", "Beauty"]).collect()[0]
+    assert tuple(row) == (2, 1)
+    lists = [tuple(r) for r in shop.subcategory_lists(products, ["BEAUTY", "Beauty"]).orderBy("position").collect()]
+    assert lists == [(1, "b1", "b1"), (2, "b2", None)]
