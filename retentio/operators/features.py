@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from retentio.functions.numeric import positive_log
 from retentio.operators.ranking import interpolate_float, quantile_points
+from retentio.session import materialize
 
 FEATURES = ("recency", "frequency", "monetary", "recency_log", "frequency_log", "monetary_log")
 
@@ -94,7 +95,7 @@ def _quartiles(long: DataFrame) -> dict[str, tuple[int, list[float]]]:
 
 def describe_features(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
     """Per feature: n, mean, sample deviation, min, interpolated quartiles and max."""
-    long = stacked(df, cols).cache()
+    long = materialize(stacked(df, cols))
     stats = long.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"),
@@ -132,7 +133,7 @@ def feature_histogram(df: DataFrame, cols: Sequence[str] = FEATURES, bins: int |
     values on an edge are placed by comparing with the edges themselves.
     """
     spark = df.sparkSession
-    long = stacked(df, cols).cache()
+    long = materialize(stacked(df, cols))
     ranges = {r["feature"]: r for r in long.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"), F.min("value").alias("a"), F.max("value").alias("b")).collect()}
     quart = _quartiles(long)
@@ -172,6 +173,10 @@ def feature_histogram(df: DataFrame, cols: Sequence[str] = FEATURES, bins: int |
     )
 
 
+def stats_sd(long: DataFrame) -> list:
+    return long.groupBy("feature").agg(F.stddev_samp("value").alias("s")).collect()
+
+
 DENSITY_PART = T.StructType([
     T.StructField("feature", T.StringType()), T.StructField("point", T.IntegerType()),
     T.StructField("part", T.DoubleType()),
@@ -193,11 +198,11 @@ def feature_density(df: DataFrame, cols: Sequence[str] = FEATURES, points: int =
     """
     spark = df.sparkSession
     long = stacked(df, cols)
-    counted = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("w")).cache()
+    counted = materialize(long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("w")))
     stats = counted.groupBy("feature").agg(
         F.sum("w").alias("n"), F.min("value").alias("a"), F.max("value").alias("b"),
     ).collect()
-    sd = {r["feature"]: r for r in long.groupBy("feature").agg(F.stddev_samp("value").alias("s")).collect()}
+    sd = {r["feature"]: r for r in stats_sd(long)}
     params: dict[str, tuple[np.ndarray, float]] = {}
     grid_rows = []
     for r in stats:

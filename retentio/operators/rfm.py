@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from retentio.functions.labels import rfm_level
 from retentio.functions.numeric import round_half_even
 from retentio.operators.ranking import QUARTILES, bucket_by_edges, edges_by_column, quantile_edges
+from retentio.session import materialize
 
 
 def line_spend(lines: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def customer_spend(lines: DataFrame) -> DataFrame:
 
 def spend_quartiles(lines: DataFrame, strict_edges: bool = True) -> DataFrame:
     """Spend quartile 1..4 per customer, cut at exact interpolated quantiles of spend."""
-    spend = customer_spend(lines).cache()
+    spend = materialize(customer_spend(lines))
     edges = quantile_edges(spend, "spend", QUARTILES)
     if not edges:
         return spend.withColumn("spend_quartile", F.lit(None).cast("int"))
@@ -68,7 +69,7 @@ def rfm_metrics(lines: DataFrame) -> DataFrame:
 
 def rfm_quartiles(metrics: DataFrame, strict_edges: bool = True) -> DataFrame:
     """Quartile scores r (recent = 4), f, m, the three-digit segment and their sum."""
-    metrics = metrics.cache()
+    metrics = materialize(metrics)
     edges = edges_by_column(metrics, ["recency", "frequency", "monetary"], QUARTILES)
     for name, e in edges.items():
         if not e:

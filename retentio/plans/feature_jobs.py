@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retentio.operators import clustering, features, rfm
 from retentio.plans.retail_jobs import ingested_lines, lines
-from retentio.session import job_dir
+from retentio.session import job_dir, materialize
 from retentio.sources import store
 
 
@@ -48,7 +48,7 @@ def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _standardized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.standardize_features(_log_features(spark, data_dir)).cache()
+    return materialize(features.standardize_features(_log_features(spark, data_dir)))
 
 
 def fit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def notebook_rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     The labelled customers and the numbered centres are stored as tables.
     """
     good = ingested_lines(spark, data_dir)
-    std = features.standardize_features(features.rfm_log_features(rfm.rfm_metrics(good))).cache()
+    std = materialize(features.standardize_features(features.rfm_log_features(rfm.rfm_metrics(good))))
     centres = clustering.fit_centres(std)
     store.write_version(clustering.centres_table(spark, centres), job_dir(spark, "rfm_cluster_centres"))
     labelled = std.select(

@@ -7,7 +7,7 @@ the library reads it from the session and never invents a local one.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "retentio", **conf: str) -> SparkSession:
@@ -51,6 +51,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark) + "/checkpoints")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where a result is read more than once (statistics first, then the
+    rows): it is computed once, survives the loss of an executor, and holds
+    no executor memory.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """Folder below the shared folder where a named job keeps its tables."""
     return "/".join([shared_dir(spark), "retentio", *parts])
