@@ -66,3 +66,17 @@ def ingest(raw: DataFrame, lines_root: str, quarantine_root: str) -> tuple[DataF
     if n_good + n_bad != n_in:
         raise RuntimeError(f"ingest lost rows: {n_in} in, {n_good} valid, {n_bad} rejected")
     return good, bad
+
+
+def read_transactions_csv(spark, path: str, infer_schema: bool = False) -> DataFrame:
+    """Read a headed CSV export of invoice lines with the declared retail schema.
+
+    Inference is opt-in: a declared schema keeps types stable and lets a
+    malformed file fail at the scan instead of changing column types.
+    """
+    from retentio.sources.schemas import RETAIL_LINES
+
+    reader = spark.read.option("header", True)
+    if infer_schema:
+        return reader.option("inferSchema", True).csv(path)
+    return reader.schema(RETAIL_LINES).option("mode", "FAILFAST").csv(path)
