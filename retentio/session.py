@@ -32,13 +32,21 @@ def build_session(master: str | None = None, app_name: str = "retentio", **conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and written tables."""
+    """The cluster-wide folder for checkpoints and written tables.
+
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
+    without one, from ``spark.sql.warehouse.dir``, where the session keeps its
+    managed tables.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return warehouse.rstrip("/") + "/_retentio"
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir to a folder that every executor can reach"
     )
