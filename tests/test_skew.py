@@ -7,6 +7,7 @@ import os
 
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retentio.operators import cohorts, profiling, ranking, shop
 from retentio.sources import layout
@@ -62,7 +63,7 @@ def test_cohorts_with_a_hot_customer(spark):
 def test_hot_state_is_written_by_several_tasks(spark, scratch):
     rows = [(f"a{i:04d}", f"u{i}", None, None, 1 if i % 3 == 0 else 2 + i % 5, T0, "Hot" if i % 3 == 0 else f"S{i % 5}")
             for i in range(600)]
-    schema = ACCOUNTS.add("state", "string")
+    schema = T.StructType([*ACCOUNTS.fields, T.StructField("state", T.StringType())])
     df = spark.createDataFrame(rows, schema)
     folder = layout.write_partitioned(df, os.path.join(scratch, "hot_layout"), "state", "id", partitions=6)
     files = [f for f in os.listdir(os.path.join(folder.replace("file:", ""), "state=Hot")) if f.endswith(".parquet")]
