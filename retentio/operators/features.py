@@ -1,8 +1,8 @@
 """Customer features for clustering, their scaling and their distributions.
 
 The six features are recency, frequency and monetary value and the natural
-log of each.  Column statistics are one-row aggregates broadcast back to the
-rows; quantiles come from exact positions (see ``ranking``).  Each column is
+log of each.  Column statistics are one-row aggregates read by the row
+expressions as scalar subqueries; quantiles come from exact positions (see ``ranking``).  Each column is
 treated on its own and NULL values are ignored by every statistic.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retentio.functions.numeric import positive_log
+from retentio.functions.scalars import scalars
 from retentio.operators.ranking import interpolate_float, quantile_points
 from retentio.session import materialize
 
@@ -43,35 +44,35 @@ def _moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def _rescale(df: DataFrame, cols: Sequence[str], expr) -> DataFrame:
-    with_stats = df.crossJoin(F.broadcast(_moments(df, cols)))
-    others = [c for c in df.columns if c not in cols]
-    return with_stats.select(*others, *[expr(c).alias(c) for c in cols]).select(*df.columns)
+    df = materialize(df)
+    stat = scalars(_moments(df, cols))
+    return df.select(*[expr(c, stat).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def center_features(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
     """x - mean."""
-    return _rescale(df, cols, lambda c: F.col(c) - F.col(f"_mean_{c}"))
+    return _rescale(df, cols, lambda c, s: F.col(c) - s[f"_mean_{c}"])
 
 
 def scale_features(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
     """x / sample standard deviation, not centred; NULL where the deviation is 0 or undefined."""
-    return _rescale(df, cols, lambda c: F.when(F.col(f"_sd_{c}") > 0, F.col(c) / F.col(f"_sd_{c}")))
+    return _rescale(df, cols, lambda c, s: F.when(s[f"_sd_{c}"] > 0, F.col(c) / s[f"_sd_{c}"]))
 
 
 def zscore_features(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
     """(x - mean) / sample standard deviation; NULL where the deviation is 0 or undefined."""
     return _rescale(
         df, cols,
-        lambda c: F.when(F.col(f"_sd_{c}") > 0, (F.col(c) - F.col(f"_mean_{c}")) / F.col(f"_sd_{c}")),
+        lambda c, s: F.when(s[f"_sd_{c}"] > 0, (F.col(c) - s[f"_mean_{c}"]) / s[f"_sd_{c}"]),
     )
 
 
 def standardize_features(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
     """(x - mean) / population standard deviation; a constant column gives 0."""
-    def expr(c: str) -> Column:
-        scaled = (F.col(c) - F.col(f"_mean_{c}")) / F.col(f"_sdp_{c}")
+    def expr(c: str, s: dict[str, Column]) -> Column:
+        scaled = (F.col(c) - s[f"_mean_{c}"]) / s[f"_sdp_{c}"]
         return F.when(F.col(c).isNull(), F.lit(None).cast("double")).when(
-            F.col(f"_sdp_{c}") > 0, scaled
+            s[f"_sdp_{c}"] > 0, scaled
         ).otherwise(F.lit(0.0))
     return _rescale(df, cols, expr)
 

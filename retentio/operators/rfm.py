@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from retentio.functions.labels import rfm_level
 from retentio.functions.numeric import round_half_even
+from retentio.functions.scalars import scalars
 from retentio.operators.ranking import QUARTILES, bucket_by_edges, edges_by_column, quantile_edges
 from retentio.session import materialize
 
@@ -45,22 +46,22 @@ def spend_quartiles(lines: DataFrame, strict_edges: bool = True) -> DataFrame:
 def rfm_metrics(lines: DataFrame) -> DataFrame:
     """recency (int), frequency (bigint), monetary (decimal) per known customer.
 
-    One aggregation serves both the snapshot and the metrics: grouping keeps
-    the NULL customer as a group, the snapshot is the latest purchase over all
-    groups, and that one-row result is broadcast back.
+    The snapshot is one day after the latest purchase of any line, including
+    lines without a customer; it is a one-column global maximum (combined in
+    each task before any shuffle) read by the rows as a scalar subquery.
     """
     groups = lines.groupBy("customer_id").agg(
         F.max("purchase_time").alias("_last"),
         F.count("order_id").alias("frequency"),
         F.sum(F.col("unit_price") * F.col("quantity")).alias("monetary"),
     )
-    snapshot = groups.agg((F.max("_last") + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))
+    latest = lines.agg((F.max("purchase_time") + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))
+    snapshot = scalars(latest)["_snapshot"]
     return (
         groups.where(F.col("customer_id").isNotNull())
-        .crossJoin(F.broadcast(snapshot))
         .select(
             "customer_id",
-            F.timestamp_diff("DAY", F.col("_last"), F.col("_snapshot")).cast("int").alias("recency"),
+            F.timestamp_diff("DAY", F.col("_last"), snapshot).cast("int").alias("recency"),
             "frequency",
             "monetary",
         )

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.functions.dates import month_start
+from retentio.functions.scalars import scalars
 from retentio.functions.labels import (
     HIGH_PRIORITY,
     LOW_PRIORITY,
@@ -31,6 +32,7 @@ from retentio.functions.labels import (
     satisfaction_level,
 )
 from retentio.operators.ranking import POS, add_positions, ntile
+from retentio.session import materialize
 
 
 def line_revenue() -> Column:
@@ -78,16 +80,15 @@ def people(accounts: DataFrame) -> DataFrame:
 def customer_priority(accounts: DataFrame, purchases: DataFrame, order_lines: DataFrame) -> DataFrame:
     """High Priority Customer when revenue is strictly above the mean revenue of buying people.
 
-    The mean is compared exactly, as revenue x buyers > total revenue, against a
-    one-row aggregate broadcast to every person.
+    The mean is compared exactly, as revenue x buyers > total revenue, with the
+    two totals read as scalar subqueries.
     """
-    revenue = customer_revenue(accounts, purchases, order_lines)
-    stats = revenue.agg(F.sum("revenue").alias("_total"), F.count("revenue").alias("_buyers"))
-    high = F.col("revenue") * F.col("_buyers") > F.col("_total")
+    revenue = materialize(customer_revenue(accounts, purchases, order_lines))
+    stats = scalars(revenue.agg(F.sum("revenue").alias("_total"), F.count("revenue").alias("_buyers")))
+    high = F.col("revenue") * stats["_buyers"] > stats["_total"]
     return (
         people(accounts)
         .join(revenue, "unique_id", "left")
-        .crossJoin(F.broadcast(stats))
         .select(
             "unique_id",
             F.when(F.coalesce(high, F.lit(False)), F.lit(HIGH_PRIORITY)).otherwise(F.lit(LOW_PRIORITY)).alias("priority"),
@@ -167,10 +168,9 @@ def expensive_sellers(sellers: DataFrame, order_lines: DataFrame, products: Data
     """Sellers with a line priced above the mean of distinct (product, price) pairs of known products."""
     priced = order_lines.where(F.col("price").isNotNull())
     pairs = priced.join(products.select("product_id"), "product_id", "left_semi").select("product_id", "price").distinct()
-    stats = pairs.agg(F.sum("price").alias("_total"), F.count(F.lit(1)).alias("_pairs"))
+    stats = scalars(pairs.agg(F.sum("price").alias("_total"), F.count(F.lit(1)).alias("_pairs")))
     dear = (
-        priced.crossJoin(F.broadcast(stats))
-        .where(F.col("price") * F.col("_pairs") > F.col("_total"))
+        priced.where(F.col("price") * stats["_pairs"] > stats["_total"])
         .select("seller_id")
         .distinct()
     )
@@ -305,7 +305,7 @@ def rfm_window_metrics(
     after the latest order of the whole purchases table; frequency = kept
     lines; monetary = sum of price x items.
     """
-    snapshot = purchases.agg((F.max("purchase_date") + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))
+    snapshot = scalars(purchases.agg((F.max("purchase_date") + F.expr("INTERVAL 1 DAY")).alias("_snapshot")))["_snapshot"]
     kept = purchases.where(F.col("purchase_date") >= _since_literal(since)).select(
         "order_id", "customer_id", "purchase_date"
     )
@@ -318,9 +318,9 @@ def rfm_window_metrics(
     per_person = acc.join(per_account, "customer_id").groupBy("unique_id").agg(
         F.max("_last").alias("_last"), F.sum("_n").alias("frequency"), F.sum("_m").alias("monetary")
     )
-    return per_person.crossJoin(F.broadcast(snapshot)).select(
+    return per_person.select(
         "unique_id",
-        F.datediff(F.col("_snapshot"), F.col("_last")).cast("int").alias("recency"),
+        F.datediff(snapshot, F.col("_last")).cast("int").alias("recency"),
         F.col("frequency").cast("long"),
         "monetary",
     )

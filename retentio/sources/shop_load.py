@@ -61,13 +61,13 @@ def load_shop_tables(spark: SparkSession, data_dir: str, out_root: str) -> DataF
         quarantine = store.store(q, f"{out_root}/quarantine")
     rows = []
     for name, df, stored in summaries:
-        n_in = df.agg(F.count(F.lit(1)).alias("rows_in"))
-        n_loaded = stored.agg(F.count(F.lit(1)).alias("rows_loaded"))
+        n_loaded = stored.agg(F.count(F.lit(1))).scalar()
         if quarantine is not None:
-            n_rej = quarantine.where(F.col("table_name") == name).agg(F.count(F.lit(1)).alias("rows_rejected"))
+            n_rej = quarantine.where(F.col("table_name") == name).agg(F.count(F.lit(1))).scalar()
         else:
-            n_rej = spark.range(1).select(F.lit(0).cast("long").alias("rows_rejected"))
-        rows.append(n_in.crossJoin(n_loaded).crossJoin(n_rej).select(F.lit(name).alias("table_name"), "*"))
+            n_rej = F.lit(0).cast("long")
+        rows.append(df.agg(F.count(F.lit(1)).alias("rows_in")).select(
+            F.lit(name).alias("table_name"), "rows_in", n_loaded.alias("rows_loaded"), n_rej.alias("rows_rejected")))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
