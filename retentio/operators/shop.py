@@ -77,22 +77,24 @@ def people(accounts: DataFrame) -> DataFrame:
     return accounts.select("unique_id").distinct()
 
 
-def customer_priority(accounts: DataFrame, purchases: DataFrame, order_lines: DataFrame) -> DataFrame:
+def priority_label(revenue: DataFrame) -> Column:
     """High Priority Customer when revenue is strictly above the mean revenue of buying people.
 
-    The mean is compared exactly, as revenue x buyers > total revenue, with the
-    two totals read as scalar subqueries.
+    ``revenue`` is the one-row-per-buyer table the label is computed against;
+    the returned expression reads the ``revenue`` column of the rows it is
+    applied to.  The mean is compared exactly, as revenue x buyers > total
+    revenue, with the two totals read as scalar subqueries.
     """
-    revenue = materialize(customer_revenue(accounts, purchases, order_lines))
     stats = scalars(revenue.agg(F.sum("revenue").alias("_total"), F.count("revenue").alias("_buyers")))
     high = F.col("revenue") * stats["_buyers"] > stats["_total"]
-    return (
-        people(accounts)
-        .join(revenue, "unique_id", "left")
-        .select(
-            "unique_id",
-            F.when(F.coalesce(high, F.lit(False)), F.lit(HIGH_PRIORITY)).otherwise(F.lit(LOW_PRIORITY)).alias("priority"),
-        )
+    return F.when(F.coalesce(high, F.lit(False)), F.lit(HIGH_PRIORITY)).otherwise(F.lit(LOW_PRIORITY))
+
+
+def customer_priority(accounts: DataFrame, purchases: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Priority label of every person (see ``priority_label``); people who never bought are low."""
+    revenue = materialize(customer_revenue(accounts, purchases, order_lines))
+    return people(accounts).join(revenue, "unique_id", "left").select(
+        "unique_id", priority_label(revenue).alias("priority")
     )
 
 
@@ -359,10 +361,10 @@ def customer_scorecard(
     """One row per person: revenue, priority, satisfaction, latest order and RFM segment.
 
     Every part is a one-row-per-person result keyed by unique_id, so the joins
-    line up on the same key.
+    line up on the same key.  Revenue is computed once and stored; the priority
+    label is derived from it in place.
     """
-    revenue = customer_revenue(accounts, purchases, order_lines)
-    priority = customer_priority(accounts, purchases, order_lines)
+    revenue = materialize(customer_revenue(accounts, purchases, order_lines))
     satisfaction = customer_satisfaction(accounts, purchases, reviews)
     latest = order_info(accounts, purchases)
     segments = rfm_segmentation(rfm_window_metrics(accounts, purchases, order_lines, since)).select(
@@ -371,7 +373,7 @@ def customer_scorecard(
     return (
         people(accounts)
         .join(revenue, "unique_id", "left")
-        .join(priority, "unique_id", "left")
+        .withColumn("priority", priority_label(revenue))
         .join(satisfaction, "unique_id", "left")
         .join(latest, "unique_id", "left")
         .join(segments, "unique_id", "left")
