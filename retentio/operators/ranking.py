@@ -91,6 +91,34 @@ def ntile(df: DataFrame, order: Sequence[str | Column], k: int, name: str) -> Da
     return ranked.withColumn(name, tile_of_position(F.col(POS), F.col(TOTAL), k)).drop(POS, TOTAL)
 
 
+def ntiles(df: DataFrame, key: str, tiles: dict[str, tuple[str, bool]], k: int) -> DataFrame:
+    """Several NTILEs of one table in a single ranking pass: ``key`` and one column per tile.
+
+    ``tiles`` maps each output name to (column, descending).  Ascending tiles
+    put NULLs first and descending ones last; ties are broken by ``key``
+    ascending, which must be unique.  The columns are stacked into
+    (tile, sort value, key) rows of a common decimal type, so one range sort
+    and one checkpoint serve every tile; the tiles are then gathered back to
+    one row per key.
+    """
+    common = T.DecimalType(38, 2)
+    parts = []
+    for name, (column, descending) in tiles.items():
+        v = F.col(column).cast(common)
+        if descending:
+            parts.append(F.struct(F.lit(name).alias("_t"), v.isNull().cast("int").alias("_null"), (-v).alias("_v")))
+        else:
+            parts.append(F.struct(F.lit(name).alias("_t"), v.isNotNull().cast("int").alias("_null"), v.alias("_v")))
+    stacked = df.select(F.col(key), F.explode(F.array(*parts)).alias("_s")).select(key, "_s._t", "_s._null", "_s._v")
+    ranked = add_positions(stacked, ["_t", "_null", "_v", key])
+    # One row per tile name: bounded by the number of tiles asked for.
+    starts = ranked.groupBy("_t").agg(F.min(POS).alias("_start"), F.count(F.lit(1)).alias("_n"))
+    tiled = ranked.join(F.broadcast(starts), "_t").select(
+        key, "_t", tile_of_position(F.col(POS) - F.col("_start"), F.col("_n"), k).alias("_tile")
+    )
+    return tiled.groupBy(key).agg(*[F.max(F.when(F.col("_t") == name, F.col("_tile"))).alias(name) for name in tiles])
+
+
 def _targets(n: int, probs: Sequence[float]) -> list[tuple[int, int, Fraction]]:
     """(low position, high position, fraction) of each probability at position (n-1)p."""
     out = []

@@ -31,7 +31,7 @@ from retentio.functions.labels import (
     same_text,
     satisfaction_level,
 )
-from retentio.operators.ranking import POS, add_positions, ntile
+from retentio.operators.ranking import POS, add_positions, ntile, ntiles
 from retentio.session import materialize
 
 
@@ -331,13 +331,15 @@ def rfm_window_metrics(
 def rfm_segmentation(metrics: DataFrame) -> DataFrame:
     """Equal-count quarters: r by recency descending, f and m ascending; segment digits and score.
 
-    Each tile is computed once from exact positions, ties broken by unique_id.
+    The metrics are stored once; the three tiles come from exact positions in
+    one ranking pass over them, ties broken by unique_id, and are joined back
+    to the metrics by person.
     """
-    key = F.col("unique_id").asc()
-    r = ntile(metrics, [F.col("recency").desc_nulls_last(), key], 4, "r")
-    f = ntile(r, [F.col("frequency").asc_nulls_first(), key], 4, "f")
-    m = ntile(f, [F.col("monetary").asc_nulls_first(), key], 4, "m")
-    return m.select(
+    metrics = materialize(metrics)
+    tiles = ntiles(
+        metrics, "unique_id", {"r": ("recency", True), "f": ("frequency", False), "m": ("monetary", False)}, 4
+    )
+    return metrics.join(tiles, "unique_id").select(
         "unique_id", "recency", "frequency", "monetary", "r", "f", "m",
         F.concat(F.col("r").cast("string"), F.col("f").cast("string"), F.col("m").cast("string")).alias("rfm_segment"),
         (F.col("r") + F.col("f") + F.col("m")).cast("int").alias("rfm_score"),

@@ -66,6 +66,25 @@ def test_tiles_match_window_ntile(spark):
     assert tiles(spark, xs, 5) == [r["t"] for r in want.collect()]
 
 
+def test_several_tiles_in_one_pass_match_window_ntile(spark):
+    # Made-up rows: NULLs in every column, long runs of one repeated value
+    # (a third of the rows), negative and decimal values.
+    rows = []
+    for i in range(151):
+        a = None if i % 11 == 0 else (7 if i % 3 == 0 else i % 17 - 5)
+        b = None if i % 13 == 0 else Decimal(i % 9) / 4
+        rows.append((f"k{i:04d}", a, b))
+    df = spark.createDataFrame(rows, "key string, a int, b decimal(10,2)")
+    got = ranking.ntiles(df, "key", {"ta": ("a", True), "tb": ("b", False)}, 4)
+    from pyspark.sql import Window
+    want = df.select(
+        "key",
+        F.ntile(4).over(Window.orderBy(F.col("a").desc_nulls_last(), F.col("key"))).alias("ta"),
+        F.ntile(4).over(Window.orderBy(F.col("b").asc_nulls_first(), F.col("key"))).alias("tb"),
+    )
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_positions_survive_repartitioning(spark):
     df = values(spark, [i % 13 for i in range(200)])
     a = ranking.add_positions(df, ["v", "key"], partitions=1).select("key", "_pos")
