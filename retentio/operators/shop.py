@@ -335,7 +335,11 @@ def rfm_segmentation(metrics: DataFrame) -> DataFrame:
     one ranking pass over them, ties broken by unique_id, and are joined back
     to the metrics by person.
     """
-    metrics = materialize(metrics)
+    return _segments(materialize(metrics))
+
+
+def _segments(metrics: DataFrame) -> DataFrame:
+    """``rfm_segmentation`` over metrics that are already stored."""
     tiles = ntiles(
         metrics, "unique_id", {"r": ("recency", True), "f": ("frequency", False), "m": ("monetary", False)}, 4
     )
@@ -353,6 +357,24 @@ def accounts_with_state(accounts: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def order_facts(purchases: DataFrame, order_lines: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each purchases row with its order's line count, revenue and review sums.
+
+    Lines and reviews are reduced to one row per order before the join, so the
+    three tables meet in one shuffle on order_id; orders without lines or
+    reviews keep NULLs there.  Repeated purchases rows stay repeated, as they
+    do in every per-person measure built from purchases.
+    """
+    per_order_reviews = reviews.groupBy("order_id").agg(
+        F.sum("review_score").alias("_s"), F.count("review_score").alias("_c"), F.count(F.lit(1)).alias("_r")
+    )
+    return (
+        purchases.select("order_id", "customer_id", "purchase_date", "status")
+        .join(order_totals(order_lines), "order_id", "left")
+        .join(per_order_reviews, "order_id", "left")
+    )
+
+
 def customer_scorecard(
     accounts: DataFrame,
     purchases: DataFrame,
@@ -362,22 +384,60 @@ def customer_scorecard(
 ) -> DataFrame:
     """One row per person: revenue, priority, satisfaction, latest order and RFM segment.
 
-    Every part is a one-row-per-person result keyed by unique_id, so the joins
-    line up on the same key.  Revenue is computed once and stored; the priority
-    label is derived from it in place.
+    Each measure is the one of its own job (``customer_revenue``,
+    ``customer_priority``, ``customer_satisfaction``, ``order_info``,
+    ``rfm_segmentation``), but all of them come from one pass: orders with
+    their totals and review sums (``order_facts``) are aggregated per account
+    with conditional aggregates, then per person, and that profile is stored.
+    So purchases, order lines and reviews are each read once (plus a
+    one-column maximum of purchase dates for the RFM snapshot), however many
+    measures use them.  Flags count the joined lines, reviews and kept
+    orders, so a person without them gets NULL for that measure, as the
+    inner joins of the single jobs would leave them out.
     """
-    revenue = materialize(customer_revenue(accounts, purchases, order_lines))
-    satisfaction = customer_satisfaction(accounts, purchases, reviews)
-    latest = order_info(accounts, purchases)
-    segments = rfm_segmentation(rfm_window_metrics(accounts, purchases, order_lines, since)).select(
-        "unique_id", "rfm_segment"
+    facts = order_facts(purchases, order_lines, reviews)
+    kept = (F.col("purchase_date") >= _since_literal(since)) & F.col("n_lines").isNotNull()
+    per_account = facts.groupBy("customer_id").agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("_s").alias("_s"), F.sum("_c").alias("_c"), F.sum("_r").alias("_r"),
+        F.max_by(F.struct("order_id", "status"), F.struct("purchase_date", "order_id")).alias("_o"),
+        F.max(F.struct("purchase_date", "order_id")).alias("_key"),
+        F.max(F.when(kept, F.col("purchase_date"))).alias("_last"),
+        F.sum(F.when(kept, F.col("n_lines"))).alias("_n"),
+        F.sum(F.when(kept, F.col("revenue"))).alias("_m"),
+        F.count(F.when(kept, F.lit(1))).alias("_k"),
+    )
+    acc = accounts.select(F.col("id").alias("customer_id"), "unique_id")
+    profile = materialize(
+        acc.join(per_account, "customer_id").groupBy("unique_id").agg(
+            F.sum("revenue").alias("revenue"),
+            F.sum("_s").alias("_s"), F.sum("_c").alias("_c"), F.sum("_r").alias("_r"),
+            F.max_by(F.col("_o"), F.col("_key")).alias("_o"),
+            F.max("_last").alias("_last"), F.sum("_n").alias("_n"), F.sum("_m").alias("_m"), F.sum("_k").alias("_k"),
+        )
+    )
+    snapshot = scalars(purchases.agg((F.max("purchase_date") + F.expr("INTERVAL 1 DAY")).alias("_snapshot")))["_snapshot"]
+    metrics = profile.where(F.col("_k") > 0).select(
+        "unique_id",
+        F.datediff(snapshot, F.col("_last")).cast("int").alias("recency"),
+        F.col("_n").cast("long").alias("frequency"),
+        F.col("_m").alias("monetary"),
+    )
+    segments = _segments(metrics).select("unique_id", "rfm_segment")
+    reviewed = F.col("_r") > 0
+    rating = F.when(reviewed & (F.col("_c") > 0), F.floor(F.col("_s") / F.col("_c"))).cast("int")
+    card = profile.select(
+        "unique_id",
+        "revenue",
+        rating.alias("rating"),
+        F.when(reviewed, satisfaction_level(rating)).alias("satisfaction_level"),
+        F.col("_o.order_id").alias("order_id"),
+        F.col("_o.status").alias("status"),
     )
     return (
         people(accounts)
-        .join(revenue, "unique_id", "left")
-        .withColumn("priority", priority_label(revenue))
-        .join(satisfaction, "unique_id", "left")
-        .join(latest, "unique_id", "left")
+        .join(card, "unique_id", "left")
         .join(segments, "unique_id", "left")
+        .withColumn("priority", priority_label(profile))
         .select("unique_id", "revenue", "priority", "rating", "satisfaction_level", "order_id", "status", "rfm_segment")
     )
