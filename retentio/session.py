@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 def build_session(master: str | None = None, app_name: str = "retentio", **conf: str) -> SparkSession:
     """Return a session with adaptive execution on and a UTC clock.
 
-    Extra ``conf`` entries (full Spark keys) are passed through unchanged.
+    Streaming state (the ids already greeted, the person and time pairs
+    already counted) grows with the number of distinct keys and has no event
+    time to expire it, so it is kept in RocksDB on local disk rather than in
+    the executor heap.  Extra ``conf`` entries (full Spark keys) are passed
+    through unchanged.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +27,8 @@ def build_session(master: str | None = None, app_name: str = "retentio", **conf:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     defaults.update(conf)
