@@ -98,9 +98,12 @@ def cohort_count_matrix(lines: DataFrame, periods: Sequence[int] = DEFAULT_PERIO
 
 def retention_matrix(lines: DataFrame, periods: Sequence[int] = DEFAULT_PERIODS) -> DataFrame:
     """Retention as percentages: rounded half to even at 3 places, then times 100."""
-    cells = cohort_retention(lines).withColumn(
-        "pct", round_half_even(F.col("retention"), 3) * F.lit(100.0)
-    )
+    return retention_matrix_of(cohort_retention(lines), periods)
+
+
+def retention_matrix_of(retention: DataFrame, periods: Sequence[int] = DEFAULT_PERIODS) -> DataFrame:
+    """``retention_matrix`` from cells already computed by ``cohort_retention``."""
+    cells = retention.withColumn("pct", round_half_even(F.col("retention"), 3) * F.lit(100.0))
     return wide(cells, "pct", periods)
 
 

@@ -57,10 +57,16 @@ def first_rows_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notebook_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest, then cohort retention; the wide percentage matrix is stored as a table."""
+    """Ingest, then cohort retention; the wide percentage matrix is stored as a table.
+
+    The retention cells (one row per cohort and period, so small whatever the
+    number of lines) are computed once and stored; the matrix is pivoted from
+    them, so the lines are aggregated a single time.
+    """
     good = ingested_lines(spark, data_dir)
-    store.write_version(cohorts.retention_matrix(good), job_dir(spark, "retention_matrix"))
-    return cohorts.cohort_retention(good)
+    cells = store.store(cohorts.cohort_retention(good), job_dir(spark, "cohort_retention"))
+    store.write_version(cohorts.retention_matrix_of(cells), job_dir(spark, "retention_matrix"))
+    return cells
 
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
