@@ -92,31 +92,51 @@ def ntile(df: DataFrame, order: Sequence[str | Column], k: int, name: str) -> Da
 
 
 def ntiles(df: DataFrame, key: str, tiles: dict[str, tuple[str, bool]], k: int) -> DataFrame:
-    """Several NTILEs of one table in a single ranking pass: ``key`` and one column per tile.
+    """Several NTILEs of one table in a single ranking pass.
 
     ``tiles`` maps each output name to (column, descending).  Ascending tiles
     put NULLs first and descending ones last; ties are broken by ``key``
-    ascending, which must be unique.  The columns are stacked into
-    (tile, sort value, key) rows of a common decimal type, so one range sort
-    and one checkpoint serve every tile; the tiles are then gathered back to
-    one row per key.
+    ascending, which must be unique.  Returns ``key``, each ranked column
+    (with its own type) and one column per tile.
+
+    The columns are stacked into (tile, sort value, key) rows of a common
+    decimal type, so one range sort and one checkpoint serve every tile.
+    Every row of ``df`` gives one stacked row per tile, so with n rows the
+    tile sorted i-th (by name) holds positions i*n .. (i+1)*n - 1 and no
+    count per tile is needed.  The values ride along with the positions and
+    are gathered back to one row per key with the tiles.
     """
     common = T.DecimalType(38, 2)
+    names = sorted(tiles)
+    columns = {c for c, _ in tiles.values()}
     parts = []
-    for name, (column, descending) in tiles.items():
+    for name in names:
+        column, descending = tiles[name]
         v = F.col(column).cast(common)
-        if descending:
-            parts.append(F.struct(F.lit(name).alias("_t"), v.isNull().cast("int").alias("_null"), (-v).alias("_v")))
-        else:
-            parts.append(F.struct(F.lit(name).alias("_t"), v.isNotNull().cast("int").alias("_null"), v.alias("_v")))
-    stacked = df.select(F.col(key), F.explode(F.array(*parts)).alias("_s")).select(key, "_s._t", "_s._null", "_s._v")
+        flag = v.isNull() if descending else v.isNotNull()
+        parts.append(F.struct(
+            F.lit(name).alias("_t"), flag.cast("int").alias("_null"), (-v if descending else v).alias("_v"),
+            v.alias("_orig"),
+        ))
+    stacked = df.select(F.col(key), F.explode(F.array(*parts)).alias("_s")).select(
+        key, "_s._t", "_s._null", "_s._v", "_s._orig"
+    )
     ranked = add_positions(stacked, ["_t", "_null", "_v", key])
-    # One row per tile name: bounded by the number of tiles asked for.
-    starts = ranked.groupBy("_t").agg(F.min(POS).alias("_start"), F.count(F.lit(1)).alias("_n"))
-    tiled = ranked.join(F.broadcast(starts), "_t").select(
-        key, "_t", tile_of_position(F.col(POS) - F.col("_start"), F.col("_n"), k).alias("_tile")
+    n = (F.col(TOTAL) / len(names)).cast("long")
+    index = F.lit(0)
+    for i, name in enumerate(names):
+        index = F.when(F.col("_t") == name, F.lit(i)).otherwise(index)
+    tiled = ranked.select(key, "_t", "_orig", tile_of_position(F.col(POS) - index * n, n, k).alias("_tile"))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    source = {}
+    for name in names:
+        source.setdefault(tiles[name][0], name)
+    values = [
+        F.max(F.when(F.col("_t") == source[c], F.col("_orig"))).cast(types[c]).alias(c) for c in sorted(columns)
+    ]
+    return tiled.groupBy(key).agg(
+        *values, *[F.max(F.when(F.col("_t") == name, F.col("_tile"))).alias(name) for name in tiles]
     )
-    return tiled.groupBy(key).agg(*[F.max(F.when(F.col("_t") == name, F.col("_tile"))).alias(name) for name in tiles])
 
 
 def _targets(n: int, probs: Sequence[float]) -> list[tuple[int, int, Fraction]]:

@@ -332,8 +332,8 @@ def rfm_segmentation(metrics: DataFrame) -> DataFrame:
     """Equal-count quarters: r by recency descending, f and m ascending; segment digits and score.
 
     The metrics are stored once; the three tiles come from exact positions in
-    one ranking pass over them, ties broken by unique_id, and are joined back
-    to the metrics by person.
+    one ranking pass over them, ties broken by unique_id, and the metric
+    values come back with the tiles, one row per person.
     """
     return _segments(materialize(metrics))
 
@@ -343,7 +343,7 @@ def _segments(metrics: DataFrame) -> DataFrame:
     tiles = ntiles(
         metrics, "unique_id", {"r": ("recency", True), "f": ("frequency", False), "m": ("monetary", False)}, 4
     )
-    return metrics.join(tiles, "unique_id").select(
+    return tiles.select(
         "unique_id", "recency", "frequency", "monetary", "r", "f", "m",
         F.concat(F.col("r").cast("string"), F.col("f").cast("string"), F.col("m").cast("string")).alias("rfm_segment"),
         (F.col("r") + F.col("f") + F.col("m")).cast("int").alias("rfm_score"),

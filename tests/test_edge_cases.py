@@ -82,7 +82,9 @@ def test_several_tiles_in_one_pass_match_window_ntile(spark):
         F.ntile(4).over(Window.orderBy(F.col("a").desc_nulls_last(), F.col("key"))).alias("ta"),
         F.ntile(4).over(Window.orderBy(F.col("b").asc_nulls_first(), F.col("key"))).alias("tb"),
     )
-    assert sorted(got.collect()) == sorted(want.collect())
+    assert sorted(got.select("key", "ta", "tb").collect()) == sorted(want.collect())
+    assert got.select("key", "a", "b").schema == df.schema
+    assert sorted(got.select("key", "a", "b").collect(), key=str) == sorted(df.collect(), key=str)
 
 
 def test_positions_survive_repartitioning(spark):
