@@ -12,7 +12,9 @@ from pyspark.sql import types as T
 from retentio.operators import cohorts, profiling, ranking, shop
 from retentio.sources import layout
 from retentio.sources.retail import valid_lines
-from tests.builders import ACCOUNTS, PURCHASES, frame, retail
+from decimal import Decimal
+
+from tests.builders import ACCOUNTS, ORDER_LINES, PURCHASES, REVIEWS, frame, retail
 
 T0 = dt.datetime(2018, 1, 1, 0, 0)
 
@@ -70,3 +72,47 @@ def test_hot_state_is_written_by_several_tasks(spark, scratch):
     assert len(files) >= 2
     assert layout.lookup(spark, folder, schema, "state", "Hot").count() == 200
 
+
+
+def test_scorecard_of_a_hot_person_matches_the_single_jobs(spark):
+    # Made-up shop rows: person H owns a third of the orders over two accounts;
+    # odd rows include a repeated purchase row, an order without lines, a line
+    # without a price, reviews without a score and an account without orders.
+    orders = hot_orders()
+    orders.append(orders[3])
+    orders.append(("o9999", "hot2", T0 + dt.timedelta(days=40), "shipped", None))
+    orders.append(("o_nolines", "c1", T0 + dt.timedelta(days=50), "created", None))
+    people = [("hot", "H"), ("hot2", "H"), ("idle", "Z")] + [(f"c{i}", f"P{i % 25}") for i in range(40)]
+    accounts = frame(spark, ACCOUNTS, [(a, u, None, None, None, T0) for a, u in people])
+    purchases = frame(spark, PURCHASES, orders)
+    lines = []
+    for i, o in enumerate(orders):
+        if o[0] == "o_nolines":
+            continue
+        for j in range(1 + i % 3):
+            price = None if (i, j) == (7, 0) else Decimal(f"{(i * 7 + j) % 50 + 1}.25")
+            lines.append((i * 10 + j, o[0], j + 1, f"p{j}", f"s{i % 5}", price, 1 + j))
+    order_lines = frame(spark, ORDER_LINES, lines)
+    reviews = frame(spark, REVIEWS, [
+        (f"r{i}", o[0], None if i % 17 == 0 else 1 + i % 5, None, None) for i, o in enumerate(orders) if i % 4 != 1
+    ])
+    since = T0 + dt.timedelta(days=30)
+
+    got = shop.customer_scorecard(accounts, purchases, order_lines, reviews, since)
+    segments = shop.rfm_segmentation(shop.rfm_window_metrics(accounts, purchases, order_lines, since))
+    want = (
+        shop.people(accounts)
+        .join(shop.customer_revenue(accounts, purchases, order_lines), "unique_id", "left")
+        .join(shop.customer_priority(accounts, purchases, order_lines), "unique_id", "left")
+        .join(shop.customer_satisfaction(accounts, purchases, reviews), "unique_id", "left")
+        .join(shop.order_info(accounts, purchases), "unique_id", "left")
+        .join(segments.select("unique_id", "rfm_segment"), "unique_id", "left")
+        .select(*got.columns)
+    )
+    assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in want.schema]
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    rows = {r["unique_id"]: r for r in got.collect()}
+    assert rows["Z"]["priority"] is not None and rows["Z"]["revenue"] is None
+    for column in ("revenue", "rating", "satisfaction_level", "rfm_segment"):
+        assert any(r[column] is not None for r in rows.values()), column
+    assert rows["H"]["rfm_segment"] is not None
