@@ -29,8 +29,8 @@ def start(
     """Append the history of each micro-batch's statements.
 
     The two feeds are read as one stream, so a statement and its touched rows
-    that arrive together are processed in the same micro-batch (the input
-    contract).  The history needs no state: each batch is reduced per
+    that arrive together are processed in the same micro-batch (what the
+    feed must guarantee).  The history needs no state: each batch is reduced per
     statement and committed under its batch id, so a replayed batch is not
     added twice.
     """
