@@ -6,19 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Invoice times are month/day/year hour:minute; month, day and hour may lack
-# a leading zero, minutes always have two digits, e.g. 3/7/2018 9:05.
-PURCHASE_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+# a leading zero, minutes always have two digits, e.g. 3/7/2018 9:05.  The
+# whole text must match: \z, unlike $, also refuses a trailing line break.
+PURCHASE_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 
 
 def parse_purchase_time(text: Column) -> Column:
     """Zone-less timestamp of ``M/D/YYYY H:MM`` text; NULL when the text names no real time.
 
-    The fields are cut out with a regular expression and handed to
+    The text is checked against the pattern once; a matching text splits on
+    its separators into exactly the five fields, which are handed to
     ``try_make_timestamp_ntz``, so 2/30, month 13 or hour 24 give NULL and the
-    session time zone plays no part.
+    session time zone plays no part.  Two regular-expression passes per row
+    instead of one per field.
     """
-    part = [F.regexp_extract(text, PURCHASE_TIME_PATTERN, i).cast("int") for i in range(1, 6)]
-    month, day, year, hour, minute = part
+    fields = F.split(text, "[/ :]")
+    month, day, year, hour, minute = [fields.getItem(i).cast("int") for i in range(5)]
     return F.when(
         text.rlike(PURCHASE_TIME_PATTERN),
         F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)),

@@ -207,6 +207,42 @@ def test_parse_purchase_time(spark):
     assert got[:2] == [dt.datetime(2018, 3, 7, 9, 5)] * 2 and got[2:] == [None] * 6
 
 
+def _purchase_time_by_hand(text):
+    """The reading rule in plain Python: M/D/YYYY H:MM, real calendar times only."""
+    import re
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})", text or "")
+    if not m:
+        return None
+    month, day, year, hour, minute = map(int, m.groups())
+    try:
+        return dt.datetime(year, month, day, hour, minute)
+    except ValueError:
+        return None
+
+
+def test_parse_purchase_time_matches_the_rule_by_hand(spark):
+    import random
+    rng = random.Random(7)
+    pieces = ["0", "1", "2", "9", "12", "13", "29", "30", "31", "00", "007", "2016", "2017", "1900", "24", "59", "60", "5"]
+    texts = []
+    def field(low, high):
+        n = rng.randint(low, high)
+        return rng.choice([str(n), f"{n:02d}", rng.choice(pieces)])
+
+    for _ in range(600):
+        m, d, h = field(1, 12), field(1, 31), field(0, 23)
+        y = rng.choice(["2016", "2017", "2018", rng.choice(pieces)])
+        mi = rng.choice([f"{rng.randint(0, 59):02d}", rng.choice(pieces)])
+        sep = rng.choice(["/", "/", "/", "-", " "])
+        tail = rng.choice(["", "", "", " ", ":00", "x"])
+        texts.append(f"{m}{sep}{d}/{y} {h}:{mi}{tail}")
+    texts += [" 1/2/2017 3:04", "1/2/2017  3:04", "1/2/2017 3:04\n", "2/29/2016 0:00", "2/29/2017 0:00", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(parse_purchase_time(F.col("s"))).collect()]
+    assert got == [_purchase_time_by_hand(t) for t in texts]
+    assert sum(g is not None for g in got) > 50
+
+
 def test_strict_parse_fails_with_the_value(spark):
     raw = retail(spark, [("A", "o1", "2/30/2017 1:00", "1.00", 1), ("A", "o2", "3/7/2018 9:05", "1.00", 1)])
     with pytest.raises(ValueError, match="2/30/2017"):
