@@ -87,6 +87,20 @@ def test_several_tiles_in_one_pass_match_window_ntile(spark):
     assert sorted(got.select("key", "a", "b").collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_weighted_positions_match_a_running_sum(spark):
+    # Made-up weights, some zero and some NULL (counted as 0), over several
+    # partitions, so each position adds the weight of earlier partitions.
+    rows = [(f"k{i:04d}", i % 23, None if i % 31 == 0 else i % 5) for i in range(700)]
+    df = spark.createDataFrame(rows, "key string, v int, w int")
+    got = {r["key"]: (r[ranking.POS], r[ranking.TOTAL])
+           for r in ranking.add_positions(df, ["v", "key"], weight="w", partitions=3).collect()}
+    total, before, want = sum(r[2] or 0 for r in rows), 0, {}
+    for key, _, w in sorted(rows, key=lambda r: (r[1], r[0])):
+        want[key] = (before, total)
+        before += w or 0
+    assert got == want
+
+
 def test_positions_survive_repartitioning(spark):
     df = values(spark, [i % 13 for i in range(200)])
     a = ranking.add_positions(df, ["v", "key"], partitions=1).select("key", "_pos")
