@@ -6,7 +6,8 @@ use Spark's file sink, which commits each micro-batch exactly once and whose
 readers see only committed files.  Outputs that are updated per key are
 written per micro-batch through ``foreachBatch`` with an idempotent commit
 (a replayed batch is skipped), and the current table is the newest row of
-each key.
+each key.  ``compact`` folds the batches so far into a snapshot, after which
+readers take the snapshot and only the later batches.
 
 Stateful jobs keep one state entry per key (person, month or account id);
 on a cluster use the RocksDB state store
@@ -39,12 +40,59 @@ def trigger_options(available_now: bool = True, every: str | None = None) -> dic
     return {"availableNow": True}
 
 
-def latest_by_key(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Current table of a per-batch upsert log: the row of the latest batch for each key."""
-    log = store.read_batches(spark, root, schema)
+SNAPSHOTS = "_snapshots"
+
+
+def _upsert_log(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """The newest committed snapshot (if any) and the committed batches after it, up to ``upto``."""
+    snapshots = store.committed_batches(spark, f"{root.rstrip('/')}/{SNAPSHOTS}")
+    if upto is not None:
+        snapshots = [(k, f) for k, f in snapshots if k <= upto]
+    covered, folders = -1, []
+    if snapshots:
+        covered, snapshot = snapshots[-1]
+        folders.append(snapshot)
+    folders += [
+        f for k, f in store.committed_batches(spark, root) if k > covered and (upto is None or k <= upto)
+    ]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def _latest_rows(log: DataFrame, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Per key, the row of the latest batch, keeping its batch id."""
     values = [c for c in schema.fieldNames() if c not in keys and c != BATCH_ID]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, BATCH_ID), F.col(BATCH_ID)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values + [BATCH_ID]])
+
+
+def latest_by_key(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Current table of a per-batch upsert log: the row of the latest batch for each key.
+
+    Reads the newest snapshot written by ``compact`` and only the batches
+    committed after it, so the read does not grow with the stream's age.
+    """
+    current = _latest_rows(_upsert_log(spark, root, schema), schema, keys)
+    return current.drop(BATCH_ID)
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> int | None:
+    """Write the current table of an upsert log as a snapshot; return the last batch it covers.
+
+    The snapshot is committed like a batch, under the last batch id it
+    covers, so running ``compact`` twice for the same batches writes once.
+    Batches committed while it runs are newer than that id and are read
+    after it.  Nothing is removed: earlier batches and snapshots stay, and
+    readers skip them.
+    """
+    batches = store.committed_batches(spark, root)
+    if not batches:
+        return None
+    last = batches[-1][0]
+    current = _latest_rows(_upsert_log(spark, root, schema, upto=last), schema, keys)
+    store.commit_batch(current.select(*schema.fieldNames()), f"{root.rstrip('/')}/{SNAPSHOTS}", last)
+    return last
 
 
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

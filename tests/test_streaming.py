@@ -77,3 +77,44 @@ def test_revenue_and_monthly_counts_streams(spark, scratch):
         aggregates.run_query(aggregates.start_revenue(spark, accounts, purchases, f"{root}/lines", f"{root}/r", f"{root}/ck_r"))
     rev = {r["unique_id"]: r["revenue"] for r in aggregates.revenue(spark, f"{root}/r").collect()}
     assert rev == {"p": Decimal("9.00")}
+
+
+def test_compacted_upsert_log_reads_the_same_table(spark, scratch):
+    from pyspark.sql import types as T
+
+    from retentio.sources import store
+    from retentio.streaming import BATCH_ID, compact, latest_by_key
+
+    schema = T.StructType([
+        T.StructField("k", T.StringType()), T.StructField("v", T.LongType()), T.StructField(BATCH_ID, T.LongType()),
+    ])
+    root = os.path.join(scratch, "upserts")
+    # Each batch updates a few keys; key "k0" changes in every batch and "k9" only once.
+    batches = {b: [("k0", b * 10)] + [(f"k{(b + i) % 6 + 1}", b * 100 + i) for i in range(2)] for b in range(6)}
+    batches[2].append(("k9", -1))
+
+    def commit(b):
+        store.commit_batch(spark.createDataFrame([(k, v, b) for k, v in batches[b]], schema), root, b)
+
+    def expected(upto):
+        latest = {}
+        for b in range(upto + 1):
+            for k, v in batches[b]:
+                latest[k] = v
+        return sorted(latest.items())
+
+    def current():
+        return sorted((r["k"], r["v"]) for r in latest_by_key(spark, root, schema, ["k"]).collect())
+
+    for b in range(4):
+        commit(b)
+    assert compact(spark, root, schema, ["k"]) == 3
+    assert compact(spark, root, schema, ["k"]) == 3
+    assert current() == expected(3)
+    for b in (4, 5):
+        commit(b)
+    assert current() == expected(5)
+    files = latest_by_key(spark, root, schema, ["k"]).inputFiles()
+    assert not any("batch=00000000000000000001" in f for f in files)
+    assert compact(spark, root, schema, ["k"]) == 5
+    assert current() == expected(5)
