@@ -45,8 +45,13 @@ def start_merge(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         earlier = store.read_batches(spark, added_root, ADDED, below=batch_id).select("id")
-        known = base_ids.unionByName(earlier)
-        added = changes.added_customers(known.select("id"), batch).withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        # Only known ids that occur in this batch matter.  Semi-joining the
+        # known ids with the batch's ids lets Spark broadcast the batch side
+        # (under its own size check), so the growing id set is scanned, not
+        # shuffled, once per batch.
+        asked = batch.select("id").where(F.col("id").isNotNull()).distinct()
+        known = base_ids.unionByName(earlier).join(asked, "id", "left_semi")
+        added = changes.added_customers(known, batch).withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
         added = added.cache()
         try:
             store.commit_batch(added.select(*ADDED.fieldNames()), added_root, batch_id)
