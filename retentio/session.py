@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 def build_session(master: str | None = None, app_name: str = "retentio", **conf: str) -> SparkSession:
     """Return a session with adaptive execution on and a UTC clock.
 
-    Streaming state (the ids already greeted, the person and time pairs
-    already counted) grows with the number of distinct keys and has no event
+    Streaming state (the person and time pairs already counted) grows with the number of distinct keys and has no event
     time to expire it, so it is kept in RocksDB on local disk rather than in
     the executor heap.  Extra ``conf`` entries (full Spark keys) are passed
     through unchanged.

@@ -89,20 +89,39 @@ def start_welcome(
     message: str = "Welcome",
     every: str | None = None,
 ) -> StreamingQuery:
-    """One greeting per new id: a stream-static anti join and streaming de-duplication on id."""
-    greetings = (
-        _feed(spark, landing)
-        .where(F.col("id").isNotNull())
-        .join(accounts.select("id"), "id", "left_anti")
-        .dropDuplicates(["id"])
-        .select("id", F.lit(message).alias("message"))
-    )
+    """One greeting per new id: each batch greets the ids nobody has seen yet.
+
+    A batch greets every non-null id of the feed that neither ``accounts`` nor
+    an earlier batch's greetings hold.  The batch's distinct ids are the small
+    side: the known ids are semi-joined with them (Spark broadcasts the batch
+    side under its own size check), so the accounts table is scanned for its
+    id column, not shuffled, once per batch.  Greetings commit under the batch
+    id, and a batch only sees the batches before it, so a replay after a
+    restart reproduces, and then skips, the same commit.
+    """
+    base_ids = accounts.select("id")
+
+    def greet(batch: DataFrame, batch_id: int) -> None:
+        asked = batch.select("id").where(F.col("id").isNotNull()).distinct().cache()
+        try:
+            earlier = store.read_batches(spark, out, GREETING, below=batch_id).select("id")
+            known = base_ids.unionByName(earlier).join(asked, "id", "left_semi")
+            new = asked.join(known, "id", "left_anti").select("id", F.lit(message).alias("message"))
+            store.commit_batch(new, out, batch_id)
+        finally:
+            asked.unpersist()
+
     return (
-        greetings.writeStream.format("parquet").option("path", out)
+        _feed(spark, landing).writeStream.foreachBatch(greet)
         .option("checkpointLocation", checkpoint).trigger(**trigger_options(every=every)).start()
     )
 
 
+def greetings(spark: SparkSession, out: str) -> DataFrame:
+    """Every committed greeting."""
+    return store.read_batches(spark, out, GREETING)
+
+
 def run_merge(spark, accounts, landing, out_root, checkpoint) -> None:
     run(start_merge(spark, accounts, landing, out_root, checkpoint))
 

@@ -45,10 +45,26 @@ def test_signup_merge_and_welcome(spark, scratch):
     assert merged == ["1", "2", "5"]
     refused = {r["seq"]: r["reason"] for r in signups.refused_requests(spark, f"{root}/merge").collect()}
     assert refused == {1: "Customer Already Exists", 3: "Customer Already Exists", 4: "Missing id"}
-    greeted = sorted(r["id"] for r in read_sink(spark, f"{root}/hello", signups.GREETING).collect())
+    greeted = sorted(r["id"] for r in signups.greetings(spark, f"{root}/hello").collect())
     assert greeted == ["2", "5"]
 
 
+def test_welcome_replay_from_a_lost_checkpoint_greets_nobody_twice(spark, scratch):
+    root = os.path.join(scratch, "s_welcome_replay")
+    accounts = frame(spark, ACCOUNTS, [("1", "u1", None, None, None, T0)])
+    batches = [
+        [(1, T0, "1", "u1", None, None, None), (2, T0, "2", "u2", None, None, None), (3, T0, "2", "u2", None, None, None)],
+        [(4, T0, "2", "u2b", None, None, None), (5, T0, None, "u5", None, None, None), (6, T0, "6", "u6", None, None, None)],
+    ]
+    for b in batches:
+        land(frame(spark, SIGNUPS, b), f"{root}/in")
+        signups.run_welcome(spark, accounts, f"{root}/in", f"{root}/hello", f"{root}/ck")
+    # A new checkpoint replays every landed file as batch 0, which is already committed.
+    signups.run_welcome(spark, accounts, f"{root}/in", f"{root}/hello", f"{root}/ck_lost")
+    greeted = sorted((r["id"], r["message"]) for r in signups.greetings(spark, f"{root}/hello").collect())
+    assert greeted == [("2", "Welcome"), ("6", "Welcome")]
+
+
 def test_audit_stream_once_per_statement(spark, scratch):
     root = os.path.join(scratch, "s_audit")
     for ids in ([1, 2], [3]):
