@@ -102,15 +102,26 @@ def commit_batch(df: DataFrame, root: str, batch_key: int) -> bool:
     return True
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(batch key, folder) of every committed batch, one attempt per batch, in key order."""
+def committed_batches(
+    spark: SparkSession, root: str, after: int | None = None, below: int | None = None
+) -> list[tuple[int, str]]:
+    """(batch key, folder) of every committed batch, one attempt per batch, in key order.
+
+    ``after`` and ``below`` bound the keys (exclusive).  Keys are taken from
+    one listing of ``root``, and only folders inside the bounds are checked
+    for a commit, so a reader that starts from a snapshot does not pay for
+    every older batch.
+    """
     out = []
     for batch in _children(spark, root, "batch="):
+        key = int(batch.split("=", 1)[1])
+        if (after is not None and key <= after) or (below is not None and key >= below):
+            continue
         batch_root = f"{root.rstrip('/')}/{batch}"
         for name in _children(spark, batch_root, "a="):
             folder = f"{batch_root}/{name}"
             if _committed(spark, folder):
-                out.append((int(batch.split("=", 1)[1]), folder))
+                out.append((key, folder))
                 break
     return out
 
@@ -119,7 +130,7 @@ def read_batches(
     spark: SparkSession, root: str, schema: T.StructType, below: int | None = None
 ) -> DataFrame:
     """Union of the committed batches (optionally only keys below ``below``)."""
-    folders = [f for key, f in committed_batches(spark, root) if below is None or key < below]
+    folders = [f for _, f in committed_batches(spark, root, below=below)]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)

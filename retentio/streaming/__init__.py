@@ -52,9 +52,8 @@ def _upsert_log(spark: SparkSession, root: str, schema: T.StructType, upto: int
     if snapshots:
         covered, snapshot = snapshots[-1]
         folders.append(snapshot)
-    folders += [
-        f for k, f in store.committed_batches(spark, root) if k > covered and (upto is None or k <= upto)
-    ]
+    below = None if upto is None else upto + 1
+    folders += [f for _, f in store.committed_batches(spark, root, after=covered, below=below)]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)

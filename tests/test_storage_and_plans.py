@@ -38,6 +38,20 @@ def test_batch_commit_is_idempotent(spark, scratch):
     assert store.read_batches(spark, root, spark.range(1).schema).count() == 2
 
 
+def test_committed_batches_within_bounds(spark, scratch):
+    root = os.path.join(scratch, "bounded_batches")
+    for key in (0, 1, 2):
+        assert store.commit_batch(spark.range(key + 1), root, key)
+    # An attempt folder without a commit marker stands for a write that died midway.
+    spark.range(9).write.parquet(f"{root}/batch={3:020d}/a=unfinished")
+    os.remove(os.path.join(root, f"batch={3:020d}", "a=unfinished", "_SUCCESS"))
+    assert [k for k, _ in store.committed_batches(spark, root)] == [0, 1, 2]
+    assert [k for k, _ in store.committed_batches(spark, root, after=0)] == [1, 2]
+    assert [k for k, _ in store.committed_batches(spark, root, below=2)] == [0, 1]
+    assert [k for k, _ in store.committed_batches(spark, root, after=0, below=2)] == [1]
+    assert store.read_batches(spark, root, spark.range(0).schema, below=2).count() == 3
+
+
 def test_state_layout_prunes(spark):
     where = data_dir("sf0.001")
     stored = shop_jobs.accounts_by_state_layout(spark, where)
