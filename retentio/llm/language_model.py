@@ -28,6 +28,8 @@ BUCKETS = 1 << 15
 #: Words with an id of their own; all others are rare, whatever the size of the corpus.
 FREQUENT = 100_000
 STEP = 16_384
+#: Tokens per gradient step.
+STRIDE = 2048
 _PART = 1024
 RARE, START = 0, 1
 
@@ -101,11 +103,11 @@ def _train(ids: dict[bytes, int], classes: np.ndarray, weights: np.ndarray, rate
             for begin in range(0, batch.num_rows, 500):
                 flat, at, _ = _examples(batch.column(0).slice(begin, 500).to_pylist(), ids)
                 target = classes[flat[at]]
-                for start in range(0, len(at), STEP):
-                    place = at[start : start + STEP]
+                for start in range(0, len(at), STRIDE):
+                    place = at[start : start + STRIDE]
                     features = _features(flat, place)
                     error = _softmax(own, features)
-                    error[np.arange(len(place)), target[start : start + STEP]] -= 1
+                    error[np.arange(len(place)), target[start : start + STRIDE]] -= 1
                     for f in features:
                         order = np.argsort(f, kind="stable")
                         rows, first = np.unique(f[order], return_index=True)

@@ -70,28 +70,33 @@ def _similar(threshold: float):
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
 
-    Each pass points every node to its smallest neighbour and rewrites the
-    links between the nodes pointed to, so the links shrink until none is left.
+    Each pass points every node to the first of its neighbours in a random
+    order, or to itself, and then to where that one points.  The links between
+    the nodes pointed to go on to the next pass, and shrink by a constant
+    factor even along chains, until none is left.
     """
     edges = materialize(links.where("a <> b").select("a", "b").distinct())
-    names = None
+    names, turn = None, 0
     while not edges.isEmpty():
+        rank = lambda c: F.struct(F.xxhash64(c, F.lit(turn)).alias("h"), F.col(c).alias("to"))
         both = edges.union(edges.select("b", "a"))
-        step = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("to")))
-        moved = (
-            edges.join(step.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
-            .join(step.select(F.col("node").alias("b"), F.col("to").alias("y")), "b")
-        )
+        near = both.groupBy("a").agg(F.min(rank("b")).alias("b")).select(F.col("a").alias("node"), F.least("b", rank("a"))["to"].alias("next"))
+        near = materialize(near)
+        step = near.join(near.select(F.col("node").alias("next"), F.col("next").alias("to")), "next").select("node", "to")
         if names is None:
             names = step.select("node", F.col("to").alias("component"))
         else:
             names = names.join(step.select(F.col("node").alias("component"), "to"), "component", "left").select(
                 "node", F.coalesce("to", "component").alias("component"))
         names = materialize(names)
+        moved = edges.join(step.select(F.col("node").alias("a"), F.col("to").alias("x")), "a").join(
+            step.select(F.col("node").alias("b"), F.col("to").alias("y")), "b")
         edges = materialize(moved.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        turn += 1
     if names is None:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return names
+    smallest = names.groupBy("component").agg(F.min("node").alias("smallest"))
+    return names.join(materialize(smallest), "component").select("node", F.col("smallest").alias("component"))
 
 
 def _pairs(members: DataFrame, turn: int) -> DataFrame:

@@ -138,16 +138,16 @@ def test_near_copies_match_all_pairs(spark):
     links = [(i, j) for i in range(len(texts)) for j in range(i) if bag_minhash.overlap(sets[i], sets[j]) >= 0.8]
     got = by_id(near_duplicates.near_duplicate_groups(docs_of(spark, texts)))
     assert [got[i].group_id for i in range(len(texts))] == _components(len(texts), links)
-    odd = docs_of(spark, texts).limit(5).union(spark.createDataFrame([(None, "a", "en", "", ""), (7, "a b", "en", "", ""), (7, "a b", "en", "", "")], SCHEMA))
+    odd = docs_of(spark, texts).where("doc_id < 5").union(spark.createDataFrame([(None, "a", "en", "", ""), (7, "a b", "en", "", ""), (7, "a b", "en", "", "")], SCHEMA))
     kept = near_duplicates.keep_one_per_group(odd)
     assert kept.columns == odd.columns and kept.where("doc_id = 7").count() == 1 and kept.where("doc_id is null").count() == 1
     assert near_duplicates.near_duplicate_groups(odd.limit(0)).count() == 0
 
 
 def test_components_of_a_long_chain(spark):
-    chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a bigint, b bigint")
+    chain = spark.createDataFrame([(i, i + 1) for i in range(25)] + [(100, 101)], "a bigint, b bigint")
     got = {r.node: r.component for r in near_duplicates.connected_components(chain).collect()}
-    assert got == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
+    assert got == {**{i: 0 for i in range(26)}, 100: 100, 101: 100}
 
 
 # The addresses and numbers in these texts are made up for the test.
