@@ -16,14 +16,14 @@ def parse_purchase_time(text: Column) -> Column:
 
     The text is checked against the pattern once; a matching text splits on
     its separators into exactly the five fields, which are handed to
-    ``try_make_timestamp_ntz``, so 2/30, month 13 or hour 24 give NULL and the
+    ``try_make_timestamp_ntz``, so 2/30, month 13, hour 24 or year 0 give NULL and the
     session time zone plays no part.  Two regular-expression passes per row
     instead of one per field.
     """
     fields = F.split(text, "[/ :]")
     month, day, year, hour, minute = [fields.getItem(i).cast("int") for i in range(5)]
     return F.when(
-        text.rlike(PURCHASE_TIME_PATTERN),
+        text.rlike(PURCHASE_TIME_PATTERN) & (year >= 1),
         F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)),
     )
 

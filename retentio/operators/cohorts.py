@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from retentio.functions.dates import month_start, months_between_index
 from retentio.functions.numeric import round_half_even
+from retentio.session import materialize
 
 DEFAULT_PERIODS = tuple(range(1, 27))
 
@@ -135,13 +136,13 @@ def customer_day_offsets(lines: DataFrame) -> DataFrame:
 def cohort_index_lines(lines: DataFrame) -> DataFrame:
     """Each line of a known customer with first purchase, months, cohort index and day offset.
 
-    The per-customer first purchase is an aggregate joined back on the
-    customer; adaptive execution splits the join for a customer holding a
-    large share of the lines.
+    The per-customer first purchase is stored before it is joined back: a join
+    with an aggregate on the same key would reuse its partitioning, and
+    adaptive execution could not split a customer with a large share of the lines.
     """
     known = customer_lines(lines)
     first = known.groupBy("customer_id").agg(F.min("purchase_time").alias("first_purchase"))
-    joined = known.join(first, "customer_id")
+    joined = known.join(materialize(first), "customer_id")
     return joined.select(
         "customer_id",
         "order_id",

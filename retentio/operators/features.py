@@ -95,7 +95,7 @@ def _quartiles(long: DataFrame) -> dict[str, tuple[int, list[float]]]:
 
 
 def describe_features(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
-    """Per feature: n, mean, sample deviation, min, interpolated quartiles and max."""
+    """Per feature: n, mean, sample deviation, min, interpolated quartiles and max; n is 0 for one without values."""
     long = materialize(stacked(df, cols))
     stats = long.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
@@ -104,8 +104,9 @@ def describe_features(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFram
     q = _quartiles(long)
     spark = df.sparkSession
     quart = spark.createDataFrame([(f, *vals) for f, (_, vals) in q.items()], DESCRIBE_SCHEMA)
-    return stats.join(F.broadcast(quart), "feature", "left").select(
-        "feature", "n", "mean", "std", "min", "q25", "q50", "q75", "max"
+    every = spark.createDataFrame([(c,) for c in cols], "feature string")
+    return every.join(stats, "feature", "left").join(F.broadcast(quart), "feature", "left").select(
+        "feature", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", "std", "min", "q25", "q50", "q75", "max"
     )
 
 

@@ -15,7 +15,7 @@ repeated value over many partitions.
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import ROUND_FLOOR, Decimal
 from fractions import Fraction
 from typing import Sequence
 
@@ -85,6 +85,14 @@ def tile_of_position(pos: Column, total: Column, k: int) -> Column:
     ).cast("int")
 
 
+def common_type(df: DataFrame, columns: Sequence[str]) -> T.DataType:
+    """A type that holds the values of all ``columns`` exactly: double if one is floating, else a wide decimal."""
+    types = [df.schema[c].dataType for c in columns]
+    if any(isinstance(t, (T.FloatType, T.DoubleType)) for t in types):
+        return T.DoubleType()
+    return T.DecimalType(38, max([t.scale for t in types if isinstance(t, T.DecimalType)], default=0))
+
+
 def ntile(df: DataFrame, order: Sequence[str | Column], k: int, name: str) -> DataFrame:
     """Add column ``name``: equal-count tile 1..k of each row in ``order`` (ties already broken)."""
     ranked = add_positions(df, order)
@@ -100,15 +108,15 @@ def ntiles(df: DataFrame, key: str, tiles: dict[str, tuple[str, bool]], k: int)
     (with its own type) and one column per tile.
 
     The columns are stacked into (tile, sort value, key) rows of a common
-    decimal type, so one range sort and one checkpoint serve every tile.
+    type that holds them exactly, so one range sort and one checkpoint serve every tile.
     Every row of ``df`` gives one stacked row per tile, so with n rows the
     tile sorted i-th (by name) holds positions i*n .. (i+1)*n - 1 and no
     count per tile is needed.  The values ride along with the positions and
     are gathered back to one row per key with the tiles.
     """
-    common = T.DecimalType(38, 2)
     names = sorted(tiles)
     columns = {c for c, _ in tiles.values()}
+    common = common_type(df, sorted(columns))
     parts = []
     for name in names:
         column, descending = tiles[name]
@@ -231,10 +239,10 @@ def quantile_edges(df: DataFrame, value: str, probs: Sequence[float] = QUARTILES
 def edges_by_column(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES) -> dict:
     """Exact quantile edges of several columns in one ranking pass.
 
-    The columns are stacked into (column, value) rows of a common decimal type,
-    so one sort serves all of them.
+    The columns are stacked into (column, value) rows of a common type, so one
+    sort serves all of them.
     """
-    common = T.DecimalType(38, 2)
+    common = common_type(df, columns)
     stacked = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast(common).alias("_v")) for c in columns])
@@ -247,10 +255,25 @@ def edges_by_column(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     }
 
 
-def bucket_by_edges(x: Column, edges: Sequence, check_unique: bool = True) -> Column:
+def edge_literal(edge, data_type: T.DataType) -> Column:
+    """``edge`` as a literal that ``x > edge`` compares exactly for a column of ``data_type``.
+
+    Between decimals of different scales Spark may round the finer one.  An
+    edge rounded down to the column's own scale lies above the same values.
+    """
+    if not isinstance(edge, Decimal):
+        return F.lit(edge)
+    scale = data_type.scale if isinstance(data_type, T.DecimalType) else 0
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return F.lit(float(edge))
+    return F.lit(edge.quantize(Decimal(1).scaleb(-scale), rounding=ROUND_FLOOR))
+
+
+def bucket_by_edges(x: Column, edges: Sequence, check_unique: bool = True, data_type: T.DataType | None = None) -> Column:
     """Bucket 1..len(edges)-1: 1 + the inner edges strictly below ``x`` (right-closed bins).
 
-    Equal edges are an error unless ``check_unique`` is False.
+    Equal edges are an error unless ``check_unique`` is False.  ``data_type``
+    is the type of ``x``; decimal and integer columns need it for exact edges.
     """
     if len(edges) < 2:
         raise ValueError("need at least two edges")
@@ -258,5 +281,5 @@ def bucket_by_edges(x: Column, edges: Sequence, check_unique: bool = True) -> Co
         raise ValueError(f"Bin edges must be unique: {list(map(str, edges))}")
     bucket = F.lit(1)
     for e in edges[1:-1]:
-        bucket = bucket + F.when(x > F.lit(e), 1).otherwise(0)
+        bucket = bucket + F.when(x > (F.lit(e) if data_type is None else edge_literal(e, data_type)), 1).otherwise(0)
     return bucket.cast("int")

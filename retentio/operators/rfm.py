@@ -39,7 +39,7 @@ def spend_quartiles(lines: DataFrame, strict_edges: bool = True) -> DataFrame:
     if not edges:
         return spend.withColumn("spend_quartile", F.lit(None).cast("int"))
     return spend.withColumn(
-        "spend_quartile", bucket_by_edges(F.col("spend"), edges, check_unique=strict_edges)
+        "spend_quartile", bucket_by_edges(F.col("spend"), edges, strict_edges, spend.schema["spend"].dataType)
     )
 
 
@@ -78,9 +78,10 @@ def rfm_quartiles(metrics: DataFrame, strict_edges: bool = True) -> DataFrame:
                 "*", *[F.lit(None).cast("int").alias(c) for c in ("r", "f", "m")],
                 F.lit(None).cast("string").alias("rfm_segment"), F.lit(None).cast("int").alias("rfm_score"),
             )
-    r = (F.lit(5) - bucket_by_edges(F.col("recency"), edges["recency"], strict_edges)).cast("int")
-    f = bucket_by_edges(F.col("frequency"), edges["frequency"], strict_edges)
-    m = bucket_by_edges(F.col("monetary"), edges["monetary"], strict_edges)
+    recency, f, m = [
+        bucket_by_edges(F.col(c), edges[c], strict_edges, metrics.schema[c].dataType) for c in ("recency", "frequency", "monetary")
+    ]
+    r = (F.lit(5) - recency).cast("int")
     scored = metrics.withColumn("r", r).withColumn("f", f).withColumn("m", m)
     return scored.withColumn(
         "rfm_segment", F.concat(F.col("r").cast("string"), F.col("f").cast("string"), F.col("m").cast("string"))

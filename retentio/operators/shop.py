@@ -169,7 +169,7 @@ def customers_by_state(accounts: DataFrame, locations: DataFrame, state: str) ->
 def expensive_sellers(sellers: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Sellers with a line priced above the mean of distinct (product, price) pairs of known products."""
     priced = order_lines.where(F.col("price").isNotNull())
-    pairs = priced.join(products.select("product_id"), "product_id", "left_semi").select("product_id", "price").distinct()
+    pairs = priced.select("product_id", "price").distinct().join(products.select("product_id"), "product_id", "left_semi")
     stats = scalars(pairs.agg(F.sum("price").alias("_total"), F.count(F.lit(1)).alias("_pairs")))
     dear = (
         priced.where(F.col("price") * stats["_pairs"] > stats["_total"])

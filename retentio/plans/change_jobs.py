@@ -25,9 +25,14 @@ from retentio.sources.tables import read_table
 DELETE_EVERY = 100
 
 
-def statement_id(job: str, data_dir: str) -> int:
-    """Stable 63-bit id of a statement, from the job name and its input."""
-    return int(hashlib.sha256(f"{job}\0{data_dir}".encode()).hexdigest()[:15], 16)
+def statement_id(job: str, *inputs: DataFrame) -> int:
+    """Id of a statement, from the job name and the files it reads with their sizes and times.
+
+    A rerun on the same files is the same statement; changed data makes a new one.
+    """
+    files = sorted({f for df in inputs for f in df.inputFiles()})
+    versions = store.file_versions(inputs[0].sparkSession, files)
+    return int(hashlib.sha256("\0".join([job, *versions]).encode()).hexdigest()[:15], 16)
 
 
 def history_root(spark: SparkSession) -> str:
@@ -68,7 +73,7 @@ def reprice_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise every price by 20 percent as a new order_lines snapshot; log an update."""
     items = read_table(spark, data_dir, "order_lines")
     snapshot = store.store(changes.reprice_items(items, "1.20"), job_dir(spark, "order_lines_repriced"))
-    sid = statement_id("reprice_items", data_dir)
+    sid = statement_id("reprice_items", items)
     keys = items.select("order_details_id")
     touched = changes.change_rows(sid, "before", keys, "order_details_id").unionByName(
         changes.change_rows(sid, "after", keys, "order_details_id")
@@ -82,7 +87,7 @@ def delete_items(spark: SparkSession, data_dir: str) -> DataFrame:
     items = read_table(spark, data_dir, "order_lines")
     target = F.col("order_details_id") % DELETE_EVERY == 0
     snapshot = store.store(changes.delete_items(items, target), job_dir(spark, "order_lines_deleted"))
-    sid = statement_id("delete_items", data_dir)
+    sid = statement_id("delete_items", items)
     removed = changes.removed_items(items, target).select("order_details_id")
     log_statement(spark, sid, "order_lines", changes.change_rows(sid, "before", removed, "order_details_id"))
     return snapshot
@@ -90,12 +95,11 @@ def delete_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of the given statements; entries not yet in the history table are appended."""
-    history = changes.audit_history(
-        read_table(spark, data_dir, "audit_statements"), read_table(spark, data_dir, "audit_changes")
-    )
+    statements, touched = read_table(spark, data_dir, "audit_statements"), read_table(spark, data_dir, "audit_changes")
+    history = changes.audit_history(statements, touched)
     root = job_dir(spark, "audit_history")
-    sid = statement_id("audit_history", data_dir)
-    store.commit_batch(history, root, sid)
+    logged = store.read_batches(spark, root, history.schema).select("statement_id")
+    store.commit_batch(history.join(logged, "statement_id", "left_anti"), root, statement_id("audit_history", statements, touched))
     return history
 
 

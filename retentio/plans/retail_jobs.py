@@ -61,11 +61,13 @@ def notebook_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The retention cells (one row per cohort and period, so small whatever the
     number of lines) are computed once and stored; the matrix is pivoted from
-    them, so the lines are aggregated a single time.
+    them, so the lines are aggregated a single time.  It has a column for every
+    period up to the latest one.
     """
     good = ingested_lines(spark, data_dir)
     cells = store.store(cohorts.cohort_retention(good), job_dir(spark, "cohort_retention"))
-    store.write_version(cohorts.retention_matrix_of(cells), job_dir(spark, "retention_matrix"))
+    last = cells.agg(F.max("cohort_index")).first()[0] or 1
+    store.write_version(cohorts.retention_matrix_of(cells, range(1, last + 1)), job_dir(spark, "retention_matrix"))
     return cells
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,31 +80,42 @@ def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop.category_rollup(s.products, s.order_lines)
 
 
-def _top_categories(products: DataFrame, n: int = 3) -> list[str]:
-    """The first ``n`` category names in sort order whose lower-case forms differ.
+MAX_CATEGORIES = 2000
 
-    A bounded list (at most n names) for the pivots, whose output columns are
-    named after the categories and must not clash when case is ignored.
-    """
-    names = (
-        products.where(F.col("category").isNotNull())
-        .groupBy(F.lower("category").alias("_k"))
-        .agg(F.min("category").alias("category"))
-        .orderBy("category")
-        .limit(n)
-        .collect()
-    )
-    return [r["category"] for r in names]
+
+def _categories(products: DataFrame) -> list[str]:
+    """All category names in sort order; more than a table can have as columns is an error."""
+    names = [r[0] for r in products.select("category").where("category is not null").distinct().limit(MAX_CATEGORIES + 1).collect()]
+    if len(names) > MAX_CATEGORIES:
+        raise ValueError(f"more than {MAX_CATEGORIES} categories cannot be columns of one table")
+    return sorted(names)
+
+
+def _as_columns(names: list[str], taken: Sequence[str] = ()) -> list[str]:
+    """Column names for categories: a number sets names apart that differ only in case."""
+    used, out = {t.lower() for t in taken}, []
+    for name in names:
+        column, k = name, 1
+        while column.lower() in used:
+            k += 1
+            column = f"{name} ({k})"
+        used.add(column.lower())
+        out.append(column)
+    return out
 
 
 def category_item_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row with the sold item lines of every category."""
     s = Shop(spark, data_dir)
-    return shop.category_item_pivot(s.products, s.order_lines, _top_categories(s.products))
+    names = _categories(s.products)
+    return shop.category_item_pivot(s.products, s.order_lines, names).toDF(*_as_columns(names))
 
 
 def subcategory_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subcategories of every category, side by side."""
     s = Shop(spark, data_dir)
-    return shop.subcategory_lists(s.products, _top_categories(s.products))
+    names = _categories(s.products)
+    return shop.subcategory_lists(s.products, names).toDF("position", *_as_columns(names, ["position"]))
 
 
 def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

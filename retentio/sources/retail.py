@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retentio.functions.dates import parse_purchase_time, unreadable_reason
 from retentio.sources import store
@@ -71,7 +72,8 @@ def ingest(raw: DataFrame, lines_root: str, quarantine_root: str) -> tuple[DataF
 def read_transactions_csv(spark, path: str, infer_schema: bool = False) -> DataFrame:
     """Read a headed CSV export of invoice lines with the declared retail schema.
 
-    Inference is opt-in: a declared schema keeps types stable and lets a
+    Columns are found by their names in the header, in any order; further
+    columns are left out, and a missing one is an error.  Inference is opt-in: a declared schema keeps types stable and lets a
     malformed file fail at the scan instead of changing column types.
     """
     from retentio.sources.schemas import RETAIL_LINES
@@ -79,4 +81,10 @@ def read_transactions_csv(spark, path: str, infer_schema: bool = False) -> DataF
     reader = spark.read.option("header", True)
     if infer_schema:
         return reader.option("inferSchema", True).csv(path)
-    return reader.schema(RETAIL_LINES).option("mode", "FAILFAST").csv(path)
+    header = reader.csv(path).columns
+    missing = [f.name for f in RETAIL_LINES.fields if f.name not in header]
+    if missing:
+        raise ValueError(f"columns missing from {path}: {', '.join(missing)}")
+    types = {f.name: f.dataType for f in RETAIL_LINES.fields}
+    in_file_order = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
+    return reader.schema(in_file_order).option("mode", "FAILFAST").csv(path).select(*RETAIL_LINES.fieldNames())

@@ -32,6 +32,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def file_versions(spark: SparkSession, files: list[str]) -> list[str]:
+    """Path, size and modification time of each file."""
+    out = []
+    for path in files:
+        fs, jpath = _fs(spark, path)
+        status = fs.getFileStatus(jpath)
+        out.append(f"{path} {status.getLen()} {status.getModificationTime()}")
+    return out
+
+
 def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
