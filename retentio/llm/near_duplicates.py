@@ -8,9 +8,9 @@ enough.
 A bucket never compares all its members with each other.  First each member is
 compared with the bucket's most central text, the one that meets the most
 others, which joins nearly everything that belongs together.  After that only
-members that are still in different groups are compared: all of them in small
-buckets, and against a few further members at a time in large ones, until a
-pass finds no new link.
+members that are still in different groups are compared: all of them in buckets
+of up to 64 texts, and in larger ones each with 8 further members.  A text of a
+large group meets a bucket, and so other members, in each band it shares.
 """
 
 from __future__ import annotations
@@ -28,9 +28,9 @@ from retentio.llm.common import plain_words, text_of
 from retentio.session import materialize
 
 #: Members of a bucket up to which all members of different groups are compared.
-SMALL = 16
-#: Members that the others of a larger bucket are compared with in one pass.
-PICKS = 4
+SMALL = 64
+#: Members that the others of a larger bucket are compared with besides its centre.
+PICKS = 8
 
 
 def _profile(components: int, rows: int):
@@ -70,25 +70,23 @@ def _similar(threshold: float):
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
 
-    Each pass points every node to the first of its neighbours in a random
-    order, or to itself, and then to where that one points.  The links between
-    the nodes pointed to go on to the next pass, and shrink by a constant
-    factor even along chains, until none is left.
+    Each pass points every node to the first node, in a random order, within
+    two steps.  The links between the nodes pointed to go on to the next pass.
+    A star is done in one pass, and chains shrink by a constant factor.
     """
     edges = materialize(links.where("a <> b").select("a", "b").distinct())
     names, turn = None, 0
     while not edges.isEmpty():
         rank = lambda c: F.struct(F.xxhash64(c, F.lit(turn)).alias("h"), F.col(c).alias("to"))
         both = edges.union(edges.select("b", "a"))
-        near = both.groupBy("a").agg(F.min(rank("b")).alias("b")).select(F.col("a").alias("node"), F.least("b", rank("a"))["to"].alias("next"))
-        near = materialize(near)
-        step = near.join(near.select(F.col("node").alias("next"), F.col("next").alias("to")), "next").select("node", "to")
+        near = both.groupBy("a").agg(F.least(F.min(rank("b")), F.min(rank("a"))).alias("first"))
+        far = both.join(near.select(F.col("a").alias("b"), "first"), "b").groupBy("a").agg(F.min("first").alias("other"))
+        step = materialize(near.join(far, "a").select(F.col("a").alias("node"), F.least("first", "other")["to"].alias("to")))
         if names is None:
             names = step.select("node", F.col("to").alias("component"))
         else:
             names = names.join(step.select(F.col("node").alias("component"), "to"), "component", "left").select(
                 "node", F.coalesce("to", "component").alias("component"))
-        names = materialize(names)
         moved = edges.join(step.select(F.col("node").alias("a"), F.col("to").alias("x")), "a").join(
             step.select(F.col("node").alias("b"), F.col("to").alias("y")), "b")
         edges = materialize(moved.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
@@ -96,30 +94,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     if names is None:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     smallest = names.groupBy("component").agg(F.min("node").alias("smallest"))
-    return names.join(materialize(smallest), "component").select("node", F.col("smallest").alias("component"))
-
-
-def _pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) to compare in this pass: ``members`` are (bucket, node, weight, part) with part the group so far."""
-    sizes = members.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("size"), F.min("part").alias("low"), F.max("part").alias("high"),
-        F.max(F.struct("weight", "node"))["node"].alias("centre"),
-        *[F.min(F.struct(F.xxhash64("node", F.lit(turn * PICKS + i)).alias("h"), "node"))["node"].alias(f"p{i}") for i in range(PICKS)],
-    ).where("low <> high")
-    sizes = materialize(sizes)
-    left, apart = F.col("left.node"), F.col("left.part") != F.col("right.part")
-    if turn == 0:
-        picked = members.join(sizes.select("bucket", "centre"), "bucket")
-        found = picked.where("node <> centre").select(F.col("centre").alias("x"), F.col("node").alias("y"))
-    else:
-        few = sizes.where(F.col("size") <= SMALL).select("bucket")
-        inside = members.join(few, "bucket")
-        found = inside.alias("left").join(inside.alias("right"), "bucket").where(apart & (left < F.col("right.node"))).select(
-            left.alias("x"), F.col("right.node").alias("y"))
-        picks = sizes.where(F.col("size") > SMALL).select("bucket", F.explode(F.array_distinct(F.array(*[f"p{i}" for i in range(PICKS)]))).alias("pick"))
-        picks = materialize(picks.join(members.select("bucket", F.col("node").alias("pick"), F.col("part").alias("own")), ["bucket", "pick"]))
-        found = found.union(members.join(picks, "bucket").where("part <> own").select(F.col("pick").alias("x"), F.col("node").alias("y")))
-    return found.distinct()
+    return materialize(names.join(smallest, "component").select("node", F.col("smallest").alias("component")))
+
+
+def _to_centres(members: DataFrame) -> DataFrame:
+    """Pairs (x, y) of each bucket's most central text and the others; ``members`` are (bucket, node, weight)."""
+    centres = members.groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("x"))
+    return members.join(materialize(centres), "bucket").where("node <> x").select("x", F.col("node").alias("y")).distinct()
+
+
+def _between_groups(members: DataFrame) -> DataFrame:
+    """Pairs (x, y) that share a bucket but no group yet; ``members`` are (bucket, node, part) with part the group."""
+    picks = [F.min(F.struct(F.xxhash64("node", F.lit(i)).alias("h"), "node", "part")).alias(f"p{i}") for i in range(PICKS)]
+    mixed = materialize(
+        members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("part").alias("low"), F.max("part").alias("high"), *picks)
+        .where("low <> high").select("bucket", "size", F.array(*[f"p{i}" for i in range(PICKS)]).alias("picks")))
+    inside = materialize(members.join(mixed.where(F.col("size") <= SMALL).select("bucket"), "bucket"))
+    small = inside.join(inside.select("bucket", F.col("node").alias("x"), F.col("part").alias("own")), "bucket").where("x < node and part <> own")
+    large = members.join(mixed.where(F.col("size") > SMALL).select("bucket", F.explode(F.array_distinct("picks")).alias("pick")), "bucket").where(
+        "part <> pick.part").select(F.col("pick.node").alias("x"), "node")
+    return small.select("x", "node").union(large).select(F.least("x", "node").alias("x"), F.greatest("x", "node").alias("y")).distinct()
 
 
 def near_duplicate_groups(
@@ -147,25 +141,19 @@ def near_duplicate_groups(
     texts = own.join(members.select("node").distinct(), "node", "left_semi")
     sets = materialize(texts.mapInArrow(_shingle_sets, f"node {id_type}, shingles binary"))
 
-    links, turn = None, 0
-    while True:
-        pairs = _pairs(members, turn)
+    def linked(pairs: DataFrame) -> DataFrame:
         compared = (
             pairs.join(sets.select(F.col("node").alias("y"), F.col("shingles").alias("sy")), "y")
             .join(sets.select(F.col("node").alias("x"), F.col("shingles").alias("sx")), "x")
-            .select("x", "y", "sx", "sy").mapInArrow(_similar(similarity), f"a {id_type}, b {id_type}")
         )
-        new = materialize(compared)
-        found = not new.isEmpty()
-        if found:
-            links = new if links is None else links.union(new)
-            parts = connected_components(links)
-            members = materialize(members.drop("part").join(parts, "node", "left").select(
-                "bucket", "node", "weight", F.coalesce("component", "node").alias("part")))
-        if turn and not found:
-            break
-        turn += 1
-    groups = connected_components(same_words if links is None else links.union(same_words))
+        return materialize(compared.select("x", "y", "sx", "sy").mapInArrow(_similar(similarity), f"a {id_type}, b {id_type}"))
+
+    links = linked(_to_centres(members))
+    parts = connected_components(links)
+    members = materialize(members.drop("part").join(parts, "node", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("part")))
+    links = links.union(linked(_between_groups(members)))
+    groups = connected_components(links.union(same_words))
     return docs.select(F.col(doc_id)).join(groups, docs[doc_id] == groups["node"], "left").select(
         doc_id, F.coalesce("component", F.col(doc_id)).alias("group_id"))
 
