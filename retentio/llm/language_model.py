@@ -65,14 +65,14 @@ class Vocabulary:
         self.rare_tokens, self.rare_words = tokens - texts - int(self.counts.sum()), distinct - (texts > 0) - len(words)
 
 
-def _examples(texts: list[str], ids: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _examples(texts: list[list[bytes]], ids: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(ids of all tokens with two START before each text, places of the predicted tokens, token count per text).
 
     The end of a text is predicted as START, whose class is that of the end.
     """
     parts, sizes = [], []
     for text in texts:
-        known = [ids.get(w, RARE) for w in _words(text)]
+        known = [ids.get(w, RARE) for w in text]
         parts.append([START, START, *known, START])
         sizes.append(len(known) + 1)
     flat = np.array([x for p in parts for x in p], np.int64)
@@ -101,7 +101,7 @@ def _train(ids: dict[bytes, int], classes: np.ndarray, weights: np.ndarray, rate
         own, squares, seen = weights.astype(np.float32), np.full(weights.shape, 1e-6, np.float32), 0
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
-                flat, at, _ = _examples(batch.column(0).slice(begin, 500).to_pylist(), ids)
+                flat, at, _ = _examples([_words(x) for x in batch.column(0).slice(begin, 500).to_pylist()], ids)
                 target = classes[flat[at]]
                 for start in range(0, len(at), STRIDE):
                     place = at[start : start + STRIDE]
@@ -174,14 +174,17 @@ def _score(vocabulary: Vocabulary, weights: np.ndarray):
         for batch in batches:
             for begin in range(0, batch.num_rows, 200):
                 part = batch.slice(begin, 200)
-                texts = part.column(2).to_pylist()
+                texts = [_words(x) for x in part.column(2).to_pylist()]
                 flat, at, sizes = _examples(texts, ids)
                 token, logs = flat[at], np.empty(len(at))
                 for i in range(0, len(at), STEP):
                     chance = _softmax(weights, _features(flat, at[i : i + STEP]))
                     logs[i : i + STEP] = np.log10(chance[np.arange(len(chance)), classes[token[i : i + STEP]]])
                 first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-                rare = [list(Counter(w for w in _words(x) if w not in ids).items()) for x in texts]
+                rare = []
+                for words, start, size in zip(texts, first.tolist(), sizes.tolist(), strict=True):
+                    unknown = np.flatnonzero(token[start : start + size - 1] == RARE).tolist()
+                    rare.append(list(Counter([words[k] for k in unknown]).items()))
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), part.column(1), pa.array(sizes), pa.array(sizes - [sum(n for _, n in r) for r in rare]),
                     pa.array(np.add.reduceat(smoothed[token], first)), pa.array(np.add.reduceat(logs + within[token], first)),
