@@ -70,14 +70,24 @@ def shingles(words: Sequence[bytes], size: int = WORDS) -> np.ndarray:
     ])
 
 
+def counted(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of ``x``, sorted, and how often each occurs."""
+    return np.unique(x, return_counts=True)
+
+
+def shared(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Weighted Jaccard similarity of two counted shingle arrays; 1 if both are empty."""
+    (x, n), (y, m) = a, b
+    if not len(x) or not len(y):
+        return float(len(x) == len(y))
+    at = np.minimum(np.searchsorted(x, y), len(x) - 1)
+    both = int(np.minimum(n[at], m)[x[at] == y].sum())
+    return both / (int(n.sum()) + int(m.sum()) - both)
+
+
 def overlap(a: np.ndarray, b: np.ndarray) -> float:
     """Weighted Jaccard similarity of two shingle arrays; 1 if both are empty."""
-    if not len(a) and not len(b):
-        return 1.0
-    (x, n), (y, m) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
-    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    both = int(np.minimum(n[i], m[j]).sum())
-    return both / (len(a) + len(b) - both)
+    return shared(counted(a), counted(b))
 
 
 def signatures(texts: Sequence[np.ndarray], components: int) -> np.ndarray:

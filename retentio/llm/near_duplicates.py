@@ -5,12 +5,11 @@ band meet in a bucket and are compared exactly by the overlap of their word
 shingles.  Groups are the connected components of the pairs that are similar
 enough.
 
-A bucket never compares all its members with each other.  First each member is
-compared with the bucket's most central text, the one that meets the most
-others, which joins nearly everything that belongs together.  After that only
-members that are still in different groups are compared: all of them in buckets
-of up to 64 texts, and in larger ones each with 8 further members.  A text of a
-large group meets a bucket, and so other members, in each band it shares.
+A bucket does not compare all its members with each other.  First each member
+meets the bucket's first text, which joins nearly everything that belongs
+together.  Then the members outside the bucket's largest group so far are
+compared with all those that are not in their own group.  Pairs inside a group
+are left out: they could not change the groups, so no link is lost.
 """
 
 from __future__ import annotations
@@ -20,18 +19,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentio.llm import bag_minhash
 from retentio.llm.common import plain_words, text_of
 from retentio.session import materialize
 
-#: Members of a bucket up to which all members of different groups are compared.
-SMALL = 64
-#: Members that the others of a larger bucket are compared with besides its centre.
-PICKS = 8
-
 
 def _profile(components: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,29 +34,26 @@ def _profile(components: int, rows: int):
                 part = batch.slice(start, 500)
                 words = [plain_words(x) for x in part.column(1).to_pylist()]
                 digests = [hashlib.blake2b(b" ".join(w), digest_size=16).digest() for w in words]
-                keys = bag_minhash.bands(bag_minhash.signatures([bag_minhash.shingles(w) for w in words], components), rows)
+                sets = [bag_minhash.shingles(w) for w in words]
+                keys = bag_minhash.bands(bag_minhash.signatures(sets, components), rows)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(digests, pa.binary()), pa.array(list(keys), pa.list_(pa.int64()))],
-                    ["node", "digest", "bands"],
+                    [part.column(0), pa.array(digests, pa.binary()), pa.array([len(s) for s in sets], pa.int64()), pa.array(list(keys), pa.list_(pa.int64()))],
+                    ["node", "digest", "size", "bands"],
                 )
     return run
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        packed = [np.sort(bag_minhash.text_shingles(x)).tobytes() for x in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["node", "shingles"])
-
-
 def _similar(threshold: float):
+    """Pairs (a, b, text of a, text of b) whose overlap reaches ``threshold``; rows with the same a follow each other."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, own = None, None
         for batch in batches:
-            x, y = (batch.column(i).to_pylist() for i in (2, 3))
-            keep = [
-                min(len(a), len(b)) >= threshold * max(len(a), len(b))
-                and bag_minhash.overlap(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) >= threshold
-                for a, b in zip(x, y, strict=True)
-            ]
+            keep = []
+            for x, y in zip(batch.column(2), batch.column(3), strict=True):
+                x = x.as_py()
+                if own is None or x != last:
+                    last, own = x, bag_minhash.counted(bag_minhash.text_shingles(x))
+                keep.append(bag_minhash.shared(own, bag_minhash.counted(bag_minhash.text_shingles(y.as_py()))) >= threshold)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
@@ -79,9 +70,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         rank = lambda c: F.struct(F.xxhash64(c, F.lit(turn)).alias("h"), F.col(c).alias("to"))
         both = edges.union(edges.select("b", "a"))
-        near = both.groupBy("a").agg(F.least(F.min(rank("b")), F.min(rank("a"))).alias("first"))
+        near = materialize(both.groupBy("a").agg(F.least(F.min(rank("b")), F.min(rank("a"))).alias("first")))
         far = both.join(near.select(F.col("a").alias("b"), "first"), "b").groupBy("a").agg(F.min("first").alias("other"))
-        step = materialize(near.join(far, "a").select(F.col("a").alias("node"), F.least("first", "other")["to"].alias("to")))
+        step = materialize(far.select(F.col("a").alias("node"), F.col("other")["to"].alias("to")))
         if names is None:
             names = step.select("node", F.col("to").alias("component"))
         else:
@@ -97,23 +88,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return materialize(names.join(smallest, "component").select("node", F.col("smallest").alias("component")))
 
 
-def _to_centres(members: DataFrame) -> DataFrame:
-    """Pairs (x, y) of each bucket's most central text and the others; ``members`` are (bucket, node, weight)."""
-    centres = members.groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("x"))
-    return members.join(materialize(centres), "bucket").where("node <> x").select("x", F.col("node").alias("y")).distinct()
+def _in_group(rows: DataFrame, node: str, groups: DataFrame, name: str = "part") -> DataFrame:
+    """``rows`` with the group of ``node``; a node without links is a group of its own."""
+    found = groups.select(F.col("node").alias("_node"), F.col("component").alias("_part"))
+    return rows.join(found, rows[node] == found["_node"], "left").withColumn(name, F.coalesce("_part", node)).drop("_node", "_part")
 
 
-def _between_groups(members: DataFrame) -> DataFrame:
-    """Pairs (x, y) that share a bucket but no group yet; ``members`` are (bucket, node, part) with part the group."""
-    picks = [F.min(F.struct(F.xxhash64("node", F.lit(i)).alias("h"), "node", "part")).alias(f"p{i}") for i in range(PICKS)]
+def _between_groups(members: DataFrame, alike: Column) -> DataFrame:
+    """Pairs (x, y) that share a bucket but no group; ``members`` are (bucket, centre, node, size, part)."""
     mixed = materialize(
-        members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("part").alias("low"), F.max("part").alias("high"), *picks)
-        .where("low <> high").select("bucket", "size", F.array(*[f"p{i}" for i in range(PICKS)]).alias("picks")))
-    inside = materialize(members.join(mixed.where(F.col("size") <= SMALL).select("bucket"), "bucket"))
-    small = inside.join(inside.select("bucket", F.col("node").alias("x"), F.col("part").alias("own")), "bucket").where("x < node and part <> own")
-    large = members.join(mixed.where(F.col("size") > SMALL).select("bucket", F.explode(F.array_distinct("picks")).alias("pick")), "bucket").where(
-        "part <> pick.part").select(F.col("pick.node").alias("x"), "node")
-    return small.select("x", "node").union(large).select(F.least("x", "node").alias("x"), F.greatest("x", "node").alias("y")).distinct()
+        members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.mode("part", True).alias("main"), F.min("part").alias("low"), F.max("part").alias("high"))
+        .where("n > 2 and low < high").select("bucket", "main"))
+    inside = materialize(members.where("node <> centre").join(mixed, "bucket"))
+    outside = inside.where("part <> main").select("bucket", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("part").alias("other_part"))
+    met = inside.join(outside, "bucket").where((F.col("part") != F.col("other_part")) & ((F.col("part") == F.col("main")) | (F.col("node") < F.col("other"))) & alike)
+    return met.select(F.least("node", "other").alias("x"), F.greatest("node", "other").alias("y")).distinct()
 
 
 def near_duplicate_groups(
@@ -129,33 +118,36 @@ def near_duplicate_groups(
     """
     own = docs.select(F.col(doc_id).alias("node"), text_of(text).alias("text")).where(F.col("node").isNotNull())
     id_type = own.schema["node"].dataType.simpleString()
-    profiles = materialize(own.mapInArrow(_profile(components, rows), f"node {id_type}, digest binary, bands array<bigint>"))
-    copies = materialize(profiles.groupBy("digest").agg(F.min("node").alias("first"), F.min("bands").alias("bands")))
-    same_words = profiles.join(copies.select("digest", "first"), "digest").where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b"))
+    profiles = materialize(own.mapInArrow(_profile(components, rows), f"node {id_type}, digest binary, size bigint, bands array<bigint>"))
+    # One text of each set with the same words goes on.
+    copies = profiles.groupBy("digest").agg(F.min(F.struct("node", "size", "bands")).alias("c"))
+    copies = materialize(copies.select("digest", F.col("c.node").alias("first"), "c.size", "c.bands"))
 
-    members = copies.select(F.col("first").alias("node"), F.explode("bands").alias("bucket")).distinct()
-    shared = materialize(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
+    members = copies.select(F.col("first").alias("node"), "size", F.explode(F.array_distinct("bands")).alias("bucket"))
+    shared = materialize(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("centre")).where("n > 1").drop("n"))
     members = materialize(members.join(shared, "bucket"))
-    weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    members = materialize(members.join(weights, "node").select("bucket", "node", "weight", F.col("node").alias("part")))
-    texts = own.join(members.select("node").distinct(), "node", "left_semi")
-    sets = materialize(texts.mapInArrow(_shingle_sets, f"node {id_type}, shingles binary"))
+    # Texts of very different lengths cannot be similar enough.
+    alike = F.least("size", "other_size") >= F.greatest("size", "other_size") * similarity
 
     def linked(pairs: DataFrame) -> DataFrame:
-        compared = (
-            pairs.join(sets.select(F.col("node").alias("y"), F.col("shingles").alias("sy")), "y")
-            .join(sets.select(F.col("node").alias("x"), F.col("shingles").alias("sx")), "x")
-        )
-        return materialize(compared.select("x", "y", "sx", "sy").mapInArrow(_similar(similarity), f"a {id_type}, b {id_type}"))
-
-    links = linked(_to_centres(members))
-    parts = connected_components(links)
-    members = materialize(members.drop("part").join(parts, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("part")))
-    links = links.union(linked(_between_groups(members)))
-    groups = connected_components(links.union(same_words))
-    return docs.select(F.col(doc_id)).join(groups, docs[doc_id] == groups["node"], "left").select(
-        doc_id, F.coalesce("component", F.col(doc_id)).alias("group_id"))
+        compared = pairs.join(own.select(F.col("node").alias("y"), F.col("text").alias("ty")), "y").join(
+            own.select(F.col("node").alias("x"), F.col("text").alias("tx")), "x")
+        return materialize(compared.select("x", "y", "tx", "ty").mapInArrow(_similar(similarity), f"a {id_type}, b {id_type}"))
+
+    first = linked(members.where("node <> centre").select(F.col("centre").alias("x"), F.col("node").alias("y")).distinct())
+    several = profiles.groupBy("node").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low < high").select("node")
+    versions = profiles.join(several, "node").join(copies, "digest").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    groups = connected_components(first.union(versions))
+    second = linked(_between_groups(materialize(_in_group(members, "node", groups)), alike))
+    if not second.isEmpty():
+        joined = connected_components(_in_group(_in_group(second, "a", groups, "x"), "b", groups, "y").select(F.col("x").alias("a"), F.col("y").alias("b")))
+        # Nodes without a link in the first pass may have one now.
+        nodes = groups.select("node", "component").union(joined.join(groups, "node", "left_anti").select("node", F.col("node").alias("component")))
+        groups = materialize(_in_group(nodes, "component", joined).select("node", F.col("part").alias("component")))
+
+    named = materialize(_in_group(copies.select("digest", "first"), "first", groups).select("digest", F.col("part").alias("group_id")))
+    found = profiles.select("node", "digest").join(named, "digest").select(F.col("node").alias(doc_id), "group_id")
+    return found.union(docs.where(F.col(doc_id).isNull()).select(doc_id, F.col(doc_id).alias("group_id")))
 
 
 def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
