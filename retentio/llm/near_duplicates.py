@@ -9,7 +9,11 @@ A bucket does not compare all its members with each other.  First each member
 meets the bucket's first text, which joins nearly everything that belongs
 together.  Then the members outside the bucket's largest group so far are
 compared with all those that are not in their own group.  Pairs inside a group
-are left out: they could not change the groups, so no link is lost.
+are left out, as they could not change the groups.  Where more than 32 members
+of a bucket are outside, each meets four texts of the largest group and four
+others instead, in every bucket anew, so that the work grows with the bucket and
+not with its square.  Only there can a text stay apart that is similar to few
+texts of a very large group.
 """
 
 from __future__ import annotations
@@ -26,6 +30,11 @@ from retentio.llm import bag_minhash
 from retentio.llm.common import plain_words, text_of
 from retentio.session import materialize
 
+#: Members outside a bucket's largest group up to which they are compared with the whole bucket.
+FEW = 32
+#: Texts of the largest group, and as many others, that each meets where there are more.
+PICKS = 4
+
 
 def _profile(components: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,13 +105,19 @@ def _in_group(rows: DataFrame, node: str, groups: DataFrame, name: str = "part")
 
 def _between_groups(members: DataFrame, alike: Column) -> DataFrame:
     """Pairs (x, y) that share a bucket but no group; ``members`` are (bucket, centre, node, size, part)."""
-    mixed = materialize(
+    main = materialize(
         members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.mode("part", True).alias("main"), F.min("part").alias("low"), F.max("part").alias("high"))
         .where("n > 2 and low < high").select("bucket", "main"))
-    inside = materialize(members.where("node <> centre").join(mixed, "bucket"))
-    outside = inside.where("part <> main").select("bucket", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("part").alias("other_part"))
-    met = inside.join(outside, "bucket").where((F.col("part") != F.col("other_part")) & ((F.col("part") == F.col("main")) | (F.col("node") < F.col("other"))) & alike)
-    return met.select(F.least("node", "other").alias("x"), F.greatest("node", "other").alias("y")).distinct()
+    inside = materialize(members.where("node <> centre").join(main, "bucket").withColumn("outside", F.col("part") != F.col("main")))
+    pick = lambda out, i: F.min(F.when(F.col("outside") == out, F.struct(F.xxhash64("node", "bucket", F.lit(i)).alias("h"), "node", "size", "part")))
+    buckets = materialize(inside.groupBy("bucket").agg(
+        F.count_if("outside").alias("n"), F.array(*[pick(out, i) for out in (True, False) for i in range(PICKS)]).alias("picks")))
+    outside = inside.where("outside").select(
+        "bucket", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("part").alias("other_part"))
+    few = outside.join(buckets.where(F.col("n") <= FEW).select("bucket"), "bucket").join(inside, "bucket").where(~F.col("outside") | (F.col("node") < F.col("other")))
+    many = outside.join(buckets.where(F.col("n") > FEW).select("bucket", F.inline(F.array_distinct(F.array_compact("picks")))), "bucket")
+    pairs = [met.where((F.col("part") != F.col("other_part")) & alike).select(F.least("node", "other").alias("x"), F.greatest("node", "other").alias("y")) for met in (few, many)]
+    return pairs[0].union(pairs[1]).distinct()
 
 
 def near_duplicate_groups(
