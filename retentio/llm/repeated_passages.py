@@ -10,11 +10,10 @@ so suffixes fall into buckets that are refined only where it matters:
 2. Buckets with grams of a single document are final: nothing in them repeats.
    A bit map of the others goes to the tasks.  It has a fixed size; when it
    fills up, more is passed on than needed, and the result stays the same.
-3. The stretch of text whose strings share a gram is compared as a whole.  A
-   document that has a stretch of an earlier document loses all of it.
-4. Only where one gram has different stretches are single strings compared.
-   The identity of 16 bytes and that of the 16 bytes at a later offset give
-   that of 32 bytes, and two of those that of the whole string.
+3. The stretches of text whose strings share a gram go to one task, ordered by
+   document.  There the identity of 16 bytes and that of the 16 bytes at a later
+   offset give that of 32 bytes, and two of those that of the whole string.  A
+   string that an earlier document has had is removed.
 """
 
 from __future__ import annotations
@@ -28,13 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentio.llm.bag_minhash import mix
-from retentio.llm.common import fingerprint, same, text_of
-from retentio.session import materialize
+from retentio.llm.common import same, text_of
 
 GRAM = 16
 #: Bytes of a text that are looked at together; the places fit into the low bits of a gram's hash.
 PIECE = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
+#: Stretches compared at a time.
+STRETCHES = 5000
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -110,19 +110,48 @@ def _shared_stretches(length: int, bits: np.ndarray):
     return run
 
 
-def _strings_of(length: int):
-    """One row per string of a stretch, with its offset."""
+def _strings_of(content: pa.BinaryArray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(string, row, offset): the identity of every string in ``content``, its row and its place there."""
+    ends = np.frombuffer(content.buffers()[1], np.int32)[content.offset : content.offset + len(content) + 1].astype(np.int64)
+    data = np.frombuffer(content.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+    n = np.diff(ends) - length + 1
+    row = np.repeat(np.arange(len(n)), n)
+    offset = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    return strings(data, length)[offset + (ends[:-1] - ends[0])[row]], row, offset
+
+
+def _seen_before(length: int):
+    """Runs of bytes whose strings an earlier document has; rows come ordered by gram and id.
+
+    Between blocks only the strings of the last gram are remembered.
+    """
+    size = STRETCHES
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, owner = None, 0
+        known, owners = np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in batches:
-            ids = [strings(np.frombuffer(x, np.uint8), length) for x in batch.column(3).to_pylist()]
-            if ids:
-                n = np.array([len(x) for x in ids])
-                at = pa.array(np.repeat(np.arange(len(ids)), n))
-                offset = np.concatenate([np.arange(k) for k in n])
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(at), batch.column(1).take(at), batch.column(2).take(at),
-                    pa.array(np.concatenate(ids).view(np.int64)), pa.array(offset.astype(np.int64)),
-                ], ["first_id", "ka", "kb", "string", "offset"])
+            for begin in range(0, batch.num_rows, size):
+                part = batch.slice(begin, size)
+                ids, gram = part.column(0).to_pylist(), part.column(1).to_numpy()
+                # Number the (gram, id) pairs in their order; the first owner of a string has the smallest id.
+                pairs = list(zip(gram.tolist(), ids, strict=True))
+                new = np.array([x != y for x, y in zip(pairs, [last, *pairs[:-1]], strict=True)])
+                own = owner + np.cumsum(new)
+                string, row, offset = _strings_of(part.column(3), length)
+                if last is None or last[0] != pairs[0][0]:
+                    known, owners = known[:0], owners[:0]
+                every = np.concatenate((known, string))
+                value, first, which = np.unique(every, return_index=True, return_inverse=True)
+                had = np.concatenate((owners, own[row]))[first]
+                gone = np.flatnonzero(had[which[len(known):]] != own[row])
+                starts = np.flatnonzero(np.diff(gone, prepend=-2) + (np.diff(row[gone], prepend=-1) != 0) != 1)
+                stops = np.append(starts[1:], len(gone))[: len(starts)] - 1
+                a, b, at = offset[gone[starts]], offset[gone[stops]] + length, row[gone[starts]]
+                base = part.column(2).to_numpy()[at]
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(at)), pa.array(base + a), pa.array(base + b)], ["id", "a", "b"])
+                of_last = np.concatenate((np.full(len(known), gram[0]), gram[row]))[first] == gram[-1]
+                known, owners, last, owner = value[of_last], had[of_last], pairs[-1], int(own[-1])
     return run
 
 
@@ -178,23 +207,9 @@ def remove_repeated_passages(
     for part, value in parts.toLocalIterator():
         bits[part * 4096 : (part + 1) * 4096] = np.frombuffer(value, np.uint8)
 
-    ka, kb = fingerprint(F.col("content"))
     shared = known.mapInArrow(_shared_stretches(length, bits), f"id {id_type}, gram bigint, first bigint, content binary")
-    variants = materialize(shared.groupBy("gram", "content").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")))
-    whole = variants.where("first_id < last_id").select(ka.alias("ka"), kb.alias("kb"), "first_id")
-    several = materialize(variants.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("first_id").alias("low"), F.max("first_id").alias("high")).where("n > 1 and low < high").select("gram"))
-    single = variants.join(several, "gram").select("first_id", ka.alias("ka"), kb.alias("kb"), "content").mapInArrow(
-        _strings_of(length), f"first_id {id_type}, ka bigint, kb bigint, string bigint, offset bigint")
-    earliest = materialize(single.groupBy("string").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")).where("low < high"))
-    partial = single.join(earliest, "string").where("low < first_id").select(
-        F.col("first_id").alias("id"), "ka", "kb", F.col("offset").alias("from"), (F.col("offset") + length).alias("to"))
-
-    held = shared.select("id", "first", ka.alias("ka"), kb.alias("kb"), F.octet_length("content").cast("long").alias("n"))
-    later = held.join(materialize(whole), ["ka", "kb"]).where("first_id < id").select("id", F.col("first").alias("a"), (F.col("first") + F.col("n")).alias("b"))
-    partial = materialize(partial.groupBy("id", "ka", "kb").agg(F.collect_list(F.struct("from", "to")).alias("cuts")))
-    first = held.join(partial, ["id", "ka", "kb"]).select("id", "first", F.explode("cuts").alias("c")).select(
-        "id", (F.col("first") + F.col("c.from")).alias("a"), (F.col("first") + F.col("c.to")).alias("b"))
-    spans = later.union(first).groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
+    repeated = shared.repartition("gram").sortWithinPartitions("gram", "id").mapInArrow(_seen_before(length), f"id {id_type}, a bigint, b bigint")
+    spans = repeated.groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
     joined = rows.join(spans.select(F.col("id").alias("own"), "spans"), same(F.col("id"), F.col("own")), "left").select(
         "id", "text", F.col("spans.a").alias("a"), F.col("spans.b").alias("b"))
     return joined.mapInArrow(

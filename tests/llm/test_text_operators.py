@@ -279,8 +279,9 @@ def test_repeated_passages_match_a_plain_version(spark, monkeypatch):
             parts += [source[at : at + r.choice([48, 49, 50, 51, 60, 85, 300])], " ".join(words(i * 100 + len(parts), 20))]
         texts.append("".join(parts))
     texts += ["ab" * 200, "ab" * 300, "x" * 500, "x" * 49, texts[3], "ü" * 60, "ü" * 70, *ODD]
-    for piece in (1 << 19, 128):  # also with texts cut into many pieces
+    for piece, block in ((1 << 19, 5000), (128, 7)):  # also with texts cut into many pieces, compared in small blocks
         monkeypatch.setattr(repeated_passages, "PIECE", piece)
+        monkeypatch.setattr(repeated_passages, "STRETCHES", block)
         got = by_id(repeated_passages.remove_repeated_passages(docs_of(spark, texts), filter_bits=1 << 15))
         for i, want in enumerate(_without_repeats(texts)):
             assert tuple(got[i])[1:5] == want, i
