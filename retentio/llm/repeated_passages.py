@@ -13,7 +13,8 @@ so suffixes fall into buckets that are refined only where it matters:
 3. The stretches of text whose strings share a gram go to one task, ordered by
    document.  There the identity of 16 bytes and that of the 16 bytes at a later
    offset give that of 32 bytes, and two of those that of the whole string.  A
-   string that an earlier document has had is removed.
+   string that an earlier document has had is removed.  Of equal stretches in
+   one batch of documents only the earliest is sent; the others are removed.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,22 +93,35 @@ def _shared_stretches(length: int, bits: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                part = batch.slice(start, 200)
-                row, gram, first, content = [], [], [], []
+            for start in range(0, batch.num_rows, 2000):
+                part = batch.slice(start, 2000)
+                ids, row, gram, first, last, content = part.column(0).to_pylist(), [], [], [], [], []
                 for i, text in enumerate(part.column(1).to_pylist()):
                     raw = text.encode("utf-8")
                     g, lo, hi = stretches(np.frombuffer(raw, np.uint8), length)
                     slot = g & mask
                     keep = bits[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1
                     lo, hi = lo[keep], hi[keep]
-                    row.append(np.full(len(lo), i)), gram.append(g[keep]), first.append(lo)
+                    row.append(np.full(len(lo), i)), gram.append(g[keep]), first.append(lo), last.append(hi + length)
                     content += [raw[a : b + length] for a, b in zip(lo.tolist(), hi.tolist(), strict=True)]
-                if row:
-                    yield pa.RecordBatch.from_arrays([
-                        part.column(0).take(pa.array(np.concatenate(row))), pa.array(np.concatenate(gram).view(np.int64)),
-                        pa.array(np.concatenate(first)), pa.array(content, pa.binary()),
-                    ], ["id", "gram", "first", "content"])
+                if not content:
+                    continue
+                row, gram, first, last = map(np.concatenate, (row, gram, first, last))
+                earliest = {}
+                for i, c in zip(row.tolist(), content, strict=True):
+                    if c not in earliest or ids[i] < earliest[c]:
+                        earliest[c] = ids[i]
+                sent = np.array([ids[i] == earliest[c] for i, c in zip(row.tolist(), content, strict=True)])
+                # The others are gone as a whole; those that touch in a document become one run, dealt to any task.
+                r, a, b = row[~sent], first[~sent], last[~sent]
+                new = np.flatnonzero((np.diff(r, prepend=-1) != 0) | (a > np.concatenate((a[:1], b[:-1]))))
+                end = np.append(new[1:], len(r))[: len(new)] - 1
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0).take(pa.array(np.concatenate((row[sent], r[new])))),
+                    pa.array(np.concatenate((gram[sent], mix(gram[~sent][new] + r[new].astype(np.uint64)))).view(np.int64)),
+                    pa.array(np.concatenate((first[sent], a[new]))), pa.array(np.concatenate((last[sent], b[end]))),
+                    pa.array([c for c, x in zip(content, sent.tolist(), strict=True) if x] + [None] * len(new), pa.binary()),
+                ], ["id", "gram", "first", "last", "content"])
     return run
 
 
@@ -123,7 +138,8 @@ def _strings_of(content: pa.BinaryArray, length: int) -> tuple[np.ndarray, np.nd
 def _seen_before(length: int):
     """Runs of bytes whose strings an earlier document has; rows come ordered by gram and id.
 
-    Between blocks only the strings of the last gram are remembered.
+    Rows without content are such runs already.  Between blocks only the strings
+    of the last gram are remembered.
     """
     size = STRETCHES
 
@@ -133,12 +149,17 @@ def _seen_before(length: int):
         for batch in batches:
             for begin in range(0, batch.num_rows, size):
                 part = batch.slice(begin, size)
+                whole = part.column(4).is_null()
+                yield part.filter(whole).select(["id", "first", "last"]).rename_columns(["id", "a", "b"])
+                part = part.filter(pc.invert(whole))
+                if not part.num_rows:
+                    continue
                 ids, gram = part.column(0).to_pylist(), part.column(1).to_numpy()
                 # Number the (gram, id) pairs in their order; the first owner of a string has the smallest id.
                 pairs = list(zip(gram.tolist(), ids, strict=True))
                 new = np.array([x != y for x, y in zip(pairs, [last, *pairs[:-1]], strict=True)])
                 own = owner + np.cumsum(new)
-                string, row, offset = _strings_of(part.column(3), length)
+                string, row, offset = _strings_of(part.column(4), length)
                 if last is None or last[0] != pairs[0][0]:
                     known, owners = known[:0], owners[:0]
                 every = np.concatenate((known, string))
@@ -207,7 +228,7 @@ def remove_repeated_passages(
     for part, value in parts.toLocalIterator():
         bits[part * 4096 : (part + 1) * 4096] = np.frombuffer(value, np.uint8)
 
-    shared = known.mapInArrow(_shared_stretches(length, bits), f"id {id_type}, gram bigint, first bigint, content binary")
+    shared = known.mapInArrow(_shared_stretches(length, bits), f"id {id_type}, gram bigint, first bigint, last bigint, content binary")
     repeated = shared.repartition("gram").sortWithinPartitions("gram", "id").mapInArrow(_seen_before(length), f"id {id_type}, a bigint, b bigint")
     spans = repeated.groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
     joined = rows.join(spans.select(F.col("id").alias("own"), "spans"), same(F.col("id"), F.col("own")), "left").select(
