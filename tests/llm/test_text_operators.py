@@ -123,7 +123,7 @@ def _components(n, links):
     return [root(i) for i in range(n)]
 
 
-def test_near_copies_match_all_pairs(spark):
+def test_near_copies_match_all_pairs(spark, monkeypatch):
     r = random.Random(4)
     texts = []
     for g in range(12):
@@ -139,6 +139,8 @@ def test_near_copies_match_all_pairs(spark):
     got = by_id(near_duplicates.near_duplicate_groups(docs_of(spark, texts)))
     assert [got[i].group_id for i in range(len(texts))] == _components(len(texts), links)
     odd = docs_of(spark, texts).where("doc_id < 5").union(spark.createDataFrame([(None, "a", "en", "", ""), (7, "a b", "en", "", ""), (7, "a b", "en", "", "")], SCHEMA))
+    monkeypatch.setattr(near_duplicates, "FEW", 0)  # compare as in very large buckets
+    assert by_id(near_duplicates.near_duplicate_groups(docs_of(spark, texts))) == got
     kept = near_duplicates.keep_one_per_group(odd)
     assert kept.columns == odd.columns and kept.where("doc_id = 7").count() == 1 and kept.where("doc_id is null").count() == 1
     assert near_duplicates.near_duplicate_groups(odd.limit(0)).count() == 0
