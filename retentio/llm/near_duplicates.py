@@ -9,11 +9,14 @@ A bucket does not compare all its members with each other.  First each member
 meets the bucket's first text, which joins nearly everything that belongs
 together.  Then the members outside the bucket's largest group so far are
 compared with all those that are not in their own group.  Pairs inside a group
-are left out, as they could not change the groups.  Where more than 32 members
-of a bucket are outside, each meets four texts of the largest group and four
-others instead, in every bucket anew, so that the work grows with the bucket and
-not with its square.  Only there can a text stay apart that is similar to few
-texts of a very large group.
+are left out, as they could not change the groups.
+
+Where more than 32 members of a bucket are outside, each first meets four texts
+of the largest group and four others, which joins most of them cheaply.  Those
+that are still outside are then compared with the whole bucket, in cells of
+bounded size: a cell holds the shingles of one part of the bucket in an index
+and looks up the texts of another, so no pair is written down and none is left
+out.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +36,10 @@ from retentio.session import materialize
 
 #: Members outside a bucket's largest group up to which they are compared with the whole bucket.
 FEW = 32
-#: Texts of the largest group, and as many others, that each meets where there are more.
+#: Texts of the largest group, and as many others, that each meets first where there are more.
 PICKS = 4
+#: Shingles on either side of a cell, which bounds the memory of a comparison (about 6 MB of text).
+CELL = 1_000_000
 
 
 def _profile(components: int, rows: int):
@@ -67,6 +73,31 @@ def _similar(threshold: float):
     return run
 
 
+def _groups_alike(threshold: float):
+    """Links (a, b) between the groups of a cell: each text that asks is looked up in an index of all the others."""
+    def run(cell: pa.Table) -> pa.Table:
+        asks, others = cell.filter(cell["asks"]), cell.filter(pc.invert(cell["asks"]))
+        a, b = set(), others["part"].to_pylist()
+        if b and asks.num_rows:
+            sets = [bag_minhash.counted(bag_minhash.text_shingles(x.as_py())) for x in others["text"]]
+            owner = np.repeat(np.arange(len(sets)), [len(x) for x, _ in sets])
+            shingle, times = (np.concatenate(x) for x in zip(*sets, strict=True))
+            order = np.argsort(shingle)
+            shingle, times, owner = shingle[order], times[order], owner[order]
+            total = np.bincount(owner, times, len(sets))
+            for text, part in zip(asks["text"], asks["part"].to_pylist(), strict=True):
+                own, n = bag_minhash.counted(bag_minhash.text_shingles(text.as_py()))
+                first = np.searchsorted(shingle, own)
+                found = np.searchsorted(shingle, own, "right") - first
+                at = np.arange(found.sum()) + np.repeat(first - np.cumsum(found) + found, found)
+                both = np.bincount(owner[at], np.minimum(times[at], np.repeat(n, found)), len(sets))
+                alike = both / np.maximum(total + n.sum() - both, 1) >= threshold
+                a |= {(part, b[i]) for i in np.flatnonzero(alike) if b[i] != part}
+        kind = cell.schema.field("part").type
+        return pa.table({"a": pa.array([x for x, _ in a], kind), "b": pa.array([y for _, y in a], kind)})
+    return run
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
 
@@ -103,21 +134,52 @@ def _in_group(rows: DataFrame, node: str, groups: DataFrame, name: str = "part")
     return rows.join(found, rows[node] == found["_node"], "left").withColumn(name, F.coalesce("_part", node)).drop("_node", "_part")
 
 
-def _between_groups(members: DataFrame, alike: Column) -> DataFrame:
-    """Pairs (x, y) that share a bucket but no group; ``members`` are (bucket, centre, node, size, part)."""
+def _mixed(members: DataFrame) -> DataFrame:
+    """``members`` (bucket, centre, node, size, part) of buckets with several groups, and whether each is outside the largest.
+
+    The first text is left out, as all the others have met it.
+    """
     main = materialize(
         members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.mode("part", True).alias("main"), F.min("part").alias("low"), F.max("part").alias("high"))
         .where("n > 2 and low < high").select("bucket", "main"))
-    inside = materialize(members.where("node <> centre").join(main, "bucket").withColumn("outside", F.col("part") != F.col("main")))
+    return materialize(members.where("node <> centre").join(main, "bucket").withColumn("outside", F.col("part") != F.col("main")))
+
+
+def _between_groups(members: DataFrame, alike: Column) -> tuple[DataFrame, DataFrame]:
+    """(pairs (x, y) that share a bucket but no group, buckets too large for all of their pairs to be among them)."""
+    inside = _mixed(members)
     pick = lambda out, i: F.min(F.when(F.col("outside") == out, F.struct(F.xxhash64("node", "bucket", F.lit(i)).alias("h"), "node", "size", "part")))
     buckets = materialize(inside.groupBy("bucket").agg(
         F.count_if("outside").alias("n"), F.array(*[pick(out, i) for out in (True, False) for i in range(PICKS)]).alias("picks")))
     outside = inside.where("outside").select(
         "bucket", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("part").alias("other_part"))
     few = outside.join(buckets.where(F.col("n") <= FEW).select("bucket"), "bucket").join(inside, "bucket").where(~F.col("outside") | (F.col("node") < F.col("other")))
-    many = outside.join(buckets.where(F.col("n") > FEW).select("bucket", F.inline(F.array_distinct(F.array_compact("picks")))), "bucket")
+    large = buckets.where(F.col("n") > FEW)
+    many = outside.join(large.select("bucket", F.inline(F.array_distinct(F.array_compact("picks")))), "bucket")
     pairs = [met.where((F.col("part") != F.col("other_part")) & alike).select(F.least("node", "other").alias("x"), F.greatest("node", "other").alias("y")) for met in (few, many)]
-    return pairs[0].union(pairs[1]).distinct()
+    return pairs[0].union(pairs[1]).distinct(), large.select("bucket")
+
+
+def _across_cells(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between groups: every member outside its bucket's largest group against the whole bucket."""
+    inside = _mixed(members)
+    parts = lambda size: F.ceil(F.coalesce(F.sum(size), F.lit(0)) / CELL).cast("int")
+    cut = inside.groupBy("bucket").agg(parts(F.when(F.col("outside"), F.col("size"))).alias("rows"), parts(F.col("size")).alias("columns")).where("rows > 0")
+    rows = inside.join(cut, "bucket").join(texts, "node")
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asking = rows.where("outside").select("bucket", own("rows").alias("i"), every("columns").alias("j"), F.lit(True).alias("asks"), "part", "text")
+    asked = rows.select("bucket", every("rows").alias("i"), own("columns").alias("j"), F.lit(False).alias("asks"), "part", "text")
+    id_type = members.schema["part"].dataType.simpleString()
+    return asking.union(asked).groupBy("bucket", "i", "j").applyInArrow(_groups_alike(similarity), f"a {id_type}, b {id_type}")
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after joining those that ``links`` (a, b) between groups connect."""
+    joined = connected_components(links)
+    # Nodes without a link so far may have one now.
+    nodes = groups.select("node", "component").union(joined.join(groups, "node", "left_anti").select("node", F.col("node").alias("component")))
+    return materialize(_in_group(nodes, "component", joined).select("node", F.col("part").alias("component")))
 
 
 def near_duplicate_groups(
@@ -153,12 +215,15 @@ def near_duplicate_groups(
     several = profiles.groupBy("node").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low < high").select("node")
     versions = profiles.join(several, "node").join(copies, "digest").select(F.col("node").alias("a"), F.col("first").alias("b"))
     groups = connected_components(first.union(versions))
-    second = linked(_between_groups(materialize(_in_group(members, "node", groups)), alike))
+    pairs, large = _between_groups(materialize(_in_group(members, "node", groups)), alike)
+    second = linked(pairs)
     if not second.isEmpty():
-        joined = connected_components(_in_group(_in_group(second, "a", groups, "x"), "b", groups, "y").select(F.col("x").alias("a"), F.col("y").alias("b")))
-        # Nodes without a link in the first pass may have one now.
-        nodes = groups.select("node", "component").union(joined.join(groups, "node", "left_anti").select("node", F.col("node").alias("component")))
-        groups = materialize(_in_group(nodes, "component", joined).select("node", F.col("part").alias("component")))
+        groups = _merged(groups, _in_group(_in_group(second, "a", groups, "x"), "b", groups, "y").select(F.col("x").alias("a"), F.col("y").alias("b")))
+    if not large.isEmpty():
+        rest = materialize(_in_group(members.join(large, "bucket", "left_semi"), "node", groups))
+        third = materialize(_across_cells(rest, own, similarity).distinct())
+        if not third.isEmpty():
+            groups = _merged(groups, third)
 
     named = materialize(_in_group(copies.select("digest", "first"), "first", groups).select("digest", F.col("part").alias("group_id")))
     found = profiles.select("node", "digest").join(named, "digest").select(F.col("node").alias(doc_id), "group_id")

@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,11 +142,26 @@ def test_near_copies_match_all_pairs(spark, monkeypatch):
     odd = docs_of(spark, texts).where("doc_id < 5").union(spark.createDataFrame([(None, "a", "en", "", ""), (7, "a b", "en", "", ""), (7, "a b", "en", "", "")], SCHEMA))
     monkeypatch.setattr(near_duplicates, "FEW", 0)  # compare as in very large buckets
     assert by_id(near_duplicates.near_duplicate_groups(docs_of(spark, texts))) == got
+    monkeypatch.setattr(near_duplicates, "PICKS", 1)
+    monkeypatch.setattr(near_duplicates, "CELL", 2000)  # cut buckets into several cells
+    assert by_id(near_duplicates.near_duplicate_groups(docs_of(spark, texts))) == got
     kept = near_duplicates.keep_one_per_group(odd)
     assert kept.columns == odd.columns and kept.where("doc_id = 7").count() == 1 and kept.where("doc_id is null").count() == 1
     assert near_duplicates.near_duplicate_groups(odd.limit(0)).count() == 0
 
 
+def test_a_cell_finds_every_link_between_its_groups():
+    base = words(1, 60)
+    texts = [" ".join(base[:k] + words(k, 60 - k)) for k in range(40, 60)] + [" ".join(words(2, 30) * 3), " ".join(words(2, 30) * 4), "", "one word"]
+    sets = [bag_minhash.text_shingles(t) for t in texts]
+    n = len(texts)
+    cell = pa.table({"asks": [True] * n + [False] * n, "part": [*range(n)] * 2, "text": texts * 2})
+    links = near_duplicates._groups_alike(0.8)(cell)
+    want = {(i, j) for i in range(n) for j in range(n) if i != j and len(sets[i]) and bag_minhash.overlap(sets[i], sets[j]) >= 0.8}
+    assert set(zip(*links.to_pydict().values(), strict=True)) == want and len(want) > 50
+    assert near_duplicates._groups_alike(0.8)(cell.slice(0, n)).num_rows == 0
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(25)] + [(100, 101)], "a bigint, b bigint")
     got = {r.node: r.component for r in near_duplicates.connected_components(chain).collect()}
