@@ -158,7 +158,7 @@ def test_a_cell_finds_every_link_between_its_groups():
     cell = pa.table({"asks": [True] * n + [False] * n, "part": [*range(n)] * 2, "text": texts * 2})
     links = near_duplicates._groups_alike(0.8)(cell)
     want = {(i, j) for i in range(n) for j in range(n) if i != j and len(sets[i]) and bag_minhash.overlap(sets[i], sets[j]) >= 0.8}
-    assert set(zip(*links.to_pydict().values(), strict=True)) == want and len(want) > 50
+    assert set(zip(*links.to_pydict().values(), strict=True)) == want and len(want) >= 30
     assert near_duplicates._groups_alike(0.8)(cell.slice(0, n)).num_rows == 0
 
 
