@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from itertools import chain, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,13 +95,20 @@ def base_failed(measures: Column) -> Column:
 
 
 def binomial_tail(k: int, n: int, p: float) -> float:
-    """P(X <= k) for X ~ Binomial(n, p), summed term by term."""
+    """P(X <= k) for X ~ Binomial(n, p), summed from the largest term outwards.
+
+    Terms too small to change the sum are left out, so the work grows with the
+    square root of ``n``.
+    """
     if k >= n:
         return 1.0
     log = lambda i: (
         math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * math.log(p) + (n - i) * math.log1p(-p)
     )
-    return min(1.0, math.fsum(math.exp(log(i)) for i in range(k + 1)))
+    top = min(k, int((n + 1) * p))
+    least = log(top) - 50
+    terms = lambda places: (math.exp(x) for x in takewhile(lambda x: x > least, map(log, places)))
+    return min(1.0, math.fsum(chain(terms(range(top, -1, -1)), terms(range(top + 1, k + 1)))))
 
 
 def certified_cutoff(cutoffs: list[float], rejected: Iterable[int], n: int, max_rejected: float, error: float) -> float | None:
@@ -121,34 +129,29 @@ def certified_cutoff(cutoffs: list[float], rejected: Iterable[int], n: int, max_
 
 def fit_cutoffs(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_rejected: float = 0.05, error: float = 0.05,
-    max_labelled: int = 20_000, doc_id: str = "doc_id", text: str = "text",
+    doc_id: str = "doc_id", text: str = "text",
 ) -> dict[str, dict[str, float]]:
     """Choose cutoffs per stratum: {stratum value: {measure: cutoff}}.
 
     ``labels`` has the document id and ``quality`` (1: good).  The share
     ``max_rejected`` is divided by the number of measures, and ``error`` by the
     number of (stratum, measure) pairs tested, so both hold for all rules of a
-    stratum and for all strata together.  At most about ``max_labelled`` good
-    documents are measured, picked by a hash of their id.  Strata with too few
-    labelled documents get no cutoffs.
+    stratum and for all strata together.  All documents labelled good count.
+    Strata with too few of them get no cutoffs.
     """
-    good = labels.where(F.col("quality") == 1).select(F.col(doc_id).alias("_good")).where(F.col("_good").isNotNull()).distinct()
-    n = good.count()
-    if n > max_labelled:
-        good = good.where(F.pmod(F.xxhash64("_good"), F.lit(1_000_000)) < F.lit(1_000_000 * max_labelled // n))
-    labelled = docs.join(F.broadcast(good), docs[doc_id] == good["_good"], "left_semi")
-    measured = with_measures(labelled.select(F.col(stratum).cast("string").alias("s"), F.col(text).alias("text")), name="m")
+    good = labels.where(F.col("quality") == 1).select(F.col(doc_id).alias("_good")).distinct()
+    measured = with_measures(docs.select(F.col(doc_id).alias("id"), F.col(stratum).cast("string").alias("s"), F.col(text).alias("text")), name="m")
     m = F.col("m")
-    levels = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("rule"), sum((m[name] > c).cast("int") for c in cutoffs).alias("level"))
-        for name, cutoffs in CUTOFFS.items()
-    ]))
+    levels = F.array(*[sum((m[name] > c).cast("int") for c in cutoffs) for name, cutoffs in CUTOFFS.items()])
     # Documents that the base rules reject anyway say nothing about the further cutoffs.
-    counted = measured.where(~base_failed(m) & F.col("s").isNotNull()).select("s", levels.alias("l")).groupBy("s", "l.rule", "l.level").count()
-    # One row per stratum, measure and level of at most max_labelled documents.
+    # Texts are measured before the join, so that it moves a few numbers per document and no text.
+    rows = measured.where(~base_failed(m) & F.col("s").isNotNull()).select("id", "s", levels.alias("levels"))
+    counted = rows.join(good, F.col("id") == F.col("_good")).select("s", F.posexplode("levels").alias("rule", "level")).groupBy("s", "rule", "level").count()
+    # One row per stratum, measure and level, however many documents there are.
+    names = list(CUTOFFS)
     found: dict[str, dict[str, dict[int, int]]] = {}
     for s, rule, level, k in counted.collect():
-        found.setdefault(s, {}).setdefault(rule, {})[level] = k
+        found.setdefault(s, {}).setdefault(names[rule], {})[level] = k
     # A document of level n lies above the n strictest cutoffs.
     out: dict[str, dict[str, float]] = {}
     for s, rules in found.items():

@@ -85,6 +85,21 @@ def test_cutoffs_keep_their_promise(spark):
     assert few.where("kept").count() >= 950
 
 
+def test_every_good_document_counts_for_the_cutoffs(spark):
+    """A language with 2 % of 35,000 good documents has enough of them for cutoffs of its own."""
+    text = " ".join(words(1, 40))
+    docs = spark.range(35_000).select(
+        F.col("id").alias("doc_id"), F.lit(text).alias("text"), F.when(F.col("id") % 50 == 0, "small").otherwise("large").alias("lang"))
+    cutoffs = quality.fit_cutoffs(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert set(cutoffs) == {"small", "large"} and set(cutoffs["small"]) == set(quality.CUTOFFS)
+
+
+def test_binomial_tail_of_very_many_documents():
+    assert quality.binomial_tail(10**7, 10**9, 0.01) == pytest.approx(0.5, abs=1e-3)
+    assert quality.binomial_tail(10**8, 10**9, 0.01) == pytest.approx(1, abs=1e-3)
+    assert quality.binomial_tail(9 * 10**6, 10**9, 0.01) < 1e-9
+
+
 def test_token_counts_equal_the_library(spark, scratch):
     from tokenizers import Tokenizer
 
