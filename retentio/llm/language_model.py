@@ -6,24 +6,33 @@ frequency and equal total weight; one class is for rare and unknown words, one
 for the end of a text.  The class layer is a softmax over hashed features of
 the context (previous word, previous two, the one before the previous); it is
 trained by gradient steps in all tasks at once, whose results are averaged.
-The word layer has no context features, so its best weights are the counts.
+
+The word layer refines this with the same three contexts.  For a single context
+the best weights are the counts of the words that followed it, so the counts of
+all contexts and of all words after them are kept, in a table that grows with
+the texts.  Each context's counts are smoothed with the probability from the
+context before it in the order skipped word, previous word, previous two.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from retentio.llm.bag_minhash import mix, shingles
 from retentio.llm.common import text_of
 from retentio.session import materialize
 
 CLASSES = 32
-#: Rows of the hashed weight table; with CLASSES it sets the size of what tasks send and receive.
+#: Rows of the class layer's hashed weight table; with CLASSES it sets the size of what tasks send and receive.
 BUCKETS = 1 << 15
 #: Words with an id of their own; all others are rare, whatever the size of the corpus.
 FREQUENT = 100_000
@@ -31,6 +40,8 @@ STEP = 16_384
 #: Tokens per gradient step.
 STRIDE = 2048
 _PART = 1024
+#: Training tokens per part of the table of context counts; the number of parts follows from it.
+PART_TOKENS = 250_000
 RARE, START = 0, 1
 
 
@@ -135,15 +146,71 @@ def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         [pa.array(list(sums), pa.int32()), pa.array([(s / n).astype(np.float32).tobytes() for n, s in sums.values()], pa.binary())], ["part", "moved"])
 
 
+def _hashes(texts: list[list[bytes]], at: np.ndarray) -> np.ndarray:
+    """Word hashes in the places that ``_examples`` gives to the words; START is 0."""
+    flat = np.zeros(at[-1] + 1 if len(at) else 0, np.uint64)
+    ends = np.cumsum([len(x) + 1 for x in texts]) - 1
+    flat[np.delete(at, ends)] = shingles([w for x in texts for w in x], 1)
+    return flat
+
+
+def _statistics(flat: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Keys of what is counted for each token, one row each: the word, then every context and the context with the word."""
+    word, one, two = flat[at], flat[at - 1], flat[at - 2]
+    odd = np.uint64(0x9E3779B97F4A7C15)
+    contexts = [mix(two + np.uint64(1)), mix(one + np.uint64(2)), mix(mix(two + np.uint64(3)) + one)]
+    return np.stack([mix(word + np.uint64(4)), *[x for c in contexts for x in (c, mix(c * odd + word))]])
+
+
+def _dealt(keys: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
+    """(part, start, end) for the stretches of sorted ``keys`` whose first ``bits`` bits are equal."""
+    parts = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    first = np.flatnonzero(np.diff(parts, prepend=-1))
+    return list(zip(parts[first].tolist(), first.tolist(), [*first[1:].tolist(), len(keys)], strict=True))
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield tuple(c[i].as_py() for c in batch.columns)
+
+
+def _context_counts(bits: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 500):
+                texts = [_words(x) for x in batch.column(0).slice(begin, 500).to_pylist()]
+                _, at, _ = _examples(texts, {})
+                keys, n = np.unique(_statistics(_hashes(texts, at), at), return_counts=True)
+                for part, a, b in _dealt(keys, bits):
+                    yield pa.RecordBatch.from_pydict({"part": [part], "keys": [keys[a:b].tobytes()], "n": [n[a:b].astype(np.int64).tobytes()]})
+    return run
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per part, from rows that come in the order of their parts."""
+    for part, rows in groupby(_rows(batches), lambda r: r[0]):
+        found = [(np.frombuffer(k, np.uint64), np.frombuffer(n, np.int64)) for _, k, n in rows]
+        keys, n = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        yield pa.RecordBatch.from_pydict({"part": [part], "keys": [keys[first].tobytes()], "n": [np.add.reduceat(n[order], first).tobytes()]})
+
+
 class LanguageModel:
-    """What ``fit`` learned: the vocabulary, the class weights and the table of all word counts."""
+    """What ``fit`` learned: the vocabulary, the class weights, and the tables of all word and context counts.
 
-    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray, counts: DataFrame):
-        self.vocabulary, self.weights, self.counts = vocabulary, weights, counts
+    ``contexts`` has one row per part: sorted 64-bit keys and their counts.  The
+    first ``bits`` bits of a key name its part.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray, counts: DataFrame, contexts: DataFrame, bits: int):
+        self.vocabulary, self.weights, self.counts, self.contexts, self.bits = vocabulary, weights, counts, contexts, bits
 
 
 def fit(docs: DataFrame, text: str = "text", rounds: int = 2, rate: float = 0.1) -> LanguageModel:
-    """Count all words of ``docs`` and train the class layer on all of its texts.
+    """Count all words and contexts of ``docs`` and train the class layer on all of its texts.
 
     Each text is used once: the texts are split into ``rounds`` parts, and the
     tasks' weights are averaged after each.
@@ -161,12 +228,15 @@ def fit(docs: DataFrame, text: str = "text", rounds: int = 2, rate: float = 0.1)
         mean = moved.repartition(BUCKETS // _PART, "part").mapInArrow(_averaged, "part int, moved binary")
         for part, value in mean.collect():  # as large as the weights
             weights[part * _PART : (part + 1) * _PART] += np.frombuffer(value, np.float32).reshape(_PART, CLASSES)
-    return LanguageModel(vocabulary, weights, counts)
+    bits = max(4, (vocabulary.tokens // PART_TOKENS).bit_length())
+    found = texts.mapInArrow(_context_counts(bits), "part bigint, keys binary, n binary")
+    contexts = materialize(found.repartition("part").sortWithinPartitions("part").mapInArrow(_summed, "part bigint, keys binary, n binary"))
+    return LanguageModel(vocabulary, weights, counts, contexts, bits)
 
 
-def _score(vocabulary: Vocabulary, weights: np.ndarray):
+def _score(vocabulary: Vocabulary):
     """Per text: sums over its frequent words, and its rare words with their numbers."""
-    ids, classes, within = vocabulary.ids, vocabulary.classes, vocabulary.within
+    ids = vocabulary.ids
     smoothed = np.log10(vocabulary.counts + 1.0)
     smoothed[START] = np.log10(vocabulary.texts + 1.0)
 
@@ -176,10 +246,7 @@ def _score(vocabulary: Vocabulary, weights: np.ndarray):
                 part = batch.slice(begin, 200)
                 texts = [_words(x) for x in part.column(2).to_pylist()]
                 flat, at, sizes = _examples(texts, ids)
-                token, logs = flat[at], np.empty(len(at))
-                for i in range(0, len(at), STEP):
-                    chance = _softmax(weights, _features(flat, at[i : i + STEP]))
-                    logs[i : i + STEP] = np.log10(chance[np.arange(len(chance)), classes[token[i : i + STEP]]])
+                token = flat[at]
                 first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
                 rare = []
                 for words, start, size in zip(texts, first.tolist(), sizes.tolist(), strict=True):
@@ -187,12 +254,107 @@ def _score(vocabulary: Vocabulary, weights: np.ndarray):
                     rare.append(list(Counter([words[k] for k in unknown]).items()))
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), part.column(1), pa.array(sizes), pa.array(sizes - [sum(n for _, n in r) for r in rare]),
-                    pa.array(np.add.reduceat(smoothed[token], first)), pa.array(np.add.reduceat(logs + within[token], first)),
-                    pa.array(rare, pa.map_(pa.binary(), pa.int64())),
-                ], ["id", "key", "tokens", "frequent", "base", "model", "rare"])
+                    pa.array(np.add.reduceat(smoothed[token], first)), pa.array(rare, pa.map_(pa.binary(), pa.int64())),
+                ], ["id", "key", "tokens", "frequent", "base", "rare"])
+    return run
+
+
+def _asked(vocabulary: Vocabulary, weights: np.ndarray, bits: int, schema: pa.Schema):
+    """For each group of texts: one row with its words and their class layer's probability, and one row per part with the keys to look up."""
+    ids, classes, within = vocabulary.ids, vocabulary.classes, vocabulary.within
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 500):
+                some = batch.slice(begin, 500)
+                texts = [_words(x) for x in some.column(2).to_pylist()]
+                flat, at, sizes = _examples(texts, ids)
+                token, logs = flat[at], np.empty(len(at), np.float32)
+                for i in range(0, len(at), STEP):
+                    chance = _softmax(weights, _features(flat, at[i : i + STEP]))
+                    logs[i : i + STEP] = np.log10(chance[np.arange(len(chance)), classes[token[i : i + STEP]]])
+                hashes = _hashes(texts, at)
+                keys = np.unique(_statistics(hashes, at))
+                rows = [{
+                    "part": group % (1 << bits), "kind": 2, "group": group, "keys": hashes.tobytes(), "n": (logs + within[token]).astype(np.float32).tobytes(),
+                    "rare": (token == RARE).tobytes(), "sizes": sizes.tolist(), "ids": some.column(0).to_pylist(), "texts": some.column(1).to_pylist(),
+                }]
+                rows += [{"part": part, "kind": 1, "group": group, "keys": keys[a:b].tobytes()} for part, a, b in _dealt(keys, bits)]
+                for row in rows:
+                    yield pa.RecordBatch.from_pylist([row], schema)
+                group += 1
+    return run
+
+
+def _answered(schema: pa.Schema):
+    """Counts for the keys asked for; a part's own counts come first, then the rows that ask."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        have, keys, n = None, np.empty(0, np.uint64), np.empty(0, np.int64)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                part, kind, group, blob = (row.column(k)[0].as_py() for k in range(4))
+                if kind == 2:
+                    yield row
+                elif kind == 0:
+                    have, keys, n = part, np.frombuffer(blob, np.uint64), np.frombuffer(row.column(4)[0].as_py(), np.int64)
+                else:
+                    asked = np.frombuffer(blob, np.uint64)
+                    found = np.zeros(len(asked), np.int64)
+                    if have == part:
+                        at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+                        found = np.where(keys[at] == asked, n[at], 0)
+                    yield pa.RecordBatch.from_pylist([{"part": part, "kind": 1, "group": group, "n": found.tobytes()}], schema)
     return run
 
 
+def _refined(logs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """log10 of the class layer's probabilities (``logs``) after the counts of each context and of the word after it.
+
+    Beside a context seen n times, the probability it refines weighs as much as
+    4 * n ** 0.9 sightings: the best of the powers tried on held-out web texts.
+    """
+    chance = 10.0 ** logs
+    for context, both in zip(counts[::2], counts[1::2], strict=True):
+        prior = 4 * np.maximum(context, 1) ** 0.9
+        chance = (both + prior * chance) / (context + prior)
+    return np.log10(chance)
+
+
+def _put_together(rare_total: float, id_type: pa.DataType):
+    """Per text: log10 probability, from rows in the order of groups, words first and then the parts' counts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(_rows(batches), lambda r: r[2]):
+            _, _, _, hashes, logs, rare, sizes, ids, texts = next(rows)
+            counts = np.concatenate([np.frombuffer(r[4], np.int64) for r in rows])
+            sizes = np.array(sizes, np.int64)
+            at = np.arange(sizes.sum()) + np.repeat(2 * np.arange(1, len(sizes) + 1), sizes)
+            wanted = _statistics(np.frombuffer(hashes, np.uint64), at)
+            places = np.unique(wanted, return_inverse=True)[1].reshape(wanted.shape)
+            logs = np.frombuffer(logs, np.float32).astype(np.float64)
+            logs = np.where(np.frombuffer(rare, bool), logs + np.log10(counts[places[0]] + 1.0) - rare_total, logs)
+            first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, id_type), pa.array(texts, pa.int64()), pa.array(np.add.reduceat(_refined(logs, counts[places[1:]]), first))], ["id", "key", "model"])
+    return run
+
+
+def _model_scores(texts: DataFrame, model: LanguageModel, rare_total: float) -> DataFrame:
+    """(id, key, model) for each row of ``texts``: the keys go to the parts of the table of counts, and the counts back to the texts."""
+    id_type = texts.schema["id"].dataType
+    columns = f"part bigint, kind int, group bigint, keys binary, n binary, rare binary, sizes array<bigint>, ids array<{id_type.simpleString()}>, texts array<bigint>"
+    arrow = to_arrow_type(id_type)
+    schema = pa.schema([
+        ("part", pa.int64()), ("kind", pa.int32()), ("group", pa.int64()), ("keys", pa.binary()), ("n", pa.binary()), ("rare", pa.binary()),
+        ("sizes", pa.list_(pa.int64())), ("ids", pa.list_(arrow)), ("texts", pa.list_(pa.int64()))])
+    asked = texts.mapInArrow(_asked(model.vocabulary, model.weights, model.bits, schema), columns)
+    known = model.contexts.withColumn("kind", F.lit(0))
+    answered = known.unionByName(asked, allowMissingColumns=True).select(*schema.names).repartition("part").sortWithinPartitions("part", "kind").mapInArrow(_answered(schema), columns)
+    return answered.repartition("group").sortWithinPartitions("group", F.desc("kind"), "part").mapInArrow(
+        _put_together(rare_total, arrow), f"id {id_type.simpleString()}, key bigint, model double")
+
+
 def score_texts(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(``doc_id``, n_tokens, n_known, base_score, score) for every row of ``docs``.
 
@@ -205,27 +367,27 @@ def score_texts(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", t
     v = model.vocabulary
     id_type = docs.schema[doc_id].dataType.simpleString()
     content = text_of(text)
-    scored = docs.select(F.col(doc_id).alias("id"), F.xxhash64(content).alias("key"), content.alias("text")).mapInArrow(
-        _score(v, model.weights),
-        f"id {id_type}, key bigint, tokens bigint, frequent bigint, base double, model double, rare map<binary,bigint>")
-    sums = ["tokens", "frequent", "base", "model"]
+    total, rare_total = float(np.log10(v.tokens + v.distinct + 1)), float(np.log10(v.rare_tokens + v.rare_words + 1))
+    rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(content).alias("key"), content.alias("text"))
+    scored = rows.mapInArrow(_score(v), f"id {id_type}, key bigint, tokens bigint, frequent bigint, base double, rare map<binary,bigint>")
+    sums = ["tokens", "frequent", "base"]
     # One row per rare word; the first one, or the only one of a text without any, also carries the text's sums.
     words = scored.select("id", "key", *sums, F.posexplode_outer("rare").alias("at", "word", "times"))
     lead = F.coalesce(F.col("at") == 0, F.lit(True))
     words = words.select("id", "key", "word", "times", lead.cast("int").alias("rows"), *[F.when(lead, F.col(c)).alias(c) for c in sums])
     known = F.when(F.col("n").isNotNull(), F.col("times"))
     log = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1.0)
-    texts = words.join(model.counts, "word", "left").groupBy("id", "key").agg(
-        F.sum("rows").alias("rows"), *[F.sum(c).alias(c) for c in sums],
+    counted = words.join(model.counts, "word", "left").unionByName(_model_scores(rows, model, rare_total), allowMissingColumns=True)
+    texts = counted.groupBy("id", "key").agg(
+        F.sum("rows").alias("rows"), *[F.sum(c).alias(c) for c in [*sums, "model"]],
         F.coalesce(F.sum(known), F.lit(0)).alias("known"), F.coalesce(F.sum(log), F.lit(0.0)).alias("log"))
     # Rows with the same id and text were added up.
     each = lambda c: F.col(c) / F.col("rows")
     end_known = 0 if v.texts else 1
     n, seen = each("tokens").cast("long"), (each("frequent") + each("known")).cast("long") - end_known
-    total, rare_total = float(np.log10(v.tokens + v.distinct + 1)), float(np.log10(v.rare_tokens + v.rare_words + 1))
     return texts.select(
         F.col("id").alias(doc_id), n.alias("n_tokens"), seen.alias("n_known"),
         (each("base") + each("log") - n * total).alias("base_score"),
-        (each("model") + each("log") - (n - each("frequent")) * rare_total).alias("score"),
+        each("model").alias("score"),
         F.explode(F.array_repeat(F.lit(0), F.col("rows").cast("int"))).alias("copy"),
     ).drop("copy")

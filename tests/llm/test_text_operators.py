@@ -262,6 +262,24 @@ def test_language_model_counts_and_learns_context(spark, monkeypatch):
     assert language_model.score_texts(docs.limit(3), language_model.fit(docs.limit(0))).count() == 3
 
 
+def test_language_model_learns_which_rare_word_follows(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 20)
+    monkeypatch.setattr(language_model, "PART_TOKENS", 500)
+    r = random.Random(9)
+    # 300 equally frequent words, each always followed by its own partner.
+    texts = [" ".join(f"x{k} y{k}" for k in r.choices(range(300), k=20)) for _ in range(600)]
+    model = language_model.fit(docs_of(spark, texts))
+    pairs = [f"x{k} y{k + other}" for k in range(100) for other in (0, 1)]
+    got = by_id(language_model.score_texts(docs_of(spark, pairs), model))
+    assert all(got[i].score > got[i + 1].score + 1 for i in range(0, 200, 2))
+
+
+def test_refined_probabilities_add_up_to_one():
+    after = np.array([5, 0, 2, 1])
+    counts = np.array([np.full(4, 8), after, np.full(4, 3), [0, 3, 0, 0], np.zeros(4), np.zeros(4)])
+    assert (10 ** language_model._refined(np.log10([0.1, 0.2, 0.3, 0.4]), counts)).sum() == pytest.approx(1)
+
+
 def test_boundaries_waste_the_least(spark):
     from itertools import combinations
 
