@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import decontamination, line_dedup, near_duplicates, packing, quality
-from retentio.llm.common import read_table, text_of
+from retentio.llm import decontamination, jobs, line_dedup, near_duplicates, quality
+from retentio.llm.common import read_table
 from retentio.session import job_dir
 from retentio.sources.store import store
 
@@ -42,8 +42,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def training_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's padded length and batch, by its length in bytes."""
-    return packing.pack(docs.select("doc_id", F.octet_length(text_of()).alias("length")), "length")
+    """Each document's padded length and batch, by its number of tokens."""
+    return jobs.token_batches(spark, docs, data_dir)
 
 
 STAGES = [

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from retentio.llm import (
     decontamination, language_model, line_dedup, near_duplicates, packing, personal_data, quality, repeated_passages, token_counts, toxicity,
 )
-from retentio.llm.common import read_table, text_of
+from retentio.llm.common import read_table
 from retentio.session import job_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -34,15 +34,18 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return done.select("doc_id", "line_stats.n_lines", "line_stats.n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: bytes, tokens, and whether it exceeds a context of 512 tokens.
+def counted_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """(doc_id, n_bytes, n_tokens) for every row of ``docs``.
 
     The counts are kept in a cache per data folder, below the session's shared folder.
     """
     cache = job_dir(spark, "token_counts", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
-    counted = token_counts.count_tokens(
-        read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), cache)
-    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+    return token_counts.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), cache)
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: bytes, tokens, and whether it exceeds a context of 512 tokens."""
+    return counted_tokens(spark, read_table(spark, data_dir, "documents"), data_dir).withColumn("over_limit", F.col("n_tokens") > CONTEXT)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +84,14 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
+def token_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """(doc_id, length, padded_length, batch) for every row of ``docs``, by its number of tokens."""
+    return packing.pack(counted_tokens(spark, docs, data_dir).select("doc_id", F.col("n_tokens").alias("length")), "length")
+
+
 def length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its length in bytes, as a byte-level model reads it, the padded length and the batch."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", F.octet_length(text_of()).alias("length"))
-    return packing.pack(docs, "length")
+    """Per document: its length in tokens, the padded length and the batch."""
+    return token_batches(spark, read_table(spark, data_dir, "documents"), data_dir)
 
 
 def unique_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retentio.llm import (
-    bag_minhash, decontamination, language_model, line_dedup, near_duplicates, packing, personal_data, quality, repeated_passages,
+    bag_minhash, decontamination, jobs, language_model, line_dedup, near_duplicates, packing, personal_data, quality, repeated_passages,
     token_counts, toxicity,
 )
 
@@ -304,6 +304,19 @@ def test_boundaries_waste_the_least(spark):
     assert packing.pack(rows.limit(0), "n").count() == 0
 
 
+def test_batches_are_packed_by_tokens(spark, scratch):
+    import corpus_pipeline
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER))
+    texts = ["the same words again " * 40, "日本語の文章" * 30, "", None]
+    docs = docs_of(spark, texts)
+    docs.write.parquet(f"{scratch}/packed/documents.parquet")
+    expected = {i: len(plain.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    for got in (jobs.length_buckets(spark, f"{scratch}/packed"), corpus_pipeline.training_batches(spark, docs, f"{scratch}/packed")):
+        assert {r.doc_id: r.length for r in got.collect()} == expected
+
+
 def _without_repeats(texts, length=50):
     first = {}
     raw = [(t or "").encode() for t in texts]
