@@ -8,6 +8,7 @@ an item whose sentences were moved is still found.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,6 +22,15 @@ from retentio.llm.common import plain_words, text_of
 
 #: Benchmark words sent to the tasks at a time; a larger benchmark is compared in several passes.
 BLOCK_WORDS = 2_000_000
+#: Characters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+
+
+def units(text: str | None) -> list[bytes]:
+    """Plain words of ``text``; in scripts without spaces each character is one."""
+    if text and not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", text)
+    return plain_words(text)
 
 
 def tiled(item: list[bytes], text: list[bytes], seeds: list[tuple[int, int]], shortest: int) -> int:
@@ -54,16 +64,24 @@ def tiled(item: list[bytes], text: list[bytes], seeds: list[tuple[int, int]], sh
 def _search(items: list[tuple[int, list[bytes]]], shortest: int, coverage: float):
     """Compare every text with the benchmark items of one block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        where = defaultdict(list)
+        where, short = defaultdict(list), defaultdict(lambda: defaultdict(list))
         for k, (_, words) in enumerate(items):
+            if len(words) < shortest:
+                short[len(words)][int(shingles(words, len(words))[0])].append(k)
+                continue
             for i, h in enumerate(shingles(words, shortest).tolist()):
                 where[h].append((k, i))
         wanted = np.sort(np.fromiter(where, np.uint64, len(where)))
+        whole = {n: np.fromiter(found, np.uint64, len(found)) for n, found in short.items()}
         for batch in batches:
             out = []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                words = plain_words(text)
-                if len(words) < shortest:
+                words = units(text)
+                for n, hashes in whole.items():
+                    if len(words) >= n:
+                        for h in np.intersect1d(shingles(words, n), hashes).tolist():
+                            out += [(row, items[k][0], 1.0) for k in short[n][h]]
+                if len(words) < shortest or not len(wanted):
                     continue
                 runs = shingles(words, shortest)
                 at = np.minimum(np.searchsorted(wanted, runs), len(wanted) - 1)
@@ -92,9 +110,10 @@ def contaminated(
     """(``doc_id``, item_id, coverage) for each document that holds a benchmark item: the item it covers most.
 
     ``benchmark`` has item_id and text.  Words are compared without case and
-    ASCII punctuation.  An item counts as contained if tiles of at least
-    ``shortest`` words cover the share ``coverage`` of it; items with fewer
-    words never count.  The benchmark goes to the tasks in blocks of bounded
+    ASCII punctuation, and scripts without spaces by character.  An item counts
+    as contained if tiles of at least ``shortest`` words cover the share
+    ``coverage`` of it; an item with fewer words must occur as a whole, and one
+    without words never counts.  The benchmark goes to the tasks in blocks of bounded
     size, each compared with all documents.  Documents without an id or text
     give no row; of equal coverage the smaller item_id is named.
     """
@@ -108,8 +127,8 @@ def contaminated(
         found.append(rows.mapInArrow(_search(list(block), shortest, coverage), schema))
 
     for item in benchmark.select(F.col("item_id").cast("long"), text_of("text")).where("item_id is not null").toLocalIterator():
-        words = plain_words(item[1])
-        if len(words) < shortest:
+        words = units(item[1])
+        if not words:
             continue
         if block and size + len(words) > BLOCK_WORDS:
             compare()

@@ -363,4 +363,8 @@ def test_rearranged_benchmark_items_are_found(spark, monkeypatch):
         got = {r.doc_id: (r.item_id, r.coverage) for r in decontamination.contaminated(docs_of(spark, texts), benchmark).collect()}
         assert set(got) == {0, 1} and got[0] == (0, 1.0) and got[1][0] == 1 and got[1][1] >= 0.9
     assert decontamination.contaminated(docs_of(spark, texts), benchmark.limit(0)).count() == 0
+    short = spark.createDataFrame([(7, "Capital of Peru?"), (8, "日本で一番高い山は何ですか")], "item_id bigint, text string")
+    texts = ["the capital of Peru is", "capital of Peru", "of Peru capital", "問題:日本で一番高い山は何ですか。富士山", "山は高い", None]
+    got = {r.doc_id: r.item_id for r in decontamination.contaminated(docs_of(spark, texts), short).collect()}
+    assert got == {0: 7, 1: 7, 3: 8}
     assert decontamination.tiled(list("abcdefgh"), list("efghxabcd"), [(0, 5), (4, 0)], 4) == 8
