@@ -3,7 +3,7 @@ and the checked load of the shop tables.
 
 Each change writes the next snapshot as a new version and appends one entry
 for the statement to the history table.  The statement id is derived from
-the job and its input folder, and the history entry is committed once per
+the job and the files it reads, and the history entry is committed once per
 statement id, so a retry or a rerun never logs a statement twice.
 """
 
@@ -30,8 +30,8 @@ def statement_id(job: str, *inputs: DataFrame) -> int:
 
     A rerun on the same files is the same statement; changed data makes a new one.
     """
-    files = sorted({f for df in inputs for f in df.inputFiles()})
-    versions = store.file_versions(inputs[0].sparkSession, files)
+    files = {f for df in inputs for f in df.inputFiles()}
+    versions = store.file_versions(inputs[0].sparkSession, sorted(files))
     return int(hashlib.sha256("\0".join([job, *versions]).encode()).hexdigest()[:15], 16)
 
 
@@ -56,9 +56,9 @@ def _accounts_and_signups(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 def add_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the next accounts snapshot and the refused requests; log the insert."""
     accounts, signups = _accounts_and_signups(spark, data_dir)
+    sid = statement_id("add_customers", accounts, signups)
     snapshot = store.store(changes.add_customers(accounts, signups), job_dir(spark, "accounts"))
     store.write_version(changes.rejected_customers(accounts, signups), job_dir(spark, "rejected_customers"))
-    sid = statement_id("add_customers", data_dir)
     added = changes.added_customers(accounts, signups)
     log_statement(spark, sid, "accounts", changes.change_rows(sid, "after", added, "id"))
     return snapshot
@@ -72,8 +72,8 @@ def rejected_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprice_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise every price by 20 percent as a new order_lines snapshot; log an update."""
     items = read_table(spark, data_dir, "order_lines")
-    snapshot = store.store(changes.reprice_items(items, "1.20"), job_dir(spark, "order_lines_repriced"))
     sid = statement_id("reprice_items", items)
+    snapshot = store.store(changes.reprice_items(items, "1.20"), job_dir(spark, "order_lines_repriced"))
     keys = items.select("order_details_id")
     touched = changes.change_rows(sid, "before", keys, "order_details_id").unionByName(
         changes.change_rows(sid, "after", keys, "order_details_id")
@@ -86,8 +86,8 @@ def delete_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the lines whose id is a multiple of 100 as a new snapshot; log the delete."""
     items = read_table(spark, data_dir, "order_lines")
     target = F.col("order_details_id") % DELETE_EVERY == 0
-    snapshot = store.store(changes.delete_items(items, target), job_dir(spark, "order_lines_deleted"))
     sid = statement_id("delete_items", items)
+    snapshot = store.store(changes.delete_items(items, target), job_dir(spark, "order_lines_deleted"))
     removed = changes.removed_items(items, target).select("order_details_id")
     log_statement(spark, sid, "order_lines", changes.change_rows(sid, "before", removed, "order_details_id"))
     return snapshot

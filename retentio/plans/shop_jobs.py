@@ -16,7 +16,7 @@ from retentio.sources.tables import Shop, read_table
 
 
 # Parameters of the standard instances of the parameterised jobs.
-STATE = "Macaze"
+STATE = "Águas Claras do Sul"
 PRICE_LOW, PRICE_HIGH = "10.00", "20.00"
 RFM_SINCE = "2017-10-17"
 SATISFACTION_LEVEL = "Satisfied"

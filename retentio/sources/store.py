@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -33,13 +34,22 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def file_versions(spark: SparkSession, files: list[str]) -> list[str]:
-    """Path, size and modification time of each file."""
-    out = []
+    """Path, size and modification time of each of ``files``, from one listing per folder.
+
+    ``files`` are URL-encoded paths, as ``DataFrame.inputFiles`` gives them.
+    """
+    wanted: dict[str, set[str]] = {}
     for path in files:
-        fs, jpath = _fs(spark, path)
-        status = fs.getFileStatus(jpath)
-        out.append(f"{path} {status.getLen()} {status.getModificationTime()}")
-    return out
+        folder, _, name = unquote(path).rpartition("/")
+        wanted.setdefault(folder, set()).add(name)
+    out = []
+    for folder, names in wanted.items():
+        fs, jpath = _fs(spark, folder)
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if name in names:
+                out.append(f"{folder}/{name} {status.getLen()} {status.getModificationTime()}")
+    return sorted(out)
 
 
 def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retentio.functions.dates import parse_purchase_time
-from retentio.operators import features, ranking, rfm
+from retentio.operators import features, ranking, rfm, shop
 from retentio.plans import change_jobs, shop_jobs
 from retentio.sources import retail, store
 from retentio.sources.schemas import RETAIL_LINES
@@ -67,3 +67,23 @@ def test_changed_data_is_a_new_statement(spark, scratch):
     spark.range(3).write.mode("append").parquet(folder)
     assert change_jobs.statement_id("job", spark.read.parquet(folder)) != first
     assert store.file_versions(spark, []) == []
+
+
+def test_a_repeated_insert_is_logged_once(spark):
+    folder = data_dir("odd")
+    before = len(store.committed_batches(spark, change_jobs.history_root(spark)))
+    first = change_jobs.add_customers(spark, folder)
+    logged = store.committed_batches(spark, change_jobs.history_root(spark))
+    again = change_jobs.add_customers(spark, folder)
+    assert store.committed_batches(spark, change_jobs.history_root(spark)) == logged and len(logged) <= before + 1
+    assert first.count() == again.count()
+    entry = {r.statement_id: r.action for r in spark.read.parquet(*[f for _, f in logged]).collect()}
+    assert entry[change_jobs.statement_id("add_customers", *change_jobs._accounts_and_signups(spark, folder))] == "Insert"
+
+
+def test_accounts_of_a_state_whatever_its_spelling(spark):
+    s = Shop(spark, data_dir("sf0.01"))
+    found = shop_jobs.customers_by_state(spark, data_dir("sf0.01"))
+    shouted = shop.customers_by_state(s.accounts, s.locations, "ÁGUAS CLARAS DO SUL  ")
+    assert found.count() == shouted.count() > 0 and found.exceptAll(shouted).isEmpty()
+    assert shop.customers_by_state(s.accounts, s.locations, "Aguas Claras do Sul").isEmpty()
