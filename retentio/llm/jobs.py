@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.llm import (
-    decontamination, language_model, line_dedup, near_duplicates, packing, personal_data, quality, repeated_passages, token_counts, toxicity,
+    decontamination, language_model, line_dedup, near_duplicates, packing, personal_data, quality, repeated_passages, sharding,
+    token_counts, toxicity,
 )
 from retentio.llm.common import read_table
 from retentio.session import job_dir
@@ -105,3 +106,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     leaks = decontamination.contaminated(docs, read_table(spark, data_dir, "benchmark"))
     return docs.select("doc_id").join(leaks, "doc_id", "left").select(
         "doc_id", F.col("item_id").isNotNull().alias("contaminated"), "item_id", F.coalesce("coverage", F.lit(0.0)).alias("coverage"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its shard of 16, cut to equal row counts along a curve through source, language and size."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", "lang", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
+    placed = sharding.shard(docs, ["source", "lang", "size"], order=["text_crc32", "doc_id"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source", "lang")
