@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.llm import (
-    decontamination, language_model, line_dedup, near_duplicates, packing, personal_data, quality, repeated_passages, sharding,
-    token_counts, toxicity,
+    decontamination, language_model, line_dedup, manifest, near_duplicates, packing, personal_data, quality, repeated_passages,
+    sharding, token_counts, toxicity,
 )
 from retentio.llm.common import read_table
 from retentio.session import job_dir
@@ -116,3 +116,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.shard(docs, ["source", "lang", "size"], order=["text_crc32", "doc_id"])
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source", "lang")
+
+
+def received_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Per document: its digest and proof in the manifest of ``docs``, and whether the text in ``received_text`` is the one on record.
+
+    The manifest's log is stored below the session's shared folder.
+    """
+    record = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.select("doc_id", "source", manifest.row_digest(*record, "text").alias("leaf"), manifest.row_digest(*record, "received_text").alias("received"))
+    proved = manifest.prove(manifest.write_log(leaves, job_dir(spark, "manifest")))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        manifest.folded_root(F.col("received"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
