@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.llm import (
-    decontamination, language_model, line_dedup, manifest, near_duplicates, packing, personal_data, quality, repeated_passages,
-    sharding, token_counts, toxicity,
+    conversation_repair, decontamination, language_model, line_dedup, manifest, near_duplicates, packing, personal_data, quality,
+    repeated_passages, sharding, token_counts, toxicity,
 )
-from retentio.llm.common import read_table
+from retentio.llm.common import read_table, same
 from retentio.session import job_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -130,3 +130,19 @@ def received_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
         manifest.folded_root(F.col("received"), F.col("proof")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per row of ``conversations`` (conv_id): the faults among its ``turns``, the cheapest repair and a digest of the outcome.
+
+    A conversation without turns has no faults and nothing left.
+    """
+    found = conversation_repair.repair(turns)
+    digests = conversation_repair.conversation_digests(found.turns)
+    out = conversations.select("conv_id")
+    for part in (found.report, digests):
+        part = part.withColumnRenamed("conv_id", "_conv")
+        out = out.join(part, same(F.col("conv_id"), F.col("_conv")), "left").drop("_conv")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return out.select("conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+                      F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
