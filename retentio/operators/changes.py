@@ -76,6 +76,16 @@ def removed_items(items: DataFrame, target: Column | DataFrame, key: str = "orde
     return items.where(F.coalesce(target, F.lit(False)))
 
 
+def without_reloads(items: DataFrame, key: str = "order_details_id") -> DataFrame:
+    """One row of each set of rows that agree in every column but ``key``: the one with the lowest ``key``.
+
+    NULL equals NULL.  Each task reduces its copies of a row before the shuffle, so
+    one that was loaded a million times costs no more than any other.
+    """
+    others = [c for c in items.columns if c != key]
+    return items.groupBy(*others).agg(F.min(key).alias(key)).select(*items.columns)
+
+
 def change_rows(statement_id: int, side: str, keys: DataFrame, key: str) -> DataFrame:
     return keys.select(
         F.lit(statement_id).cast("long").alias("statement_id"),

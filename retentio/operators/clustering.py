@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retentio.operators.features import FEATURES
-from retentio.session import shuffle_partitions
+from retentio.operators.features import FEATURES, standard_score
+from retentio.session import materialize, shuffle_partitions
 
 
 def complete_rows(cols: Sequence[str]) -> Column:
@@ -96,3 +96,33 @@ def fit_clusters(
     return table.join(sizes, "cluster", "left").select(
         "cluster", F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("size"), *cols
     )
+
+
+MODEL = T.StructType([
+    T.StructField("feature", T.StringType()), T.StructField("mean", T.DoubleType()), T.StructField("deviation", T.DoubleType()),
+    T.StructField("centres", T.ArrayType(T.DoubleType())),
+])
+
+
+def fit_model(features: DataFrame, cols: Sequence[str] = FEATURES, k: int = 3, seed: int = 1, key: str = "customer_id") -> DataFrame:
+    """Scaling and centres as a table to keep: per feature its mean, population deviation and coordinate of every centre."""
+    features = materialize(features)
+    moments = features.agg(*[F.avg(c).alias(c) for c in cols], *[F.stddev_pop(c).alias(f"{c}_sd") for c in cols]).first()
+    means, deviations = [moments[c] for c in cols], [moments[f"{c}_sd"] for c in cols]
+    scaled = features.select(key, *_scaled(cols, means, deviations))
+    centres = fit_centres(scaled, cols, k, seed, key=key)
+    return features.sparkSession.createDataFrame(
+        [(c, m, d, [centre[i] for centre in centres]) for i, (c, m, d) in enumerate(zip(cols, means, deviations))], MODEL)
+
+
+def _scaled(cols: Sequence[str], means: Sequence[float], deviations: Sequence[float]) -> list[Column]:
+    return [standard_score(F.col(c), F.lit(m).cast("double"), F.lit(d).cast("double")).alias(c) for c, m, d in zip(cols, means, deviations)]
+
+
+def apply_model(features: DataFrame, model: DataFrame) -> DataFrame:
+    """Scale ``features`` by a kept model (one row per feature) and add ``cluster``, the nearest of its centres."""
+    rows = model.collect()
+    cols = [r["feature"] for r in rows]
+    scaled = {c: x for c, x in zip(cols, _scaled(cols, [r["mean"] for r in rows], [r["deviation"] for r in rows]))}
+    centres = list(zip(*[r["centres"] for r in rows]))
+    return features.select(*[scaled.get(c, F.col(c)) for c in features.columns]).withColumn("cluster", nearest_centre(centres, cols))

@@ -158,3 +158,17 @@ def cohort_index_lines(lines: DataFrame) -> DataFrame:
         ),
         (F.dayofmonth("purchase_time") - F.dayofmonth("first_purchase")).cast("int").alias("day_offset"),
     )
+
+
+def cohort_index_orders(lines: DataFrame) -> DataFrame:
+    """Each order of a known customer with its cohort month and cohort index.
+
+    An order is a (customer, order id) pair and happens at its earliest line.
+    Lines are reduced to orders first.  Each customer's first purchase is stored
+    before it is joined back, so that Spark can split a customer with many orders.
+    """
+    orders = materialize(customer_lines(lines).groupBy("customer_id", "order_id").agg(F.min("purchase_time").alias("purchase_time")))
+    first = materialize(orders.groupBy("customer_id").agg(month_start(F.min("purchase_time")).alias("cohort_month")))
+    return orders.join(first, "customer_id").select(
+        "customer_id", "order_id", "purchase_time", "cohort_month",
+        months_between_index(month_start(F.col("purchase_time")), F.col("cohort_month")).alias("cohort_index"))

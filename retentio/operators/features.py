@@ -43,9 +43,9 @@ def _moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.agg(*aggs)
 
 
-def _rescale(df: DataFrame, cols: Sequence[str], expr) -> DataFrame:
+def _rescale(df: DataFrame, cols: Sequence[str], expr, fit_on: DataFrame | None = None) -> DataFrame:
     df = materialize(df)
-    stat = scalars(_moments(df, cols))
+    stat = scalars(_moments(df if fit_on is None else fit_on, cols))
     return df.select(*[expr(c, stat).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
@@ -67,14 +67,14 @@ def zscore_features(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
     )
 
 
-def standardize_features(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
-    """(x - mean) / population standard deviation; a constant column gives 0."""
-    def expr(c: str, s: dict[str, Column]) -> Column:
-        scaled = (F.col(c) - s[f"_mean_{c}"]) / s[f"_sdp_{c}"]
-        return F.when(F.col(c).isNull(), F.lit(None).cast("double")).when(
-            s[f"_sdp_{c}"] > 0, scaled
-        ).otherwise(F.lit(0.0))
-    return _rescale(df, cols, expr)
+def standard_score(x: Column, mean: Column, deviation: Column) -> Column:
+    """(x - mean) / deviation; only centred where the deviation is 0."""
+    return F.when(deviation > 0, (x - mean) / deviation).otherwise(x - mean)
+
+
+def standardize_features(df: DataFrame, cols: Sequence[str] = FEATURES, fit_on: DataFrame | None = None) -> DataFrame:
+    """(x - mean) / population standard deviation, both of ``fit_on`` if given; a constant column is only centred."""
+    return _rescale(df, cols, lambda c, s: standard_score(F.col(c), s[f"_mean_{c}"], s[f"_sdp_{c}"]), fit_on)
 
 
 def stacked(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
@@ -175,10 +175,6 @@ def feature_histogram(df: DataFrame, cols: Sequence[str] = FEATURES, bins: int |
     )
 
 
-def stats_sd(long: DataFrame) -> list:
-    return long.groupBy("feature").agg(F.stddev_samp("value").alias("s")).collect()
-
-
 DENSITY_PART = T.StructType([
     T.StructField("feature", T.StringType()), T.StructField("point", T.IntegerType()),
     T.StructField("part", T.DoubleType()),
@@ -199,18 +195,21 @@ def feature_density(df: DataFrame, cols: Sequence[str] = FEATURES, points: int =
     point.  Features with h = 0 or undefined give no rows.
     """
     spark = df.sparkSession
-    long = stacked(df, cols)
-    counted = materialize(long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("w")))
+    counted = materialize(stacked(df, cols).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("w")))
     stats = counted.groupBy("feature").agg(
-        F.sum("w").alias("n"), F.min("value").alias("a"), F.max("value").alias("b"),
-    ).collect()
-    sd = {r["feature"]: r for r in stats_sd(long)}
+        F.sum("w").alias("n"), F.min("value").alias("a"), F.max("value").alias("b"), F.sum(F.col("w") * F.col("value")).alias("total"),
+    )
+    # The deviation needs the mean first: squares around it lose no digits to a large mean.
+    means = stats.select("feature", (F.col("total") / F.col("n")).alias("mean"))
+    squares = counted.join(F.broadcast(means), "feature").groupBy("feature").agg(
+        F.sum(F.col("w") * (F.col("value") - F.col("mean")) ** 2).alias("squares"))
+    stats = stats.join(squares, "feature").collect()
     params: dict[str, tuple[np.ndarray, float]] = {}
     grid_rows = []
     for r in stats:
         f, n = r["feature"], int(r["n"])
-        s = sd[f]["s"]
-        if s is None or not s > 0:
+        s = math.sqrt(r["squares"] / (n - 1)) if n > 1 else 0.0
+        if not s > 0:
             continue
         h = s * n ** (-1 / 5)
         xs = np.linspace(r["a"] - 3 * h, r["b"] + 3 * h, points)

@@ -15,15 +15,18 @@ repeated value over many partitions.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from decimal import ROUND_FLOOR, Decimal
 from fractions import Fraction
+from functools import reduce
+from operator import and_, or_
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retentio.session import ensure_checkpoint_dir, shuffle_partitions
+from retentio.session import ensure_checkpoint_dir, materialize, shuffle_partitions
 
 POS, TOTAL = "_pos", "_total"
 
@@ -207,6 +210,22 @@ def quantile_points(
     return out
 
 
+def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
+    """Per group (NULL keys included) one column per entry of ``probs``: the interpolated quantile at position (n-1)p.
+
+    All rows are ranked together, so a group of any size is spread over the
+    partitions; only the two rows around each position are gathered.
+    """
+    ranked = add_positions(df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias(value)), [*keys, value])
+    sizes = materialize(ranked.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.min(POS).alias("_start"), F.count(F.lit(1)).alias("_n")))
+    placed = ranked.join(sizes, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]))
+    place = F.col(POS) - F.col("_start")
+    at = {name: (F.col("_n") - 1) * F.lit(float(p)) for name, p in probs.items()}
+    near = reduce(or_, [(place == F.floor(a)) | (place == F.ceil(a)) for a in at.values()])
+    share = lambda a: F.when(place == F.floor(a), 1 - (a - F.floor(a))).otherwise(0) + F.when(place == F.ceil(a), a - F.floor(a)).otherwise(0)
+    return placed.where(near).groupBy(*keys).agg(*[F.sum(F.col(value) * share(a)).alias(name) for name, a in at.items()])
+
+
 def interpolate_exact(lo, hi, frac: Fraction):
     """Linear interpolation kept exact: Decimal for decimal and integer values."""
     if isinstance(lo, float) or isinstance(hi, float):

@@ -9,7 +9,9 @@ score.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentio.functions.labels import rfm_level
@@ -43,29 +45,69 @@ def spend_quartiles(lines: DataFrame, strict_edges: bool = True) -> DataFrame:
     )
 
 
-def rfm_metrics(lines: DataFrame) -> DataFrame:
-    """recency (int), frequency (bigint), monetary (decimal) per known customer.
+def customer_totals(lines: DataFrame) -> DataFrame:
+    """Stored totals per customer: first and last purchase, lines and spend; lines without a customer form one row."""
+    return materialize(lines.groupBy("customer_id").agg(
+        F.min("purchase_time").alias("first_purchase"),
+        F.max("purchase_time").alias("last_purchase"),
+        F.count("order_id").alias("frequency"),
+        F.sum(F.col("unit_price") * F.col("quantity")).alias("monetary"),
+    ))
+
+
+def _recency(last: Column, snapshot: Column) -> Column:
+    return F.timestamp_diff("DAY", last, snapshot).cast("int").alias("recency")
+
+
+def metrics_of(totals: DataFrame, *more: str) -> DataFrame:
+    """``rfm_metrics`` from ``customer_totals``, with ``more`` of their columns.
 
     The snapshot is one day after the latest purchase of any line, including
-    lines without a customer; it is a one-column global maximum (combined in
-    each task before any shuffle) read by the rows as a scalar subquery.
+    lines without a customer.
     """
-    groups = lines.groupBy("customer_id").agg(
-        F.max("purchase_time").alias("_last"),
-        F.count("order_id").alias("frequency"),
-        F.sum(F.col("unit_price") * F.col("quantity")).alias("monetary"),
-    )
-    latest = lines.agg((F.max("purchase_time") + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))
-    snapshot = scalars(latest)["_snapshot"]
-    return (
-        groups.where(F.col("customer_id").isNotNull())
-        .select(
-            "customer_id",
-            F.timestamp_diff("DAY", F.col("_last"), snapshot).cast("int").alias("recency"),
-            "frequency",
-            "monetary",
-        )
-    )
+    snapshot = scalars(totals.agg((F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).alias("_snapshot")))["_snapshot"]
+    return totals.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", _recency(F.col("last_purchase"), snapshot), "frequency", "monetary", *more)
+
+
+def rfm_metrics(lines: DataFrame) -> DataFrame:
+    """recency (int), frequency (bigint), monetary (decimal) per known customer; the lines are read once."""
+    return metrics_of(customer_totals(lines))
+
+
+def rfm_metrics_at(lines: DataFrame, snapshots: Mapping[str, str]) -> dict[str, DataFrame]:
+    """``rfm_metrics`` as they were at several moments, from one scan of the lines.
+
+    ``snapshots`` maps a name to a time.  Only lines before that time count, and
+    only customers who have one get a row.
+    """
+    measures = []
+    for name, moment in snapshots.items():
+        known = F.col("purchase_time") < F.lit(moment).cast("timestamp_ntz")
+        measures += [
+            F.max(F.when(known, F.col("purchase_time"))).alias(f"{name}_last"),
+            F.count(F.when(known, F.col("order_id"))).alias(f"{name}_frequency"),
+            F.sum(F.when(known, F.col("unit_price") * F.col("quantity"))).alias(f"{name}_monetary"),
+        ]
+    totals = materialize(lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(*measures))
+    return {
+        name: totals.where(F.col(f"{name}_last").isNotNull()).select(
+            "customer_id", _recency(F.col(f"{name}_last"), F.lit(moment).cast("timestamp_ntz")),
+            F.col(f"{name}_frequency").alias("frequency"), F.col(f"{name}_monetary").alias("monetary"))
+        for name, moment in snapshots.items()
+    }
+
+
+def rfm_level_migration(lines: DataFrame, before: str, after: str) -> DataFrame:
+    """Score and level of each customer at two moments, each against that moment's own quartiles.
+
+    Customers without a line before the earlier moment have NULLs there.
+    """
+    scored = {name: rfm_levels(rfm_quartiles(metrics)).select(
+        "customer_id", F.col("rfm_score").alias(f"score_{name}"), F.col("rfm_level").alias(f"level_{name}"))
+        for name, metrics in rfm_metrics_at(lines, {"before": before, "after": after}).items()}
+    return scored["after"].join(scored["before"], "customer_id", "left").select(
+        "customer_id", "score_before", "level_before", "score_after", "level_after")
 
 
 def rfm_quartiles(metrics: DataFrame, strict_edges: bool = True) -> DataFrame:

@@ -31,7 +31,8 @@ from retentio.functions.labels import (
     same_text,
     satisfaction_level,
 )
-from retentio.operators.ranking import POS, add_positions, ntile, ntiles
+from retentio.operators.ranking import ntile, ntiles
+from retentio.operators.ranking_sql import SUCCESSORS, bucketed
 from retentio.session import materialize
 
 
@@ -233,26 +234,25 @@ def subcategory_lists(products: DataFrame, categories: Sequence[str]) -> DataFra
     return lists.select(F.col("position").cast("int"), *[F.col(str(i)).alias(c) for i, c in zip(slots, categories)])
 
 
+#: Each of the ``orders`` that has a successor in its person's time order, with the gap in 30-day months, at least one.
+INTERVALS = f"""
+WITH orders AS (SELECT unique_id, purchase_date, order_id FROM {{orders}}),
+{bucketed('orders', 'unique_id, purchase_date, order_id')}
+SELECT unique_id, purchase_date, next.purchase_date AS next_purchase,
+  int(greatest(1, datediff(next.purchase_date, purchase_date) div 30)) AS interval_months
+FROM ({SUCCESSORS}) WHERE next.unique_id = unique_id"""
+
+
 def purchase_intervals(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each order that has a successor in its person's time order, with the gap in 30-day months.
 
-    Orders are placed in one exact global order (person, time, order id); the
-    next order is the row at the next position if it belongs to the same
-    person.  A person with a huge share of the orders is spread over many
-    partitions rather than one window task.
+    All orders are sorted by (person, time, order id) in buckets, and each
+    bucket's first order is handed to the bucket before.  A person with a huge
+    share of the orders is spread over many buckets rather than one window task,
+    and the orders are shuffled once.
     """
-    orders = account_orders(accounts, purchases).select("unique_id", "purchase_date", "order_id")
-    ranked = add_positions(orders, ["unique_id", "purchase_date", "order_id"]).select(
-        "unique_id", "purchase_date", POS
-    )
-    following = ranked.select(
-        (F.col(POS) - 1).alias(POS), F.col("unique_id").alias("_next_person"), F.col("purchase_date").alias("next_purchase")
-    )
-    pairs = ranked.join(following, POS).where(F.col("_next_person") == F.col("unique_id"))
-    gap = F.floor(F.datediff(F.col("next_purchase"), F.col("purchase_date")) / 30)
-    return pairs.select(
-        "unique_id", "purchase_date", "next_purchase", F.greatest(F.lit(1), gap).cast("int").alias("interval_months")
-    )
+    orders = materialize(account_orders(accounts, purchases).select("unique_id", "purchase_date", "order_id"))
+    return orders.sparkSession.sql(INTERVALS, orders=orders)
 
 
 def purchase_months(accounts: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -93,6 +93,16 @@ def delete_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot
 
 
+def remove_reloaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the order lines that were loaded again under a new id; store them apart and log the delete."""
+    items = read_table(spark, data_dir, "order_lines")
+    sid = statement_id("remove_reloaded_lines", items)
+    snapshot = store.store(changes.without_reloads(items), job_dir(spark, "order_lines_loaded_once"))
+    removed = store.store(items.exceptAll(snapshot), job_dir(spark, "order_lines_reloaded"))
+    log_statement(spark, sid, "order_lines", changes.change_rows(sid, "before", removed, "order_details_id"))
+    return snapshot
+
+
 def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of the given statements; entries not yet in the history table are appended."""
     statements, touched = read_table(spark, data_dir, "audit_statements"), read_table(spark, data_dir, "audit_changes")

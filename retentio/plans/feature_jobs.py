@@ -73,3 +73,17 @@ def notebook_rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id", clustering.nearest_centre(centres).alias("cluster"), *features.FEATURES
     )
     return store.store(labelled, job_dir(spark, "rfm_clusters"))
+
+
+# Customers whose first purchase is at or after this time are new.
+NEW_SINCE = "2018-01-01 00:00:00"
+
+
+def label_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit scaling and clusters on established customers, keep them, and label everyone with what was kept."""
+    totals = rfm.customer_totals(lines(spark, data_dir))
+    metrics = rfm.metrics_of(totals, "first_purchase")
+    is_new = F.col("first_purchase") >= F.lit(NEW_SINCE).cast("timestamp_ntz")
+    customers = materialize(features.rfm_log_features(metrics).join(metrics.select("customer_id", is_new.alias("is_new")), "customer_id"))
+    model = store.store(clustering.fit_model(customers.where(~F.col("is_new"))), job_dir(spark, "customer_model"))
+    return clustering.apply_model(customers, model).select("customer_id", "is_new", "cluster", *features.FEATURES)

@@ -141,3 +141,19 @@ def spend_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     from retentio.operators import approx
 
     return approx.spend_quartiles_approx(lines(spark, data_dir))
+
+
+# The two moments compared by ``rfm_level_migration``.
+EARLIER, LATER = "2017-10-17 00:00:00", "2018-10-17 00:00:00"
+
+
+def rfm_level_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's RFM level a year apart; also stores the number of customers per pair of levels."""
+    moved = store.store(rfm.rfm_level_migration(lines(spark, data_dir), EARLIER, LATER), job_dir(spark, "rfm_level_migration"))
+    pairs = moved.groupBy("level_before", "level_after").agg(F.count(F.lit(1)).alias("customers"))
+    store.write_version(pairs, job_dir(spark, "rfm_level_moves"))
+    return moved
+
+
+def cohort_index_lines_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_index_orders(lines(spark, data_dir))

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retentio.operators import shop
+from retentio.operators import people, shop, trade
+from retentio.plans import shop_views
 from retentio.session import job_dir
 from retentio.sources import catalog, layout, store
-from retentio.sources.schemas import ACCOUNTS
-from retentio.sources.tables import Shop, read_table
+from retentio.sources.schemas import ACCOUNTS, SHOP_KEYS
+from retentio.sources.tables import Shop, read_table, table_path
 
 
 # Parameters of the standard instances of the parameterised jobs.
@@ -167,7 +168,7 @@ def accounts_by_state_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = layout.write_partitioned(
         shop.accounts_with_state(s.accounts, s.locations), job_dir(spark, "accounts_by_state"), "state", "id"
     )
-    stored = layout.read_partitioned(spark, folder, ACCOUNTS_WITH_STATE)
+    stored = layout.read_partitioned(spark, folder, ACCOUNTS_WITH_STATE, "state")
     return stored.select(*[f.name for f in ACCOUNTS_WITH_STATE.fields])
 
 
@@ -179,14 +180,7 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five shop analyses under fixed view names; return each view's row count."""
-    views = {
-        "customer_classes": customer_classes(spark, data_dir),
-        "purchase_intervals": purchase_intervals(spark, data_dir),
-        "purchase_months": purchase_months(spark, data_dir),
-        "monthly_purchase_counts": monthly_purchase_counts(spark, data_dir),
-        "rfm_segmentation": rfm_segmentation(spark, data_dir),
-    }
-    return catalog.publish_views(spark, views)
+    return shop_views.publish(spark, {name: table_path(data_dir, name) for name in shop_views.TABLES}, RFM_SINCE)
 
 
 def monthly_active_people_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,3 +188,34 @@ def monthly_active_people_approx(spark: SparkSession, data_dir: str) -> DataFram
 
     s = Shop(spark, data_dir)
     return approx.monthly_active_people_approx(s.accounts, s.purchases)
+
+
+def people_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up everybody who sent a sign-up request."""
+    s = Shop(spark, data_dir)
+    return people.people_lookup(s.signups, s.accounts, s.purchases, s.order_lines, s.payments, s.reviews)
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored as a table and read back."""
+    s = Shop(spark, data_dir)
+    return store.store(trade.seller_scorecard(s.sellers, s.order_lines, s.reviews), job_dir(spark, "seller_scorecard"))
+
+
+def class_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Shop(spark, data_dir)
+    return trade.class_category_sales(customer_classes(spark, data_dir), s.purchases, s.order_lines, s.products)
+
+
+def shop_relations_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trade.relations_check({name: read_table(spark, data_dir, name) for name in SHOP_KEYS})
+
+
+def order_payment_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Shop(spark, data_dir)
+    return trade.order_payment_check(s.purchases, s.order_lines, s.payments)
+
+
+def delivery_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Shop(spark, data_dir)
+    return trade.delivery_by_route(s.purchases, s.accounts, s.order_lines, s.sellers, s.locations, s.reviews)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,19 +38,25 @@ def select_columns(tables: Mapping[str, DataFrame], table: str, columns: str | S
     return df.select(*chosen)
 
 
-def publish_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> DataFrame:
-    """Register each analysis as a temporary view; return (view_name, rows) of each.
+def folder_sql(folder: str) -> str:
+    """A Parquet folder as a table in SQL text; each query that names it lists the files anew."""
+    return "parquet.`" + folder.replace("`", "``") + "`"
 
-    The row counts run as one job per view over the published plans, which
-    also checks that every view resolves.
+
+def publish_views(spark: SparkSession, views: Mapping[str, str]) -> DataFrame:
+    """Register each SQL text as a temporary view; return (view_name, rows) of each.
+
+    The text is planned whenever the view is read.  Counting the rows also checks
+    that every view resolves.
     """
-    for name, df in views.items():
+    for name, text in views.items():
         if not IDENTIFIER.match(name):
             raise ValueError(f"not a plain view name: {name!r}")
-        df.createOrReplaceTempView(name)
-    parts = [spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows")
-             for name in views]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text}")
+    return view_sizes(spark, list(views))
+
+
+def view_sizes(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """(view_name, rows) of the published views, as they are now."""
+    parts = [spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows") for name in names]
+    return reduce(DataFrame.unionByName, parts)

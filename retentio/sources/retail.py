@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retentio.functions.dates import parse_purchase_time, unreadable_reason
 from retentio.sources import store
-from retentio.sources.schemas import RETAIL_PARSED
+from retentio.sources.schemas import RETAIL_LINES, RETAIL_PARSED
 
 PARSED_COLUMNS = [f.name for f in RETAIL_PARSED.fields]
 
@@ -69,22 +69,35 @@ def ingest(raw: DataFrame, lines_root: str, quarantine_root: str) -> tuple[DataF
     return good, bad
 
 
-def read_transactions_csv(spark, path: str, infer_schema: bool = False) -> DataFrame:
-    """Read a headed CSV export of invoice lines with the declared retail schema.
+#: How invoice lines are written to CSV and read back without changing a value: quotes are doubled, white space and
+#: line breaks stay, NULL is an empty field and empty text a quoted one.
+CSV_FORMAT = {
+    "header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+#: Stands for an empty field while a file is read; a noncharacter, which no text holds.
+_NOTHING = "\uffff"
 
-    Columns are found by their names in the header, in any order; further
-    columns are left out, and a missing one is an error.  Inference is opt-in: a declared schema keeps types stable and lets a
-    malformed file fail at the scan instead of changing column types.
-    """
-    from retentio.sources.schemas import RETAIL_LINES
 
-    reader = spark.read.option("header", True)
-    if infer_schema:
-        return reader.option("inferSchema", True).csv(path)
+def write_transactions_csv(lines: DataFrame, folder: str) -> None:
+    """Write invoice lines as headed CSV files that ``read_transactions_csv`` reads back unchanged."""
+    lines.write.mode("errorifexists").options(**CSV_FORMAT).option("nullValue", "").option("emptyValue", '""').csv(folder)
+
+
+def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV files of invoice lines with the declared types, finding columns by name.
+
+    Columns may be in any order, the same in all files under ``path``; further ones
+    are left out.  A missing column, a file with another header and a malformed
+    value are errors.  Values may contain line breaks, so a file is read by one task.
+    """
+    reader = spark.read.options(**CSV_FORMAT).option("multiLine", True)
     header = reader.csv(path).columns
-    missing = [f.name for f in RETAIL_LINES.fields if f.name not in header]
+    missing = [name for name in RETAIL_LINES.fieldNames() if name not in header]
     if missing:
         raise ValueError(f"columns missing from {path}: {', '.join(missing)}")
     types = {f.name: f.dataType for f in RETAIL_LINES.fields}
     in_file_order = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
-    return reader.schema(in_file_order).option("mode", "FAILFAST").csv(path).select(*RETAIL_LINES.fieldNames())
+    return (
+        reader.schema(in_file_order).option("mode", "FAILFAST").option("enforceSchema", False)
+        .option("nullValue", _NOTHING).option("emptyValue", "").csv(path).select(*RETAIL_LINES.fieldNames())
+    )

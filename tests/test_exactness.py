@@ -39,14 +39,9 @@ def test_year_zero_is_no_time(spark):
     assert [r[0] for r in df.select(parse_purchase_time(F.col("t")).isNull()).collect()] == [True, False]
 
 
-def test_csv_columns_are_found_by_name(spark, scratch):
-    names = RETAIL_LINES.fieldNames()
-    lines = spark.read.parquet(data_dir("sf0.001") + "/retail_lines.parquet").select(*names).where("description is not null").limit(50)
-    lines = spark.createDataFrame(lines.collect(), lines.schema)
-    lines.select(*reversed(names)).write.option("header", True).csv(f"{scratch}/reordered")
-    assert retail.read_transactions_csv(spark, f"{scratch}/reordered").select("order_id", "stock_code", "unit_price").exceptAll(
-        lines.select("order_id", "stock_code", "unit_price")).count() == 0
-    lines.drop("country").write.option("header", True).csv(f"{scratch}/short")
+def test_a_missing_csv_column_is_named(spark, scratch):
+    lines = spark.read.schema(RETAIL_LINES).parquet(data_dir("sf0.001") + "/retail_lines.parquet")
+    retail.write_transactions_csv(lines.drop("country"), f"{scratch}/short")
     with pytest.raises(ValueError, match="country"):
         retail.read_transactions_csv(spark, f"{scratch}/short")
 
