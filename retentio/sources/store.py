@@ -108,6 +108,17 @@ def store(df: DataFrame, root: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def writer_number(spark: SparkSession, root: str, writer: str) -> int:
+    """Number, from 0, of ``writer`` among those that have written to the table at ``root``; a new one gets the next."""
+    known = _children(spark, root, "writer=")
+    for i, name in enumerate(known):
+        if name.endswith(f"-{writer}"):
+            return i
+    fs, jpath = _fs(spark, f"{root.rstrip('/')}/writer={len(known):06d}-{writer}")
+    fs.mkdirs(jpath)
+    return len(known)
+
+
 def commit_batch(df: DataFrame, root: str, batch_key: int) -> bool:
     """Commit ``df`` as batch ``batch_key`` of the append-only table at ``root``.
 

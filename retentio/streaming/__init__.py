@@ -1,30 +1,33 @@
 """Structured Streaming jobs: continuous ingest, merges and maintained aggregates.
 
-Every job keeps its progress in a checkpoint folder, so it can be stopped
-and started again at any time; inputs are file streams.  Append-only outputs
-use Spark's file sink, which commits each micro-batch exactly once and whose
-readers see only committed files.  Outputs that are updated per key are
-written per micro-batch through ``foreachBatch`` with an idempotent commit
-(a replayed batch is skipped), and the current table is the newest row of
-each key.  ``compact`` folds the batches so far into a snapshot, after which
-readers take the snapshot and only the later batches.
-
-Stateful jobs keep one state entry per key (person, month or account id);
-on a cluster use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) so that state lives on
-local disk rather than in executor memory.
+Every job keeps its progress in a checkpoint folder, so it can be stopped and
+started again at any time; inputs are file streams.  Append-only outputs use
+Spark's file sink, which commits each micro-batch exactly once.  The other
+outputs are logs: each micro-batch commits one folder, and a replayed batch is
+skipped.  What earlier batches hold is read from the log, narrowed to the keys of
+the batch, so the jobs keep no streaming state and never shuffle a static table.
+
+A log also knows which query, and so which checkpoint, wrote each batch.  If a
+checkpoint is lost, a new one starts over under keys of its own.  Sign-ups,
+greetings and the audit history then go on, as they recognise what is already
+stored.  Sums would count it twice, so those jobs refuse to start.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from retentio.sources import store
 
-BATCH_ID = "batch_id"
+#: Batches per query before their keys would meet those of the next query.
+_BATCHES = 10**12
+#: Batches after which a log is folded into a snapshot.
+FOLD_AFTER = 50
+SNAPSHOTS = "_snapshots"
 
 
 def run(query: StreamingQuery) -> None:
@@ -40,58 +43,45 @@ def trigger_options(available_now: bool = True, every: str | None = None) -> dic
     return {"availableNow": True}
 
 
-SNAPSHOTS = "_snapshots"
+def start(feed: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str, every: str | None) -> StreamingQuery:
+    """Run ``each`` on every micro-batch of ``feed``."""
+    return feed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(**trigger_options(every=every)).start()
 
 
-def _upsert_log(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
-    """The newest committed snapshot (if any) and the committed batches after it, up to ``upto``."""
-    snapshots = store.committed_batches(spark, f"{root.rstrip('/')}/{SNAPSHOTS}")
-    if upto is not None:
-        snapshots = [(k, f) for k, f in snapshots if k <= upto]
+def log_key(batch: DataFrame, root: str, batch_id: int) -> tuple[int, bool]:
+    """Key of a micro-batch in the log at ``root``, and whether another query wrote to the log before."""
+    spark = batch.sparkSession
+    number = store.writer_number(spark, root, spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
+    return number * _BATCHES + batch_id, number > 0
+
+
+def read_log(spark: SparkSession, root: str, schema: T.StructType, below: int | None = None) -> DataFrame:
+    """Everything committed to a log (before key ``below``): its newest snapshot and the batches after it."""
     covered, folders = -1, []
-    if snapshots:
-        covered, snapshot = snapshots[-1]
+    for covered, snapshot in store.committed_batches(spark, f"{root.rstrip('/')}/{SNAPSHOTS}", below=below)[-1:]:
         folders.append(snapshot)
-    below = None if upto is None else upto + 1
     folders += [f for _, f in store.committed_batches(spark, root, after=covered, below=below)]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
-
-
-def _latest_rows(log: DataFrame, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Per key, the row of the latest batch, keeping its batch id."""
-    values = [c for c in schema.fieldNames() if c not in keys and c != BATCH_ID]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, BATCH_ID), F.col(BATCH_ID)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values + [BATCH_ID]])
-
-
-def latest_by_key(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Current table of a per-batch upsert log: the row of the latest batch for each key.
-
-    Reads the newest snapshot written by ``compact`` and only the batches
-    committed after it, so the read does not grow with the stream's age.
-    """
-    current = _latest_rows(_upsert_log(spark, root, schema), schema, keys)
-    return current.drop(BATCH_ID)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def compact(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> int | None:
-    """Write the current table of an upsert log as a snapshot; return the last batch it covers.
+def append(rows: DataFrame, root: str, key: int, combine: Callable[[DataFrame], DataFrame] = lambda log: log, fold_after: int = FOLD_AFTER) -> None:
+    """Commit ``rows`` to a log; every ``fold_after`` batches, write all of it so far as a snapshot.
 
-    The snapshot is committed like a batch, under the last batch id it
-    covers, so running ``compact`` twice for the same batches writes once.
-    Batches committed while it runs are newer than that id and are read
-    after it.  Nothing is removed: earlier batches and snapshots stay, and
-    readers skip them.
+    ``combine`` may shorten a snapshot, such as by adding up increments.  Nothing
+    is removed: readers skip the batches that a snapshot covers.
     """
-    batches = store.committed_batches(spark, root)
-    if not batches:
-        return None
-    last = batches[-1][0]
-    current = _latest_rows(_upsert_log(spark, root, schema, upto=last), schema, keys)
-    store.commit_batch(current.select(*schema.fieldNames()), f"{root.rstrip('/')}/{SNAPSHOTS}", last)
-    return last
+    spark = rows.sparkSession
+    store.commit_batch(rows, root, key)
+    snapshots = f"{root.rstrip('/')}/{SNAPSHOTS}"
+    covered = max([k for k, _ in store.committed_batches(spark, snapshots)], default=-1)
+    if len(store.committed_batches(spark, root, after=covered)) >= fold_after:
+        store.commit_batch(combine(read_log(spark, root, rows.schema)), snapshots, key)
+
+
+def require_checkpoint(spark: SparkSession, written: bool, out: str, checkpoint: str) -> None:
+    """Refuse to continue an output from a checkpoint that did not write it."""
+    if written and not store.exists(spark, f"{checkpoint.rstrip('/')}/metadata"):
+        raise ValueError(f"{out} already has results, but {checkpoint} is new: it would add them again. Start with a new output.")
 
 
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retentio.sources.retail import PARSED_COLUMNS, parse_lines
 from retentio.sources.schemas import RETAIL_LINES
-from retentio.streaming import run, trigger_options
+from retentio.sources.store import exists
+from retentio.streaming import require_checkpoint, run, trigger_options
 
 
 def start(
@@ -19,7 +20,13 @@ def start(
     checkpoint: str,
     every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Start the two sinks (typed lines, quarantine) over one file stream of raw lines."""
+    """Start the two sinks (typed lines, quarantine) over one file stream of raw lines.
+
+    Repeated lines are valid, so lines read again could not be told from new ones:
+    an output is only continued from its own checkpoint.
+    """
+    for out, name in ((lines_out, "lines"), (quarantine_out, "quarantine")):
+        require_checkpoint(spark, exists(spark, f"{out}/_spark_metadata"), out, f"{checkpoint}/{name}")
     parsed = parse_lines(spark.readStream.schema(RETAIL_LINES).parquet(landing))
     good = parsed.where(F.col("purchase_time").isNotNull()).select(*PARSED_COLUMNS)
     bad = parsed.where(F.col("purchase_time").isNull()).drop("purchase_time").withColumnRenamed("reject_reason", "reason")

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
+from retentio import streaming
 from retentio.streaming import aggregates, audit, read_sink, retail_ingest, signups
 from retentio.sources.schemas import RETAIL_PARSED
-from tests.builders import ACCOUNTS, AUDIT_CHANGES, AUDIT_STATEMENTS, ORDER_LINES, PURCHASES, SIGNUPS, frame, retail
+from tests.builders import ACCOUNTS, AUDIT_CHANGES, AUDIT_STATEMENTS, ORDER_LINES, PURCHASES, REVIEWS, SIGNUPS, frame, retail
 
 T0 = dt.datetime(2018, 5, 1, 8, 0)
 
@@ -59,7 +64,7 @@ def test_welcome_replay_from_a_lost_checkpoint_greets_nobody_twice(spark, scratc
     for b in batches:
         land(frame(spark, SIGNUPS, b), f"{root}/in")
         signups.run_welcome(spark, accounts, f"{root}/in", f"{root}/hello", f"{root}/ck")
-    # A new checkpoint replays every landed file as batch 0, which is already committed.
+    # A new checkpoint reads every landed file again.
     signups.run_welcome(spark, accounts, f"{root}/in", f"{root}/hello", f"{root}/ck_lost")
     greeted = sorted((r["id"], r["message"]) for r in signups.greetings(spark, f"{root}/hello").collect())
     assert greeted == [("2", "Welcome"), ("6", "Welcome")]
@@ -95,42 +100,59 @@ def test_revenue_and_monthly_counts_streams(spark, scratch):
     assert rev == {"p": Decimal("9.00")}
 
 
-def test_compacted_upsert_log_reads_the_same_table(spark, scratch):
-    from pyspark.sql import types as T
-
-    from retentio.sources import store
-    from retentio.streaming import BATCH_ID, compact, latest_by_key
-
-    schema = T.StructType([
-        T.StructField("k", T.StringType()), T.StructField("v", T.LongType()), T.StructField(BATCH_ID, T.LongType()),
-    ])
-    root = os.path.join(scratch, "upserts")
-    # Each batch updates a few keys; key "k0" changes in every batch and "k9" only once.
-    batches = {b: [("k0", b * 10)] + [(f"k{(b + i) % 6 + 1}", b * 100 + i) for i in range(2)] for b in range(6)}
-    batches[2].append(("k9", -1))
-
-    def commit(b):
-        store.commit_batch(spark.createDataFrame([(k, v, b) for k, v in batches[b]], schema), root, b)
-
-    def expected(upto):
-        latest = {}
-        for b in range(upto + 1):
-            for k, v in batches[b]:
-                latest[k] = v
-        return sorted(latest.items())
-
-    def current():
-        return sorted((r["k"], r["v"]) for r in latest_by_key(spark, root, schema, ["k"]).collect())
-
-    for b in range(4):
-        commit(b)
-    assert compact(spark, root, schema, ["k"]) == 3
-    assert compact(spark, root, schema, ["k"]) == 3
-    assert current() == expected(3)
-    for b in (4, 5):
-        commit(b)
-    assert current() == expected(5)
-    files = latest_by_key(spark, root, schema, ["k"]).inputFiles()
-    assert not any("batch=00000000000000000001" in f for f in files)
-    assert compact(spark, root, schema, ["k"]) == 5
-    assert current() == expected(5)
+def test_a_lost_checkpoint_loses_and_repeats_nothing(spark, scratch):
+    root = os.path.join(scratch, "s_recovery")
+    accounts = frame(spark, ACCOUNTS, [("1", "u1", None, None, None, T0)])
+    request = lambda seq, i: (seq, T0, i, f"u{seq}", None, None, None)
+    batches = [[request(1, "1"), request(2, "2"), request(3, "2"), request(4, None)], [request(5, "5"), request(6, "2"), request(7, "5")]]
+    for number, rows in enumerate(batches):
+        land(frame(spark, SIGNUPS, rows), f"{root}/in")
+        land(frame(spark, AUDIT_STATEMENTS, [(number, "Etl_Bot", T0, "order_lines")]), f"{root}/st")
+        land(frame(spark, AUDIT_CHANGES, [(number, "after", "k")]), f"{root}/ch")
+        signups.run_merge(spark, accounts, f"{root}/in", f"{root}/merge", f"{root}/ck_m{number}")
+        signups.run_welcome(spark, accounts, f"{root}/in", f"{root}/hello", f"{root}/ck_w{number}")
+        audit.run_available(spark, f"{root}/st", f"{root}/ch", f"{root}/out", f"{root}/ck_a{number}")
+    assert sorted((r.id, r.unique_id) for r in signups.merged_accounts(spark, accounts, f"{root}/merge").collect()) == [("1", "u1"), ("2", "u2"), ("5", "u5")]
+    assert sorted(r.seq for r in signups.refused_requests(spark, f"{root}/merge").collect()) == [1, 3, 4, 6, 7]
+    assert sorted(r.id for r in signups.greetings(spark, f"{root}/hello").collect()) == ["2", "5"]
+    assert sorted(r.statement_id for r in audit.history(spark, f"{root}/out").collect()) == [0, 1]
+
+
+def test_sums_refuse_another_checkpoint(spark, scratch):
+    root = os.path.join(scratch, "s_refuse")
+    accounts = frame(spark, ACCOUNTS, [("a", "p", None, None, None, T0)])
+    purchases = frame(spark, PURCHASES, [("o", "a", T0, "delivered", None)])
+    land(purchases, f"{root}/orders")
+    land(frame(spark, ORDER_LINES, [(1, "o", 1, "x", "s", Decimal("2.00"), 3)]), f"{root}/lines")
+    land(frame(spark, REVIEWS, [("r", "o", 4, None, T0), ("r", "o", 5, None, T0)]), f"{root}/reviews")
+    land(retail(spark), f"{root}/retail")
+
+    def start_all(ck):
+        yield lambda: aggregates.run_query(aggregates.start_monthly_counts(spark, accounts, f"{root}/orders", f"{root}/m", f"{ck}_m"))
+        yield lambda: aggregates.run_query(aggregates.start_revenue(spark, accounts, purchases, f"{root}/lines", f"{root}/r", f"{ck}_r"))
+        yield lambda: aggregates.run_query(aggregates.start_satisfaction(spark, accounts, purchases, f"{root}/reviews", f"{root}/s", f"{ck}_s"))
+        yield lambda: retail_ingest.run_available(spark, f"{root}/retail", f"{root}/ok", f"{root}/bad", f"{ck}_i")
+
+    for job in [*start_all(f"{root}/ck"), *start_all(f"{root}/ck")]:
+        job()
+    for job in start_all(f"{root}/new"):
+        with pytest.raises(ValueError, match="already has results"):
+            job()
+    assert [tuple(r) for r in aggregates.satisfaction(spark, f"{root}/s").collect()] == [("p", 4, "Neutral")]
+    assert aggregates.revenue(spark, f"{root}/r").first().revenue == Decimal("6.00")
+
+
+def test_a_folded_log_reads_the_same(spark, scratch):
+    root, schema = os.path.join(scratch, "log"), "k string, v long"
+    total = lambda log: log.groupBy("k").agg(F.sum("v").alias("v"))
+    want = Counter()
+    for key in range(7):
+        rows = [("a", key), (f"b{key % 2}", 1)]
+        want.update(dict(rows))
+        batch = spark.createDataFrame(rows, schema)
+        streaming.append(batch, root, key, total, fold_after=3)
+        streaming.append(batch, root, key, total, fold_after=3)
+        log = streaming.read_log(spark, root, batch.schema)
+        assert {r.k: r.v for r in total(log).collect()} == {k: v for k, v in want.items()}
+    assert not any("/batch=00000000000000000001" in f for f in log.inputFiles())
+    assert total(streaming.read_log(spark, root, batch.schema, below=2)).where("k = 'a'").first().v == 1
