@@ -8,13 +8,20 @@ so suffixes fall into buckets that are refined only where it matters:
    grams inside it.  Equal strings have the same smallest gram, wherever they
    stand, so only about every 18th position needs a bucket.
 2. Buckets with grams of a single document are final: nothing in them repeats.
-   A bit map of the others goes to the tasks.  It has a fixed size; when it
-   fills up, more is passed on than needed, and the result stays the same.
-3. The stretches of text whose strings share a gram go to one task, ordered by
-   document.  There the identity of 16 bytes and that of the 16 bytes at a later
-   offset give that of 32 bytes, and two of those that of the whole string.  A
-   string that an earlier document has had is removed.  Of equal stretches in
-   one batch of documents only the earliest is sent; the others are removed.
+   The others are refined by the buckets at later offsets.  A string may begin at
+   any of 35 places before its gram; for each of four ranges of these places,
+   three grams at fixed offsets cover the bytes that all its strings share.
+   Stretches that agree with another document in one such triple stay open.
+3. A stretch whose open buckets hold nothing but copies of itself is settled by
+   its digest: the earliest document keeps it.  Only the text of the others is
+   sent, in the order of gram and document, to be compared.  There the identity
+   of 16 bytes and that of the 16 bytes at a later offset give that of 32 bytes,
+   and two of those that of the whole string.  A string that an earlier document
+   has had is removed.  Of equal stretches in one batch of documents only the
+   earliest is sent; the others are removed.
+
+Between the steps bit maps of the open buckets go to the tasks.  They have a fixed
+size; when one fills up, more is passed on than needed, and the result stays the same.
 """
 
 from __future__ import annotations
@@ -30,13 +37,18 @@ from pyspark.sql import functions as F
 
 from retentio.llm.bag_minhash import mix
 from retentio.llm.common import same, text_of
+from retentio.session import materialize
 
 GRAM = 16
 #: Bytes of a text that are looked at together; the places fit into the low bits of a gram's hash.
 PIECE = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
+#: Ranges of beginnings, for each of which a bucket is refined.
+RANGES = 4
 #: Stretches compared at a time.
 STRETCHES = 5000
+#: What happens to a stretch: its text is compared, its digest settles it, or it is gone.
+COMPARE, SETTLE, GONE = range(3)
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -53,9 +65,8 @@ def strings(data: np.ndarray, length: int) -> np.ndarray:
     return mix(double[: len(double) - later] ^ (double[later:] * np.uint64(0xA24BAED4963EE407)))
 
 
-def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(gram, first, last): the strings that start at first..last have ``gram`` as their smallest one."""
-    found = []
+def _blocks(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(start, ids, place, first, last) per block of a text: the strings that start at first..last have the gram at ``place`` as their smallest one."""
     for start in range(0, max(len(data) - length + 1, 0), PIECE):
         ids = grams(data[start : start + PIECE + length - 1])
         low = (ids & ~_PLACE) | np.arange(len(ids), dtype=np.uint64)
@@ -66,47 +77,122 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
         low = np.minimum(low[: len(ids) - span + 1], low[span - size : span - size + len(ids) - span + 1])
         place = (low & _PLACE).astype(np.int64)
         first = np.concatenate(([0], np.flatnonzero(np.diff(place)) + 1))
-        last = np.concatenate((first[1:] - 1, [len(place) - 1]))
-        found.append((ids[place[first]], first + start, last + start))
-    if not found:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        yield start, ids, place[first], first, np.concatenate((first[1:] - 1, [len(place) - 1]))
+
+
+def _joined(found: list[tuple]) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(gram, first, last): the strings that start at first..last have ``gram`` as their smallest one."""
+    none = (np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
+    return _joined([none, *[(ids[place], first + start, last + start) for start, ids, place, first, last in _blocks(data, length)]])
+
+
+def refined(data: np.ndarray, length: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(stretch, bucket): the refined buckets of those of the text's ``stretches``, by number, that are ``wanted``.
+
+    Two equal strings agree in their gram and in the bucket of the range in which they begin.
+    """
+    before, found, number = length - GRAM, [(np.empty(0, np.int64), np.empty(0, np.uint64))], 0
+    step = -(-(before + 1) // RANGES)
+    shared = length - step + 1
+    for _, ids, place, first, last in _blocks(data, length):
+        asked = np.flatnonzero(wanted[number : number + len(first)])
+        nearest, farthest = (place - last)[asked], (place - first)[asked]
+        for low in range(0, before + 1, step):
+            inside = asked[(nearest <= low + step - 1) & (farthest >= low)]
+            # From here on all strings of the range share ``shared`` bytes; three grams cover them.
+            at = place[inside] - low
+            bucket = ids[at]
+            for offset in ((shared - GRAM) // 2, shared - GRAM):
+                bucket = mix(bucket ^ (ids[np.minimum(at + offset, len(ids) - 1)] * np.uint64(0xD1342543DE82EF95)))
+            found.append((inside + number, mix(bucket + np.uint64(low))))
+        number += len(first)
+    return _joined(found)
+
+
 def _bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-8"), np.uint8)
 
 
+def _open(bits: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """Which buckets the bit map marks as shared by documents."""
+    slot = buckets & np.uint64(len(bits) * 8 - 1)
+    return bits[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
 def _grams_by_document(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                texts = batch.column(0).slice(start, 500).to_pylist()
-                own = [np.unique(stretches(_bytes(x), length)[0]) for x in texts]
-                gram, n = np.unique(np.concatenate(own), return_counts=True) if own else (np.empty(0, np.uint64), np.empty(0, np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n.astype(np.int64))], ["gram", "n"])
+            for start in range(0, batch.num_rows, 2000):
+                own = [np.unique(stretches(_bytes(x), length)[0]) for x in batch.column(0).slice(start, 2000).to_pylist()]
+                gram, n = np.unique(np.concatenate(own), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n.astype(np.int32))], ["bucket", "n"])
+    return run
+
+
+def _open_stretches(text: str, length: int, bits: np.ndarray) -> tuple:
+    """(gram, first, last, contents, stretch, bucket) of the stretches whose gram other documents have too."""
+    raw = text.encode("utf-8")
+    data = np.frombuffer(raw, np.uint8)
+    gram, first, last = stretches(data, length)
+    wanted = _open(bits, gram)
+    stretch, bucket = refined(data, length, wanted)
+    gram, first, last = gram[wanted], first[wanted], last[wanted] + length
+    content = [raw[a:b] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+    return gram, first, last, content, (np.cumsum(wanted) - 1)[stretch], bucket
+
+
+def _digests(content: list[bytes]) -> np.ndarray:
+    return np.array([int.from_bytes(hashlib.blake2b(c, digest_size=8).digest()) for c in content], np.uint64)
+
+
+def _contents_by_document(length: int, bits: np.ndarray):
+    """Counts the documents per refined bucket and content."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2000):
+                own = []
+                for text in batch.column(0).slice(start, 2000).to_pylist():
+                    *_, content, stretch, bucket = _open_stretches(text, length, bits)
+                    pairs = np.empty(len(bucket), [("bucket", np.uint64), ("content", np.uint64)])
+                    pairs["bucket"], pairs["content"] = bucket, _digests(content)[stretch]
+                    own.append(np.unique(pairs))
+                pair, n = np.unique(np.concatenate(own), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pair[c].copy().view(np.int64)) for c in pair.dtype.names] + [pa.array(n.astype(np.int32))], ["bucket", "content", "n"])
     return run
 
 
-def _shared_stretches(length: int, bits: np.ndarray):
-    mask = np.uint64(len(bits) * 8 - 1)
+def _bit_map(buckets: DataFrame, filter_bits: int) -> np.ndarray:
+    """Bit map of a column of buckets."""
+    slot = F.col("bucket").bitwiseAND(F.lit(filter_bits - 1))
+    parts = buckets.select(slot.alias("slot")).groupBy(F.shiftright("slot", 15).alias("part")).agg(
+        F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit(32767))).alias("bits"))
+    out = np.zeros(filter_bits // 8, np.uint8)
+    for part, value in parts.toLocalIterator():
+        out[part * 4096 : (part + 1) * 4096] = np.frombuffer(value, np.uint8)
+    return out
+
 
+def _shared_stretches(length: int, grams_: np.ndarray, shared: np.ndarray, mixed: np.ndarray):
+    """What is left to settle: stretches with content to compare, stretches to settle by digest, and runs that are gone already."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 part = batch.slice(start, 2000)
-                ids, row, gram, first, last, content = part.column(0).to_pylist(), [], [], [], [], []
+                ids, row, gram, first, last, content, compare = part.column(0).to_pylist(), [], [], [], [], [], []
                 for i, text in enumerate(part.column(1).to_pylist()):
-                    raw = text.encode("utf-8")
-                    g, lo, hi = stretches(np.frombuffer(raw, np.uint8), length)
-                    slot = g & mask
-                    keep = bits[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1
-                    lo, hi = lo[keep], hi[keep]
-                    row.append(np.full(len(lo), i)), gram.append(g[keep]), first.append(lo), last.append(hi + length)
-                    content += [raw[a : b + length] for a, b in zip(lo.tolist(), hi.tolist(), strict=True)]
+                    g, a, b, own, stretch, bucket = _open_stretches(text, length, grams_)
+                    keep = np.unique(stretch[_open(shared, bucket)])
+                    row.append(np.full(len(keep), i)), gram.append(g[keep]), first.append(a[keep]), last.append(b[keep])
+                    content += [own[k] for k in keep.tolist()]
+                    compare.append(np.isin(keep, stretch[_open(mixed, bucket)]))
                 if not content:
                     continue
-                row, gram, first, last = map(np.concatenate, (row, gram, first, last))
+                row, gram, first, last, compare = map(np.concatenate, (row, gram, first, last, compare))
                 earliest = {}
                 for i, c in zip(row.tolist(), content, strict=True):
                     if c not in earliest or ids[i] < earliest[c]:
@@ -116,15 +202,27 @@ def _shared_stretches(length: int, bits: np.ndarray):
                 r, a, b = row[~sent], first[~sent], last[~sent]
                 new = np.flatnonzero((np.diff(r, prepend=-1) != 0) | (a > np.concatenate((a[:1], b[:-1]))))
                 end = np.append(new[1:], len(r))[: len(new)] - 1
+                text, whole = np.flatnonzero(sent & compare), np.flatnonzero(sent & ~compare)
+                key = np.concatenate((gram[text], _digests([content[k] for k in whole.tolist()]), mix(gram[~sent][new] + r[new].astype(np.uint64))))
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(pa.array(np.concatenate((row[sent], r[new])))),
-                    pa.array(np.concatenate((gram[sent], mix(gram[~sent][new] + r[new].astype(np.uint64)))).view(np.int64)),
-                    pa.array(np.concatenate((first[sent], a[new]))), pa.array(np.concatenate((last[sent], b[end]))),
-                    pa.array([c for c, x in zip(content, sent.tolist(), strict=True) if x] + [None] * len(new), pa.binary()),
-                ], ["id", "gram", "first", "last", "content"])
+                    part.column(0).take(pa.array(np.concatenate((row[text], row[whole], r[new])))),
+                    pa.array(np.repeat(np.array([COMPARE, SETTLE, GONE], np.int8), [len(text), len(whole), len(new)])), pa.array(key.view(np.int64)),
+                    pa.array(np.concatenate((first[text], first[whole], a[new]))), pa.array(np.concatenate((last[text], last[whole], b[end]))),
+                    pa.array([content[k] for k in text.tolist()] + [None] * (len(whole) + len(new)), pa.binary()),
+                ], ["id", "kind", "gram", "first", "last", "content"])
     return run
 
 
+def _later_copies(part: pa.RecordBatch, last: tuple | None) -> tuple[pa.Array, tuple | None]:
+    """Which of the rows, in the order of digest and id, have an earlier document before them; ``last`` is the digest before them and its owner."""
+    later = []
+    for digest, own in zip(part.column(2).to_pylist(), part.column(0).to_pylist(), strict=True):
+        if last is None or last[0] != digest:
+            last = (digest, own)
+        later.append(last[1] != own)
+    return pa.array(later, pa.bool_()), last
+
+
 def _strings_of(content: pa.BinaryArray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(string, row, offset): the identity of every string in ``content``, its row and its place there."""
     ends = np.frombuffer(content.buffers()[1], np.int32)[content.offset : content.offset + len(content) + 1].astype(np.int64)
@@ -136,30 +234,31 @@ def _strings_of(content: pa.BinaryArray, length: int) -> tuple[np.ndarray, np.nd
 
 
 def _seen_before(length: int):
-    """Runs of bytes whose strings an earlier document has; rows come ordered by gram and id.
+    """Runs of bytes whose strings an earlier document has; rows come ordered by kind, gram (or digest) and id.
 
-    Rows without content are such runs already.  Between blocks only the strings
-    of the last gram are remembered.
+    Between blocks only the strings of the last gram are remembered.
     """
     size = STRETCHES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, owner = None, 0
+        last, owner, digest = None, 0, None
         known, owners = np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in batches:
             for begin in range(0, batch.num_rows, size):
                 part = batch.slice(begin, size)
-                whole = part.column(4).is_null()
-                yield part.filter(whole).select(["id", "first", "last"]).rename_columns(["id", "a", "b"])
-                part = part.filter(pc.invert(whole))
+                settled = part.filter(pc.equal(part.column(1), SETTLE))
+                later, digest = _later_copies(settled, digest)
+                for gone in (settled.filter(later), part.filter(pc.equal(part.column(1), GONE))):
+                    yield gone.select(["id", "first", "last"]).rename_columns(["id", "a", "b"])
+                part = part.filter(pc.equal(part.column(1), COMPARE))
                 if not part.num_rows:
                     continue
-                ids, gram = part.column(0).to_pylist(), part.column(1).to_numpy()
+                ids, gram = part.column(0).to_pylist(), part.column(2).to_numpy()
                 # Number the (gram, id) pairs in their order; the first owner of a string has the smallest id.
                 pairs = list(zip(gram.tolist(), ids, strict=True))
                 new = np.array([x != y for x, y in zip(pairs, [last, *pairs[:-1]], strict=True)])
                 own = owner + np.cumsum(new)
-                string, row, offset = _strings_of(part.column(4), length)
+                string, row, offset = _strings_of(part.column(5), length)
                 if last is None or last[0] != pairs[0][0]:
                     known, owners = known[:0], owners[:0]
                 every = np.concatenate((known, string))
@@ -169,7 +268,7 @@ def _seen_before(length: int):
                 starts = np.flatnonzero(np.diff(gone, prepend=-2) + (np.diff(row[gone], prepend=-1) != 0) != 1)
                 stops = np.append(starts[1:], len(gone))[: len(starts)] - 1
                 a, b, at = offset[gone[starts]], offset[gone[stops]] + length, row[gone[starts]]
-                base = part.column(2).to_numpy()[at]
+                base = part.column(3).to_numpy()[at]
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(at)), pa.array(base + a), pa.array(base + b)], ["id", "a", "b"])
                 of_last = np.concatenate((np.full(len(known), gram[0]), gram[row]))[first] == gram[-1]
                 known, owners, last, owner = value[of_last], had[of_last], pairs[-1], int(own[-1])
@@ -218,18 +317,15 @@ def remove_repeated_passages(
     known = rows.where(F.col("id").isNotNull() & (F.octet_length("text") >= length))
     id_type = rows.schema["id"].dataType.simpleString()
 
-    counted = known.select("text").mapInArrow(_grams_by_document(length), "gram bigint, n bigint")
-    slot = F.col("gram").bitwiseAND(F.lit(filter_bits - 1))
-    parts = (
-        counted.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1").select(slot.alias("slot"))
-        .groupBy(F.shiftright("slot", 15).alias("part")).agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit(32767))).alias("bits"))
-    )
-    bits = np.zeros(filter_bits // 8, np.uint8)
-    for part, value in parts.toLocalIterator():
-        bits[part * 4096 : (part + 1) * 4096] = np.frombuffer(value, np.uint8)
+    texts = known.select("text")
+    counted = texts.mapInArrow(_grams_by_document(length), "bucket bigint, n int").groupBy("bucket").agg(F.sum("n").alias("n"))
+    grams_ = _bit_map(counted.where("n > 1"), filter_bits)
+    contents = texts.mapInArrow(_contents_by_document(length, grams_), "bucket bigint, content bigint, n int")
+    buckets = materialize(contents.groupBy("bucket").agg(F.sum("n").alias("n"), (F.min("content") < F.max("content")).alias("mixed")).where("n > 1"))
+    shared, mixed = _bit_map(buckets, filter_bits), _bit_map(buckets.where("mixed"), filter_bits)
 
-    shared = known.mapInArrow(_shared_stretches(length, bits), f"id {id_type}, gram bigint, first bigint, last bigint, content binary")
-    repeated = shared.repartition("gram").sortWithinPartitions("gram", "id").mapInArrow(_seen_before(length), f"id {id_type}, a bigint, b bigint")
+    left = known.mapInArrow(_shared_stretches(length, grams_, shared, mixed), f"id {id_type}, kind tinyint, gram bigint, first bigint, last bigint, content binary")
+    repeated = left.repartition("gram").sortWithinPartitions("kind", "gram", "id").mapInArrow(_seen_before(length), f"id {id_type}, a bigint, b bigint")
     spans = repeated.groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
     joined = rows.join(spans.select(F.col("id").alias("own"), "spans"), same(F.col("id"), F.col("own")), "left").select(
         "id", "text", F.col("spans.a").alias("a"), F.col("spans.b").alias("b"))
