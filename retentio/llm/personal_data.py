@@ -10,7 +10,7 @@ the looser forms, and from the numbers that fail the checks.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,14 @@ from pyspark.sql import functions as F
 
 from retentio.llm.boosting import Trees
 from retentio.llm.common import text_of
+from retentio.session import materialize
 
 KINDS = ["email", "ip", "card", "phone"]
 Span = tuple[str, int, int]
+#: The trees and the least score per kind.
+Model = tuple[Trees, dict[str, float]]
+#: Scores are rounded, so that their counts stay few however many spans there are.
+SCORE_DIGITS = 4
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -102,52 +107,76 @@ def _loosened(text: str, span: Span) -> tuple[str, Span] | None:
     return changed, (kind, start, start + len(value))
 
 
-def _examples(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    x, y = [], []
-    for text in texts:
-        strict = strict_spans(text)
-        for span in strict:
-            loose = _loosened(text, span)
-            if loose:
-                x.append(features(*loose)), y.append(1)
-        for span in candidates(text):
-            clear = any(s < span[2] and span[1] < e for _, s, e in strict)
-            x.append(features(text, span)), y.append(int(clear))
-    return np.array(x, float), np.array(y, float)
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Proposed spans of whole texts with their features: right if a strict span agrees, also in looser form, wrong if the checks fail."""
+    names = ["text", "start", "kind", "right", "features"]
+    for batch in batches:
+        rows = []
+        for key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            strict = strict_spans(text)
+            for span in strict:
+                loose = _loosened(text, span)
+                if loose:
+                    rows.append((key, -span[1], span[0], 1, features(*loose)))
+            for span in candidates(text):
+                clear = any(s < span[2] and span[1] < e for _, s, e in strict)
+                rows.append((key, span[1], span[0], int(clear), features(text, span)))
+        types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.list_(pa.float64())]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types, strict=True)], names)
+
+
+def lowest_threshold(scores: Iterable[tuple[float, int, int]], precision: float) -> float:
+    """The lowest score from which at least ``precision`` of all spans are right, from (score, right, all) counts.
+
+    Spans of one score are accepted or refused together.  Infinite if no score will do.
+    """
+    best, right, total = float("inf"), 0, 0
+    for score, r, n in sorted(scores, reverse=True):
+        right, total = right + r, total + n
+        if right >= precision * total:
+            best = score
+    return best
+
+
+def _scored(trees: Trees):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                scores = trees.predict(np.array(batch.column(2).to_pylist(), float)).round(SCORE_DIGITS)
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores)], ["kind", "right", "score"])
+    return run
 
 
-def fit(docs: DataFrame, max_texts: int = 3000, precision: float = 0.99, doc_id: str = "doc_id", text: str = "text") -> tuple[Trees, float] | None:
-    """The trees and the score from which a proposed span counts.
+def fit(docs: DataFrame, max_examples: int = 20_000, precision: float = 0.99, doc_id: str = "doc_id", text: str = "text") -> Model | None:
+    """The trees, and for each kind the score from which a proposed span counts.
 
-    Learns from at most ``max_texts`` texts with digits, taken in the order of
-    a hash of their id, each cut to the 20,000 characters around its first
-    number.  A quarter of them sets the threshold: the lowest score from which
-    the share of right spans is ``precision``.  None if no span can be learned.
+    Examples come from all whole texts.  The trees learn from ``max_examples`` of
+    them at most, taken in the order of a hash, from three quarters of the
+    texts.  All examples of the other texts set the thresholds: ``precision`` of
+    the spans accepted there are right.  None if no span can be learned.
     """
     content = text_of(text)
-    first = F.regexp_instr(content, F.lit("[0-9]{3}|@"))
-    sample = (
-        docs.where(first > 0).select(F.xxhash64(doc_id).alias("h"), F.substr(content, F.greatest(first - 1000, F.lit(1)), F.lit(20_000)).alias("t"))
-        .orderBy("h", F.xxhash64("t")).limit(max_texts).collect()
-    )
-    texts = [r.t for r in sample]
-    cut = len(texts) // 4
-    (held_x, held_y), (x, y) = _examples(texts[:cut]), _examples(texts[cut:])
-    if not len(y) or not len(held_y) or y.min() == y.max():
+    with_numbers = docs.where(content.rlike("[0-9]{3}|@|[(\\[][aA][tT][)\\]]")).select(F.xxhash64(doc_id, content).alias("key"), content.alias("text"))
+    found = materialize(with_numbers.mapInArrow(_examples, "text bigint, start bigint, kind string, right bigint, features array<double>"))
+    held = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
+    order = F.xxhash64("text", "start", "kind")
+    # Only hashes are compared to find the last example to take, so that no task sends features in vain.
+    last = found.where(~held).select(order.alias("h")).orderBy("h").limit(max_examples).agg(F.max("h")).first()[0]
+    rows = found.where(~held & (order <= last)).select("features", "right").collect() if last is not None else []
+    y = np.array([r.right for r in rows], float)
+    if not len(y) or y.min() == y.max():
         return None
-    trees = Trees().fit(x, y)
-    score = trees.predict(held_x)
-    order = np.argsort(-score, kind="stable")
-    right = np.cumsum(held_y[order]) / np.arange(1, len(order) + 1)
-    good = np.flatnonzero(right >= precision)
-    return (trees, max(float(score[order[good[-1]]]), 0.5)) if len(good) else None
+    trees = Trees().fit(np.array([r.features for r in rows], float), y)
+    counted = found.where(held).select("kind", "right", "features").mapInArrow(_scored(trees), "kind string, right bigint, score double").groupBy(
+        "kind", "score").agg(F.sum("right").alias("right"), F.count(F.lit(1)).alias("n")).collect()
+    return trees, {k: max(lowest_threshold([(r.score, r.right, r.n) for r in counted if r.kind == k], precision), 0.5) for k in KINDS}
 
 
 def _listed(spans: list[Span]) -> str:
     return ",".join(f"{k}:{s}:{e}" for k, s, e in sorted(spans, key=lambda x: (KINDS.index(x[0]), x[1], x[2])))
 
 
-def _scan(model: tuple[Trees, float] | None, id_name: str):
+def _scan(model: Model | None, id_name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             strict, every = [], []
@@ -155,10 +184,10 @@ def _scan(model: tuple[Trees, float] | None, id_name: str):
                 own = strict_spans(text)
                 more = [c for c in candidates(text) if not any(s < c[2] and c[1] < e for _, s, e in own)] if model else []
                 if more:
-                    scores = model[0].predict(np.array([features(text, c) for c in more], float))
+                    scores = model[0].predict(np.array([features(text, c) for c in more], float)).round(SCORE_DIGITS)
                     # Of overlapping proposals the most likely one stays.
                     for score, c in sorted(zip(scores.tolist(), more, strict=True), key=lambda x: (-x[0], x[1])):
-                        if score >= model[1] and not any(s < c[2] and c[1] < e for _, s, e in own):
+                        if score >= model[1][c[0]] and not any(s < c[2] and c[1] < e for _, s, e in own):
                             own = [*own, c]
                 strict.append(_listed(strict_spans(text)) if more else _listed(own))
                 every.append(_listed(own))

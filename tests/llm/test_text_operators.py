@@ -220,6 +220,22 @@ def test_looser_personal_data_is_learned(spark):
     assert got[10].spans.count(":") == 4
 
 
+def test_spans_of_one_score_are_accepted_together():
+    best = personal_data.lowest_threshold
+    assert best([(0.9, 99, 100), (0.8, 1, 1)], 0.99) == 0.8
+    assert best([(0.9, 84, 100), (0.8, 5, 5)], 0.99) == best([], 0.99) == math.inf
+    assert best([(0.9, 10, 10), (0.8, 80, 100), (0.7, 1, 1)], 0.99) == 0.9
+
+
+def test_numbers_that_fail_the_card_check_are_no_cards(spark):
+    r = random.Random(11)
+    number = lambda: " ".join(str(r.randrange(1000, 9999)) for _ in range(4))
+    passes = lambda x: personal_data.luhn(x.replace(" ", ""))
+    numbers = [next(x for x in iter(number, None) if passes(x) == (i % 6 > 0)) for i in range(600)]  # made up; a sixth fail the check
+    got = by_id(personal_data.find_personal_data(docs_of(spark, [f"{' '.join(words(i, 6))} card {x} thanks" for i, x in enumerate(numbers)])))
+    assert all(("card:" in got[i].spans) == passes(x) for i, x in enumerate(numbers))
+
+
 def test_toxic_documents_and_sentences_are_found(spark):
     r = random.Random(6)
     bad = ["grumbus", "snarkle", "vexo"]  # insults made up for the test
