@@ -32,12 +32,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentio.llm.bag_minhash import mix
 from retentio.llm.common import same, text_of
-from retentio.session import materialize
 
 GRAM = 16
 #: Bytes of a text that are looked at together; the places fit into the low bits of a gram's hash.
@@ -166,15 +165,17 @@ def _contents_by_document(length: int, bits: np.ndarray):
     return run
 
 
-def _bit_map(buckets: DataFrame, filter_bits: int) -> np.ndarray:
-    """Bit map of a column of buckets."""
+def _bit_maps(buckets: DataFrame, filter_bits: int, **marked: Column) -> list[np.ndarray]:
+    """A bit map of the buckets for each condition in ``marked``, all from one pass."""
     slot = F.col("bucket").bitwiseAND(F.lit(filter_bits - 1))
-    parts = buckets.select(slot.alias("slot")).groupBy(F.shiftright("slot", 15).alias("part")).agg(
-        F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit(32767))).alias("bits"))
-    out = np.zeros(filter_bits // 8, np.uint8)
-    for part, value in parts.toLocalIterator():
-        out[part * 4096 : (part + 1) * 4096] = np.frombuffer(value, np.uint8)
-    return out
+    bit = slot.bitwiseAND(F.lit(32767))
+    parts = buckets.groupBy(F.shiftright(slot, 15).alias("part")).agg(
+        *[F.bitmap_construct_agg(F.when(condition, bit)).alias(name) for name, condition in marked.items()])
+    maps = [np.zeros(filter_bits // 8, np.uint8) for _ in marked]
+    for part, *values in parts.toLocalIterator():
+        for bits, value in zip(maps, values, strict=True):
+            bits[part * 4096 : (part + 1) * 4096] = np.frombuffer(value, np.uint8)
+    return maps
 
 
 def _shared_stretches(length: int, grams_: np.ndarray, shared: np.ndarray, mixed: np.ndarray):
@@ -319,10 +320,11 @@ def remove_repeated_passages(
 
     texts = known.select("text")
     counted = texts.mapInArrow(_grams_by_document(length), "bucket bigint, n int").groupBy("bucket").agg(F.sum("n").alias("n"))
-    grams_ = _bit_map(counted.where("n > 1"), filter_bits)
+    several = F.col("n") > 1
+    [grams_] = _bit_maps(counted.where(several), filter_bits, several=several)
     contents = texts.mapInArrow(_contents_by_document(length, grams_), "bucket bigint, content bigint, n int")
-    buckets = materialize(contents.groupBy("bucket").agg(F.sum("n").alias("n"), (F.min("content") < F.max("content")).alias("mixed")).where("n > 1"))
-    shared, mixed = _bit_map(buckets, filter_bits), _bit_map(buckets.where("mixed"), filter_bits)
+    buckets = contents.groupBy("bucket").agg(F.sum("n").alias("n"), (F.min("content") < F.max("content")).alias("mixed"))
+    shared, mixed = _bit_maps(buckets.where(several), filter_bits, shared=several, mixed=F.col("mixed"))
 
     left = known.mapInArrow(_shared_stretches(length, grams_, shared, mixed), f"id {id_type}, kind tinyint, gram bigint, first bigint, last bigint, content binary")
     repeated = left.repartition("gram").sortWithinPartitions("kind", "gram", "id").mapInArrow(_seen_before(length), f"id {id_type}, a bigint, b bigint")
