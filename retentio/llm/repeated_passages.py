@@ -20,8 +20,9 @@ so suffixes fall into buckets that are refined only where it matters:
    has had is removed.  Of equal stretches in one batch of documents only the
    earliest is sent; the others are removed.
 
-Between the steps bit maps of the open buckets go to the tasks.  They have a fixed
-size; when one fills up, more is passed on than needed, and the result stays the same.
+Between the steps bit maps of the open buckets go to the tasks.  They grow with the
+number of buckets up to ``filter_bits`` places; when one fills up, more is passed on
+than needed, and the result stays the same.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ GRAM = 16
 #: Bytes of a text that are looked at together; the places fit into the low bits of a gram's hash.
 PIECE = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
+#: Places that a bit map has per bucket, at least half as many in the end.
+SPARSE = 32
 #: Ranges of beginnings, for each of which a bucket is refined.
 RANGES = 4
 #: Stretches compared at a time.
@@ -166,7 +169,10 @@ def _contents_by_document(length: int, bits: np.ndarray):
 
 
 def _bit_maps(buckets: DataFrame, filter_bits: int, **marked: Column) -> list[np.ndarray]:
-    """A bit map of the buckets for each condition in ``marked``, all from one pass."""
+    """A bit map of the buckets for each condition in ``marked``, all from one pass.
+
+    A map with few buckets is folded, half onto half, so that tasks receive no more than they need.
+    """
     slot = F.col("bucket").bitwiseAND(F.lit(filter_bits - 1))
     bit = slot.bitwiseAND(F.lit(32767))
     parts = buckets.groupBy(F.shiftright(slot, 15).alias("part")).agg(
@@ -175,6 +181,11 @@ def _bit_maps(buckets: DataFrame, filter_bits: int, **marked: Column) -> list[np
     for part, *values in parts.toLocalIterator():
         for bits, value in zip(maps, values, strict=True):
             bits[part * 4096 : (part + 1) * 4096] = np.frombuffer(value, np.uint8)
+    for i, bits in enumerate(maps):
+        while len(bits) > 4096 and int(np.bitwise_count(bits).sum()) * SPARSE < len(bits) * 8:
+            half = len(bits) // 2
+            bits = bits[:half] | bits[half:]
+        maps[i] = bits
     return maps
 
 
