@@ -80,8 +80,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: log10 probability under a unigram and a maximum-entropy model trained on six sevenths of the documents."""
     docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _fold(7) == 2
-    model = language_model.fit(docs.where(F.coalesce(~held_out, F.lit(True))))
-    return language_model.score_texts(docs, model).select(
+    trained = F.coalesce(~held_out, F.lit(True))
+    model = language_model.fit(docs.where(trained))
+    return language_model.score_texts(docs, model, trained=trained).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -22,8 +22,9 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -162,6 +163,16 @@ def _statistics(flat: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.stack([mix(word + np.uint64(4)), *[x for c in contexts for x in (c, mix(c * odd + word))]])
 
 
+def _packed(n: np.ndarray) -> bytes:
+    """Counts in as few bytes as the largest needs, after one byte that says how many."""
+    n = n.astype(np.min_scalar_type(int(n.max(initial=0))))
+    return bytes([n.itemsize]) + n.tobytes()
+
+
+def _unpacked(blob: bytes) -> np.ndarray:
+    return np.frombuffer(blob, f"u{blob[0]}", offset=1).astype(np.int64)
+
+
 def _dealt(keys: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
     """(part, start, end) for the stretches of sorted ``keys`` whose first ``bits`` bits are equal."""
     parts = (keys >> np.uint64(64 - bits)).astype(np.int64)
@@ -178,24 +189,25 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def _context_counts(bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                texts = [_words(x) for x in batch.column(0).slice(begin, 500).to_pylist()]
+            for begin in range(0, batch.num_rows, 1000):
+                texts = [_words(x) for x in batch.column(0).slice(begin, 1000).to_pylist()]
                 _, at, _ = _examples(texts, {})
                 keys, n = np.unique(_statistics(_hashes(texts, at), at), return_counts=True)
-                for part, a, b in _dealt(keys, bits):
-                    yield pa.RecordBatch.from_pydict({"part": [part], "keys": [keys[a:b].tobytes()], "n": [n[a:b].astype(np.int64).tobytes()]})
+                parts = _dealt(keys, bits)
+                yield pa.RecordBatch.from_pydict({
+                    "part": [p for p, _, _ in parts], "keys": [keys[a:b].tobytes() for _, a, b in parts], "n": [_packed(n[a:b]) for _, a, b in parts]})
     return run
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per part, from rows that come in the order of their parts."""
     for part, rows in groupby(_rows(batches), lambda r: r[0]):
-        found = [(np.frombuffer(k, np.uint64), np.frombuffer(n, np.int64)) for _, k, n in rows]
+        found = [(np.frombuffer(k, np.uint64), _unpacked(n)) for _, k, n in rows]
         keys, n = (np.concatenate(x) for x in zip(*found, strict=True))
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
         first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        yield pa.RecordBatch.from_pydict({"part": [part], "keys": [keys[first].tobytes()], "n": [np.add.reduceat(n[order], first).tobytes()]})
+        yield pa.RecordBatch.from_pydict({"part": [part], "keys": [keys[first].tobytes()], "n": [_packed(np.add.reduceat(n[order], first))]})
 
 
 class LanguageModel:
@@ -219,7 +231,9 @@ def fit(docs: DataFrame, text: str = "text", rounds: int = 2, rate: float = 0.1)
     counts = materialize(texts.mapInArrow(_counted, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
     n_texts = texts.count()
     words, tokens = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    # Only counts are compared to find the last frequent word, so that no task sends words in vain.
+    least = counts.select("n").orderBy(F.desc("n")).limit(FREQUENT).agg(F.min("n")).first()[0]
+    top = counts.where(F.col("n") >= (least or 0)).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     vocabulary = Vocabulary([bytes(r.word) for r in top], [r.n for r in top], n_texts, tokens + n_texts, words + (n_texts > 0))
     weights = np.zeros((BUCKETS, CLASSES), np.float32)
     share = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(rounds))
@@ -279,10 +293,10 @@ def _asked(vocabulary: Vocabulary, weights: np.ndarray, bits: int, schema: pa.Sc
                 rows = [{
                     "part": group % (1 << bits), "kind": 2, "group": group, "keys": hashes.tobytes(), "n": (logs + within[token]).astype(np.float32).tobytes(),
                     "rare": (token == RARE).tobytes(), "sizes": sizes.tolist(), "ids": some.column(0).to_pylist(), "texts": some.column(1).to_pylist(),
+                    "trained": some.column(3).to_pylist(),
                 }]
                 rows += [{"part": part, "kind": 1, "group": group, "keys": keys[a:b].tobytes()} for part, a, b in _dealt(keys, bits)]
-                for row in rows:
-                    yield pa.RecordBatch.from_pylist([row], schema)
+                yield pa.RecordBatch.from_pylist(rows, schema)
                 group += 1
     return run
 
@@ -292,20 +306,22 @@ def _answered(schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         have, keys, n = None, np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in batches:
+            kinds, answers = batch.column(1), []
+            yield batch.filter(pc.equal(kinds, 2))
             for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                part, kind, group, blob = (row.column(k)[0].as_py() for k in range(4))
-                if kind == 2:
-                    yield row
-                elif kind == 0:
-                    have, keys, n = part, np.frombuffer(blob, np.uint64), np.frombuffer(row.column(4)[0].as_py(), np.int64)
+                if kinds[i].as_py() == 2:
+                    continue
+                part, kind, group, blob = (batch.column(k)[i].as_py() for k in range(4))
+                if kind == 0:
+                    have, keys, n = part, np.frombuffer(blob, np.uint64), _unpacked(batch.column(4)[i].as_py())
                 else:
                     asked = np.frombuffer(blob, np.uint64)
                     found = np.zeros(len(asked), np.int64)
                     if have == part:
                         at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
                         found = np.where(keys[at] == asked, n[at], 0)
-                    yield pa.RecordBatch.from_pylist([{"part": part, "kind": 1, "group": group, "n": found.tobytes()}], schema)
+                    answers.append({"part": part, "kind": 1, "group": group, "n": _packed(found)})
+            yield pa.RecordBatch.from_pylist(answers, schema)
     return run
 
 
@@ -322,32 +338,42 @@ def _refined(logs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.log10(chance)
 
 
+def _own_counts(places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How often each key (a number per row and token) occurs in the token's own text."""
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    _, key, n = np.unique(places + text * (int(places.max(initial=0)) + 1), return_inverse=True, return_counts=True)
+    return n[key].reshape(places.shape)
+
+
 def _put_together(rare_total: float, id_type: pa.DataType):
     """Per text: log10 probability, from rows in the order of groups, words first and then the parts' counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(_rows(batches), lambda r: r[2]):
-            _, _, _, hashes, logs, rare, sizes, ids, texts = next(rows)
-            counts = np.concatenate([np.frombuffer(r[4], np.int64) for r in rows])
+            _, _, _, hashes, logs, rare, sizes, ids, texts, trained = next(rows)
+            counts = np.concatenate([_unpacked(r[4]) for r in rows])
             sizes = np.array(sizes, np.int64)
             at = np.arange(sizes.sum()) + np.repeat(2 * np.arange(1, len(sizes) + 1), sizes)
             wanted = _statistics(np.frombuffer(hashes, np.uint64), at)
             places = np.unique(wanted, return_inverse=True)[1].reshape(wanted.shape)
+            # A text that was counted must not vouch for itself.
+            found = counts[places] - _own_counts(places, sizes) * np.repeat(trained, sizes)
             logs = np.frombuffer(logs, np.float32).astype(np.float64)
-            logs = np.where(np.frombuffer(rare, bool), logs + np.log10(counts[places[0]] + 1.0) - rare_total, logs)
+            logs = np.where(np.frombuffer(rare, bool), logs + np.log10(found[0] + 1.0) - rare_total, logs)
             first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, id_type), pa.array(texts, pa.int64()), pa.array(np.add.reduceat(_refined(logs, counts[places[1:]]), first))], ["id", "key", "model"])
+                [pa.array(ids, id_type), pa.array(texts, pa.int64()), pa.array(np.add.reduceat(_refined(logs, found[1:]), first))], ["id", "key", "model"])
     return run
 
 
 def _model_scores(texts: DataFrame, model: LanguageModel, rare_total: float) -> DataFrame:
     """(id, key, model) for each row of ``texts``: the keys go to the parts of the table of counts, and the counts back to the texts."""
     id_type = texts.schema["id"].dataType
-    columns = f"part bigint, kind int, group bigint, keys binary, n binary, rare binary, sizes array<bigint>, ids array<{id_type.simpleString()}>, texts array<bigint>"
+    columns = f"part bigint, kind int, group bigint, keys binary, n binary, rare binary, sizes array<bigint>, ids array<{id_type.simpleString()}>, texts array<bigint>, trained array<boolean>"
     arrow = to_arrow_type(id_type)
     schema = pa.schema([
         ("part", pa.int64()), ("kind", pa.int32()), ("group", pa.int64()), ("keys", pa.binary()), ("n", pa.binary()), ("rare", pa.binary()),
-        ("sizes", pa.list_(pa.int64())), ("ids", pa.list_(arrow)), ("texts", pa.list_(pa.int64()))])
+        ("sizes", pa.list_(pa.int64())), ("ids", pa.list_(arrow)), ("texts", pa.list_(pa.int64())),
+        ("trained", pa.list_(pa.bool_()))])
     asked = texts.mapInArrow(_asked(model.vocabulary, model.weights, model.bits, schema), columns)
     known = model.contexts.withColumn("kind", F.lit(0))
     answered = known.unionByName(asked, allowMissingColumns=True).select(*schema.names).repartition("part").sortWithinPartitions("part", "kind").mapInArrow(_answered(schema), columns)
@@ -355,7 +381,7 @@ def _model_scores(texts: DataFrame, model: LanguageModel, rare_total: float) ->
         _put_together(rare_total, arrow), f"id {id_type.simpleString()}, key bigint, model double")
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text", trained: Column | None = None) -> DataFrame:
     """(``doc_id``, n_tokens, n_known, base_score, score) for every row of ``docs``.
 
     Tokens are the text's words and one end.  ``base_score`` is the sum of
@@ -363,12 +389,17 @@ def score_texts(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", t
     tokens, V of them distinct; ``score`` is the model's log10 probability of
     the text; ``n_known`` counts the tokens with c > 0.  NULL text counts as
     empty.  The counts of rare words come from a join with the table of counts.
+
+    ``trained`` marks the rows that the model was fitted on.  Their own words are
+    taken out of the counts behind ``score``, so that it says how likely a text is
+    and not whether the model has seen it.
     """
     v = model.vocabulary
     id_type = docs.schema[doc_id].dataType.simpleString()
     content = text_of(text)
     total, rare_total = float(np.log10(v.tokens + v.distinct + 1)), float(np.log10(v.rare_tokens + v.rare_words + 1))
-    rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(content).alias("key"), content.alias("text"))
+    rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(content).alias("key"), content.alias("text"),
+                       (F.lit(False) if trained is None else F.coalesce(trained, F.lit(False))).alias("trained"))
     scored = rows.mapInArrow(_score(v), f"id {id_type}, key bigint, tokens bigint, frequent bigint, base double, rare map<binary,bigint>")
     sums = ["tokens", "frequent", "base"]
     # One row per rare word; the first one, or the only one of a text without any, also carries the text's sums.

@@ -278,6 +278,21 @@ def test_language_model_counts_and_learns_context(spark, monkeypatch):
     assert language_model.score_texts(docs.limit(3), language_model.fit(docs.limit(0))).count() == 3
 
 
+def test_a_text_does_not_vouch_for_itself(spark):
+    texts = [" ".join(words(i, 60, 400)) for i in range(400)]
+    docs = docs_of(spark, texts)
+    trained = F.col("doc_id") % 4 > 0
+    got = by_id(language_model.score_texts(docs, language_model.fit(docs.where(trained)), trained=trained))
+    per_token = lambda ids: np.mean([got[i].score / got[i].n_tokens for i in ids])
+    seen, held = per_token(i for i in range(400) if i % 4), per_token(range(0, 400, 4))
+    assert abs(seen - held) < 0.05 * abs(held)
+
+
+def test_own_counts_match_a_plain_count():
+    places, sizes = np.array([[0, 1, 0, 0, 1], [2, 2, 3, 2, 2]]), np.array([3, 2])
+    assert language_model._own_counts(places, sizes).tolist() == [[2, 1, 2, 1, 1], [2, 2, 1, 2, 2]]
+
+
 def test_language_model_learns_which_rare_word_follows(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 20)
     monkeypatch.setattr(language_model, "PART_TOKENS", 500)
