@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from retentio.functions.dates import parse_purchase_time
 from retentio.operators import features, ranking, rfm, shop
-from retentio.plans import change_jobs, shop_jobs
+from retentio.plans import change_jobs, retail_jobs, shop_jobs
+from retentio.session import job_dir
 from retentio.sources import retail, store
 from retentio.sources.schemas import RETAIL_LINES
 from retentio.sources.tables import Shop
+from tests.builders import retail as retail_lines
 from tests.conftest import data_dir
 
 
@@ -82,3 +84,14 @@ def test_accounts_of_a_state_whatever_its_spelling(spark):
     shouted = shop.customers_by_state(s.accounts, s.locations, "ÁGUAS CLARAS DO SUL  ")
     assert found.count() == shouted.count() > 0 and found.exceptAll(shouted).isEmpty()
     assert shop.customers_by_state(s.accounts, s.locations, "Aguas Claras do Sul").isEmpty()
+
+
+def test_the_stored_matrix_has_every_period(spark, scratch):
+    months = [f"{1 + i % 12}/1/{2015 + i // 12} 10:00" for i in (0, 1, 26, 30)]
+    retail_lines(spark, [("A", f"o{i}", when, "1.00", 1) for i, when in enumerate(months)]).write.parquet(f"{scratch}/long/retail_lines.parquet")
+    cells = retail_jobs.notebook_cohort_retention(spark, f"{scratch}/long")
+    assert sorted(r.cohort_index for r in cells.collect()) == [1, 2, 27, 31]
+    matrix = store.read_latest(spark, job_dir(spark, "retention_matrix"))
+    assert matrix.columns == ["cohort_month", *[f"m{i}" for i in range(1, 32)]]
+    row = matrix.first()
+    assert (row.m27, row.m31, row.m30) == (100.0, 100.0, None)

@@ -14,6 +14,10 @@ MODULES = ["retentio.plans.retail_jobs", "retentio.plans.shop_jobs", "retentio.p
            "retentio.plans.feature_jobs"]
 
 
+#: Jobs whose result is a sorted list.
+SORTED = {"customer_classes_report", "monthly_purchase_counts", "first_rows"}
+
+
 def job(name):
     for m in MODULES:
         try:
@@ -31,5 +35,5 @@ def test_matches_reference_sql(spark, name, folder):
     where = data_dir(folder)
     got = rows_of_spark(job(name)(spark, where))
     want = rows_of_duck(duck(where), refsql.load(name))
-    ok, why = same_rows(got, want)
+    ok, why = same_rows(got, want, ordered=name in SORTED)
     assert ok, f"{name} on {folder}: {why}"
