@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retentio.operators import people, shop, trade
+from retentio.operators import forecast, people, shop, trade
 from retentio.plans import shop_views
 from retentio.session import job_dir
 from retentio.sources import catalog, layout, store
@@ -219,3 +220,12 @@ def order_payment_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Shop(spark, data_dir)
     return trade.delivery_by_route(s.purchases, s.accounts, s.order_lines, s.sellers, s.locations, s.reviews)
+
+
+# Forecast date, and the end of the months that the forecast is about.
+FORECAST_FROM, FORECAST_TO = dt.datetime(2018, 7, 17), dt.datetime(2018, 10, 17)
+
+
+def repeat_buyer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Shop(spark, data_dir)
+    return forecast.repeat_buyer_forecast(s.accounts, s.purchases, FORECAST_FROM, FORECAST_TO)
