@@ -11,6 +11,11 @@ in a column that tells rows apart.
 
 from __future__ import annotations
 
+#: The last part of ``bucketed``, for rows that were stored with their ``key`` and ``bucket`` as ``placed``.
+BUCKETS = """buckets AS (
+  SELECT bucket AS number, sum(n) OVER (ORDER BY bucket) - n AS before, sum(n) OVER () AS total, lead(low) OVER (ORDER BY bucket) AS next_low
+  FROM (SELECT bucket, count(*) AS n, min(key) AS low FROM placed GROUP BY bucket))"""
+
 
 def bucketed(rows: str, key: str, side: int = 16) -> str:
     """``WITH`` parts on top of the named query ``rows``, to be followed by a ``SELECT``.
@@ -30,19 +35,18 @@ cuts AS (
 placed AS (
   SELECT * EXCEPT (cut), {coarse} + size(filter(slice(cut.fine, {coarse} + 1, {side}), x -> x <= key)) AS bucket
   FROM (SELECT *, (SELECT cut FROM cuts) AS cut FROM keyed)),
-buckets AS (
-  SELECT bucket AS number, sum(n) OVER (ORDER BY bucket) - n AS before, sum(n) OVER () AS total, lead(low) OVER (ORDER BY bucket) AS next_low
-  FROM (SELECT bucket, count(*) AS n, min(key) AS low FROM placed GROUP BY bucket))"""
+{BUCKETS}"""
 
 
-#: Selects from ``placed`` and ``buckets`` each row with ``pos``, its place from 0, and ``total``.
+#: Selects from ``placed`` and ``buckets`` each row with ``pos``, its place from 0, and ``total``.  Every row has its bucket;
+#: a left join keeps Spark from working the bucket out once more to drop rows without one.
 POSITIONS = """SELECT /*+ BROADCAST(buckets) */ placed.*, total,
     before + row_number() OVER (PARTITION BY bucket ORDER BY key) - 1 AS pos
-  FROM placed JOIN buckets ON bucket = number"""
+  FROM placed LEFT JOIN buckets ON bucket = number"""
 
 #: Selects each row of ``placed`` with ``next``, the key of the row that follows it in the whole order.
 SUCCESSORS = """SELECT /*+ BROADCAST(buckets) */ placed.*, coalesce(lead(key) OVER (PARTITION BY bucket ORDER BY key), next_low) AS next
-  FROM placed JOIN buckets ON bucket = number"""
+  FROM placed LEFT JOIN buckets ON bucket = number"""
 
 
 def tile(pos: str, total: str, k: int) -> str:

@@ -32,7 +32,7 @@ from retentio.functions.labels import (
     satisfaction_level,
 )
 from retentio.operators.ranking import ntile, ntiles
-from retentio.operators.ranking_sql import SUCCESSORS, bucketed
+from retentio.operators.ranking_sql import BUCKETS, SUCCESSORS, bucketed
 from retentio.session import materialize
 
 
@@ -234,13 +234,14 @@ def subcategory_lists(products: DataFrame, categories: Sequence[str]) -> DataFra
     return lists.select(F.col("position").cast("int"), *[F.col(str(i)).alias(c) for i, c in zip(slots, categories)])
 
 
-#: Each of the ``orders`` that has a successor in its person's time order, with the gap in 30-day months, at least one.
+#: Orders in buckets of the order (person, time, order id).
+ORDER_BUCKETS = bucketed("orders", "unique_id, purchase_date, order_id")
+
+#: Each order that has a successor in its person's time order, with the gap in 30-day months, at least one.
 INTERVALS = f"""
-WITH orders AS (SELECT unique_id, purchase_date, order_id FROM {{orders}}),
-{bucketed('orders', 'unique_id, purchase_date, order_id')}
-SELECT unique_id, purchase_date, next.purchase_date AS next_purchase,
-  int(greatest(1, datediff(next.purchase_date, purchase_date) div 30)) AS interval_months
-FROM ({SUCCESSORS}) WHERE next.unique_id = unique_id"""
+SELECT key.unique_id, key.purchase_date, next.purchase_date AS next_purchase,
+  int(greatest(1, datediff(next.purchase_date, key.purchase_date) div 30)) AS interval_months
+FROM ({SUCCESSORS}) WHERE next.unique_id = key.unique_id"""
 
 
 def purchase_intervals(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -251,8 +252,9 @@ def purchase_intervals(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
     share of the orders is spread over many buckets rather than one window task,
     and the orders are shuffled once.
     """
-    orders = materialize(account_orders(accounts, purchases).select("unique_id", "purchase_date", "order_id"))
-    return orders.sparkSession.sql(INTERVALS, orders=orders)
+    orders, spark = account_orders(accounts, purchases), accounts.sparkSession
+    placed = materialize(spark.sql(f"WITH orders AS (SELECT * FROM {{orders}}), {ORDER_BUCKETS} SELECT key, bucket FROM placed", orders=orders))
+    return spark.sql(f"WITH placed AS (SELECT * FROM {{placed}}), {BUCKETS} {INTERVALS}", placed=placed)
 
 
 def purchase_months(accounts: DataFrame, purchases: DataFrame) -> DataFrame:

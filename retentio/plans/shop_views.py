@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators.ranking_sql import POSITIONS, bucketed, tile
-from retentio.operators.shop import INTERVALS
+from retentio.operators.shop import INTERVALS, ORDER_BUCKETS
 from retentio.sources import catalog
 
 ORDERS = """SELECT unique_id, purchase_date, order_id FROM {accounts} JOIN {purchases} ON id = customer_id"""
@@ -25,7 +25,7 @@ paid AS (SELECT id, gender, age, cast(purchase AS decimal(38, 2)) AS purchase FR
 SELECT id, gender, age, purchase, element_at(array('Class C', 'Class B', 'Class A'), {tile('pos', 'total', 3)}) AS customer_class
 FROM ({POSITIONS})"""
 
-PURCHASE_INTERVALS = INTERVALS.replace("{orders}", f"({ORDERS})")
+PURCHASE_INTERVALS = f"WITH orders AS ({ORDERS}), {ORDER_BUCKETS} {INTERVALS}"
 
 PURCHASE_MONTHS = f"""
 SELECT unique_id, cast(trunc(purchase_date, 'month') AS date) AS purchase_month
