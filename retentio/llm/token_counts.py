@@ -121,10 +121,11 @@ def count_tokens(
         if not exists(spark, cache):
             return spark.createDataFrame([], "digest binary, n_tokens bigint")
         rows = spark.read.schema(CACHE).parquet(cache).where(F.col("tokenizer") == version)
-        return rows.join(keyed.select("digest"), "digest", "left_semi").groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+        return rows.join(distinct.select("digest"), "digest", "left_semi").groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
 
-    missing = keyed.join(cached(), "digest", "left_anti").groupBy("digest").agg(F.min("id").alias("first"))
-    missing = materialize(missing)
+    # Each task reduces the copies of a text to one row before they meet anything else.
+    distinct = keyed.groupBy("digest").agg(F.min("id").alias("first"))
+    missing = materialize(distinct.join(cached(), "digest", "left_anti"))
     if not missing.isEmpty():
         rows = docs.select(F.col(doc_id).alias("id"), digest.alias("own"), content.alias("text"))
         texts = rows.join(missing, (F.col("own") == F.col("digest")) & same(F.col("id"), F.col("first")), "left_semi")
