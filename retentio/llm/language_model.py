@@ -43,6 +43,10 @@ STRIDE = 2048
 _PART = 1024
 #: Training tokens per part of the table of context counts; the number of parts follows from it.
 PART_TOKENS = 250_000
+#: Bits of a key that are kept within its part.  Among a million keys one in a million is taken for another.
+KEY_BITS = 40
+#: Steps per unit in which log10 probabilities travel.
+LOG_STEPS = 4096
 RARE, START = 0, 1
 
 
@@ -164,13 +168,30 @@ def _statistics(flat: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _packed(n: np.ndarray) -> bytes:
-    """Counts in as few bytes as the largest needs, after one byte that says how many."""
-    n = n.astype(np.min_scalar_type(int(n.max(initial=0))))
-    return bytes([n.itemsize]) + n.tobytes()
+    """Numbers from 0 in as many bytes each as the largest needs, after one byte that says how many."""
+    width = max(1, -(-int(n.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + n.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
 
 def _unpacked(blob: bytes) -> np.ndarray:
-    return np.frombuffer(blob, f"u{blob[0]}", offset=1).astype(np.int64)
+    narrow = np.frombuffer(blob, np.uint8, offset=1).reshape(-1, blob[0])
+    wide = np.zeros((len(narrow), 8), np.uint8)
+    wide[:, : blob[0]] = narrow
+    return wide.view("<i8")[:, 0]
+
+
+def _packed_keys(keys: np.ndarray, bits: int) -> bytes:
+    """Sorted keys of one part, as the steps between them.
+
+    Of each key the ``KEY_BITS`` after those that name the part are kept: a part
+    has the same size in every corpus, so they tell its keys apart in all of them.
+    """
+    short = keys << np.uint64(bits) >> np.uint64(64 - KEY_BITS)
+    return _packed(np.diff(short, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(blob: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(blob))
 
 
 def _dealt(keys: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
@@ -195,19 +216,19 @@ def _context_counts(bits: int):
                 keys, n = np.unique(_statistics(_hashes(texts, at), at), return_counts=True)
                 parts = _dealt(keys, bits)
                 yield pa.RecordBatch.from_pydict({
-                    "part": [p for p, _, _ in parts], "keys": [keys[a:b].tobytes() for _, a, b in parts], "n": [_packed(n[a:b]) for _, a, b in parts]})
+                    "part": [p for p, _, _ in parts], "keys": [_packed_keys(keys[a:b], bits) for _, a, b in parts], "n": [_packed(n[a:b]) for _, a, b in parts]})
     return run
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per part, from rows that come in the order of their parts."""
     for part, rows in groupby(_rows(batches), lambda r: r[0]):
-        found = [(np.frombuffer(k, np.uint64), _unpacked(n)) for _, k, n in rows]
+        found = [(_unpacked_keys(k), _unpacked(n)) for _, k, n in rows]
         keys, n = (np.concatenate(x) for x in zip(*found, strict=True))
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
         first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        yield pa.RecordBatch.from_pydict({"part": [part], "keys": [keys[first].tobytes()], "n": [_packed(np.add.reduceat(n[order], first))]})
+        yield pa.RecordBatch.from_pydict({"part": [part], "keys": [_packed(np.diff(keys[first], prepend=0))], "n": [_packed(np.add.reduceat(n[order], first))]})
 
 
 class LanguageModel:
@@ -287,15 +308,16 @@ def _asked(vocabulary: Vocabulary, weights: np.ndarray, bits: int, schema: pa.Sc
                 token, logs = flat[at], np.empty(len(at), np.float32)
                 for i in range(0, len(at), STEP):
                     chance = _softmax(weights, _features(flat, at[i : i + STEP]))
-                    logs[i : i + STEP] = np.log10(chance[np.arange(len(chance)), classes[token[i : i + STEP]]])
+                    logs[i : i + STEP] = np.log10(np.maximum(chance[np.arange(len(chance)), classes[token[i : i + STEP]]], 1e-30))
                 hashes = _hashes(texts, at)
                 keys = np.unique(_statistics(hashes, at))
+                distinct, word = np.unique(hashes, return_inverse=True)
                 rows = [{
-                    "part": group % (1 << bits), "kind": 2, "group": group, "keys": hashes.tobytes(), "n": (logs + within[token]).astype(np.float32).tobytes(),
-                    "rare": (token == RARE).tobytes(), "sizes": sizes.tolist(), "ids": some.column(0).to_pylist(), "texts": some.column(1).to_pylist(),
+                    "part": group % (1 << bits), "kind": 2, "group": group, "keys": distinct.tobytes(), "words": _packed(word),
+                    "n": _packed(np.rint(-LOG_STEPS * (logs + within[token]))), "rare": np.packbits(token == RARE).tobytes(), "sizes": sizes.tolist(), "ids": some.column(0).to_pylist(), "texts": some.column(1).to_pylist(),
                     "trained": some.column(3).to_pylist(),
                 }]
-                rows += [{"part": part, "kind": 1, "group": group, "keys": keys[a:b].tobytes()} for part, a, b in _dealt(keys, bits)]
+                rows += [{"part": part, "kind": 1, "group": group, "keys": _packed_keys(keys[a:b], bits)} for part, a, b in _dealt(keys, bits)]
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 group += 1
     return run
@@ -304,7 +326,7 @@ def _asked(vocabulary: Vocabulary, weights: np.ndarray, bits: int, schema: pa.Sc
 def _answered(schema: pa.Schema):
     """Counts for the keys asked for; a part's own counts come first, then the rows that ask."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        have, keys, n = None, np.empty(0, np.uint64), np.empty(0, np.int64)
+        have, keys, n = None, np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
             kinds, answers = batch.column(1), []
             yield batch.filter(pc.equal(kinds, 2))
@@ -313,9 +335,9 @@ def _answered(schema: pa.Schema):
                     continue
                 part, kind, group, blob = (batch.column(k)[i].as_py() for k in range(4))
                 if kind == 0:
-                    have, keys, n = part, np.frombuffer(blob, np.uint64), _unpacked(batch.column(4)[i].as_py())
+                    have, keys, n = part, _unpacked_keys(blob), _unpacked(batch.column(4)[i].as_py())
                 else:
-                    asked = np.frombuffer(blob, np.uint64)
+                    asked = _unpacked_keys(blob)
                     found = np.zeros(len(asked), np.int64)
                     if have == part:
                         at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
@@ -349,16 +371,16 @@ def _put_together(rare_total: float, id_type: pa.DataType):
     """Per text: log10 probability, from rows in the order of groups, words first and then the parts' counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(_rows(batches), lambda r: r[2]):
-            _, _, _, hashes, logs, rare, sizes, ids, texts, trained = next(rows)
+            _, _, _, distinct, logs, words, rare, sizes, ids, texts, trained = next(rows)
             counts = np.concatenate([_unpacked(r[4]) for r in rows])
             sizes = np.array(sizes, np.int64)
             at = np.arange(sizes.sum()) + np.repeat(2 * np.arange(1, len(sizes) + 1), sizes)
-            wanted = _statistics(np.frombuffer(hashes, np.uint64), at)
+            wanted = _statistics(np.frombuffer(distinct, np.uint64)[_unpacked(words)], at)
             places = np.unique(wanted, return_inverse=True)[1].reshape(wanted.shape)
             # A text that was counted must not vouch for itself.
             found = counts[places] - _own_counts(places, sizes) * np.repeat(trained, sizes)
-            logs = np.frombuffer(logs, np.float32).astype(np.float64)
-            logs = np.where(np.frombuffer(rare, bool), logs + np.log10(found[0] + 1.0) - rare_total, logs)
+            logs = _unpacked(logs) / -LOG_STEPS
+            logs = np.where(np.unpackbits(np.frombuffer(rare, np.uint8), count=len(logs)) == 1, logs + np.log10(found[0] + 1.0) - rare_total, logs)
             first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, id_type), pa.array(texts, pa.int64()), pa.array(np.add.reduceat(_refined(logs, found[1:]), first))], ["id", "key", "model"])
@@ -368,10 +390,10 @@ def _put_together(rare_total: float, id_type: pa.DataType):
 def _model_scores(texts: DataFrame, model: LanguageModel, rare_total: float) -> DataFrame:
     """(id, key, model) for each row of ``texts``: the keys go to the parts of the table of counts, and the counts back to the texts."""
     id_type = texts.schema["id"].dataType
-    columns = f"part bigint, kind int, group bigint, keys binary, n binary, rare binary, sizes array<bigint>, ids array<{id_type.simpleString()}>, texts array<bigint>, trained array<boolean>"
+    columns = f"part bigint, kind int, group bigint, keys binary, n binary, words binary, rare binary, sizes array<bigint>, ids array<{id_type.simpleString()}>, texts array<bigint>, trained array<boolean>"
     arrow = to_arrow_type(id_type)
     schema = pa.schema([
-        ("part", pa.int64()), ("kind", pa.int32()), ("group", pa.int64()), ("keys", pa.binary()), ("n", pa.binary()), ("rare", pa.binary()),
+        ("part", pa.int64()), ("kind", pa.int32()), ("group", pa.int64()), ("keys", pa.binary()), ("n", pa.binary()), ("words", pa.binary()), ("rare", pa.binary()),
         ("sizes", pa.list_(pa.int64())), ("ids", pa.list_(arrow)), ("texts", pa.list_(pa.int64())),
         ("trained", pa.list_(pa.bool_()))])
     asked = texts.mapInArrow(_asked(model.vocabulary, model.weights, model.bits, schema), columns)
