@@ -9,7 +9,7 @@ so suffixes fall into buckets that are refined only where it matters:
    stand, so only about every 18th position needs a bucket.
 2. Buckets with grams of a single document are final: nothing in them repeats.
    The others are refined by the buckets at later offsets.  A string may begin at
-   any of 35 places before its gram; for each of four ranges of these places,
+   any of 35 places before its gram; for each of two ranges of these places,
    three grams at fixed offsets cover the bytes that all its strings share.
    Stretches that agree with another document in one such triple stay open.
 3. A stretch whose open buckets hold nothing but copies of itself is settled by
@@ -46,7 +46,9 @@ _PLACE = np.uint64((1 << 20) - 1)
 #: Places that a bit map has per bucket, at least half as many in the end.
 SPARSE = 32
 #: Ranges of beginnings, for each of which a bucket is refined.
-RANGES = 4
+RANGES = 2
+#: Buckets that are counted apart per place of a bit map; more would not make the map any sharper.
+APART = 4096
 #: Stretches compared at a time.
 STRETCHES = 5000
 #: What happens to a stretch: its text is compared, its digest settles it, or it is gone.
@@ -55,8 +57,8 @@ COMPARE, SETTLE, GONE = range(3)
 
 def grams(data: np.ndarray) -> np.ndarray:
     """Identity of the 16 bytes at each position."""
-    eight = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view("<u8")[:, 0]
-    return mix(mix(eight[:-8]) ^ (eight[8:] * np.uint64(0x9E3779B97F4A7C15)))
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return mix(eight[:-8] * np.uint64(0xD6E8FEB86659FD93) + eight[8:] * np.uint64(0x9E3779B97F4A7C15))
 
 
 def strings(data: np.ndarray, length: int) -> np.ndarray:
@@ -92,26 +94,26 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
     return _joined([none, *[(ids[place], first + start, last + start) for start, ids, place, first, last in _blocks(data, length)]])
 
 
-def refined(data: np.ndarray, length: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(stretch, bucket): the refined buckets of those of the text's ``stretches``, by number, that are ``wanted``.
+def refined(
+    length: int, ids: np.ndarray, place: np.ndarray, first: np.ndarray, last: np.ndarray, wanted: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """(stretch, bucket): the refined buckets of those stretches of a block, by number, that are ``wanted``.
 
     Two equal strings agree in their gram and in the bucket of the range in which they begin.
     """
-    before, found, number = length - GRAM, [(np.empty(0, np.int64), np.empty(0, np.uint64))], 0
+    before, found, asked = length - GRAM, [], np.flatnonzero(wanted)
     step = -(-(before + 1) // RANGES)
     shared = length - step + 1
-    for _, ids, place, first, last in _blocks(data, length):
-        asked = np.flatnonzero(wanted[number : number + len(first)])
-        nearest, farthest = (place - last)[asked], (place - first)[asked]
-        for low in range(0, before + 1, step):
-            inside = asked[(nearest <= low + step - 1) & (farthest >= low)]
-            # From here on all strings of the range share ``shared`` bytes; three grams cover them.
-            at = place[inside] - low
-            bucket = ids[at]
-            for offset in ((shared - GRAM) // 2, shared - GRAM):
-                bucket = mix(bucket ^ (ids[np.minimum(at + offset, len(ids) - 1)] * np.uint64(0xD1342543DE82EF95)))
-            found.append((inside + number, mix(bucket + np.uint64(low))))
-        number += len(first)
+    place = place[asked]
+    nearest, farthest = place - last[asked], place - first[asked]
+    for low in range(0, before + 1, step):
+        inside = (nearest <= low + step - 1) & (farthest >= low)
+        # From here on all strings of the range share ``shared`` bytes; three grams cover them.
+        at = place[inside] - low
+        bucket = ids[at]
+        for offset in ((shared - GRAM) // 2, shared - GRAM):
+            bucket = mix(bucket ^ (ids[np.minimum(at + offset, len(ids) - 1)] * np.uint64(0xD1342543DE82EF95)))
+        found.append((asked[inside], mix(bucket + np.uint64(low))))
     return _joined(found)
 
 
@@ -125,33 +127,42 @@ def _open(bits: np.ndarray, buckets: np.ndarray) -> np.ndarray:
     return bits[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
-def _grams_by_document(length: int):
+def _counted_apart(buckets: np.ndarray, filter_bits: int) -> pa.Array:
+    """The part of each bucket's identity that its count goes by; shorter numbers take less room in the shuffle."""
+    return pa.array((buckets & np.uint64(filter_bits * APART - 1)).view(np.int64))
+
+
+def _grams_by_document(length: int, filter_bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 own = [np.unique(stretches(_bytes(x), length)[0]) for x in batch.column(0).slice(start, 2000).to_pylist()]
                 gram, n = np.unique(np.concatenate(own), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n.astype(np.int32))], ["bucket", "n"])
+                yield pa.RecordBatch.from_arrays([_counted_apart(gram, filter_bits), pa.array(n.astype(np.int32))], ["bucket", "n"])
     return run
 
 
 def _open_stretches(text: str, length: int, bits: np.ndarray) -> tuple:
     """(gram, first, last, contents, stretch, bucket) of the stretches whose gram other documents have too."""
     raw = text.encode("utf-8")
-    data = np.frombuffer(raw, np.uint8)
-    gram, first, last = stretches(data, length)
-    wanted = _open(bits, gram)
-    stretch, bucket = refined(data, length, wanted)
-    gram, first, last = gram[wanted], first[wanted], last[wanted] + length
+    none = np.empty(0, np.int64)
+    found, number = [(none.view(np.uint64), none, none, none, none.view(np.uint64))], 0
+    for start, ids, place, first, last in _blocks(np.frombuffer(raw, np.uint8), length):
+        gram = ids[place]
+        wanted = _open(bits, gram)
+        stretch, bucket = refined(length, ids, place, first, last, wanted)
+        found.append((gram[wanted], first[wanted] + start, last[wanted] + start + length, (np.cumsum(wanted) - 1)[stretch] + number, bucket))
+        number += len(found[-1][0])
+    gram, first, last, stretch, bucket = (np.concatenate(x) for x in zip(*found, strict=True))
     content = [raw[a:b] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
-    return gram, first, last, content, (np.cumsum(wanted) - 1)[stretch], bucket
+    return gram, first, last, content, stretch, bucket
 
 
 def _digests(content: list[bytes]) -> np.ndarray:
     return np.array([int.from_bytes(hashlib.blake2b(c, digest_size=8).digest()) for c in content], np.uint64)
 
 
-def _contents_by_document(length: int, bits: np.ndarray):
+def _contents_by_document(length: int, bits: np.ndarray, filter_bits: int):
     """Counts the documents per refined bucket and content."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,12 +170,14 @@ def _contents_by_document(length: int, bits: np.ndarray):
                 own = []
                 for text in batch.column(0).slice(start, 2000).to_pylist():
                     *_, content, stretch, bucket = _open_stretches(text, length, bits)
-                    pairs = np.empty(len(bucket), [("bucket", np.uint64), ("content", np.uint64)])
-                    pairs["bucket"], pairs["content"] = bucket, _digests(content)[stretch]
-                    own.append(np.unique(pairs))
-                pair, n = np.unique(np.concatenate(own), return_counts=True)
+                    digest = _digests(content)[stretch]
+                    pair, first = np.unique(mix(bucket ^ digest * np.uint64(0xD1342543DE82EF95)), return_index=True)
+                    own.append((pair, bucket[first], digest[first]))
+                pair, bucket, digest = _joined(own)
+                _, first, n = np.unique(pair, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(pair[c].copy().view(np.int64)) for c in pair.dtype.names] + [pa.array(n.astype(np.int32))], ["bucket", "content", "n"])
+                    [_counted_apart(bucket[first], filter_bits), pa.array(digest[first].view(np.int64)), pa.array(n.astype(np.int32))],
+                    ["bucket", "content", "n"])
     return run
 
 
@@ -330,10 +343,10 @@ def remove_repeated_passages(
     id_type = rows.schema["id"].dataType.simpleString()
 
     texts = known.select("text")
-    counted = texts.mapInArrow(_grams_by_document(length), "bucket bigint, n int").groupBy("bucket").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(_grams_by_document(length, filter_bits), "bucket bigint, n int").groupBy("bucket").agg(F.sum("n").alias("n"))
     several = F.col("n") > 1
     [grams_] = _bit_maps(counted.where(several), filter_bits, several=several)
-    contents = texts.mapInArrow(_contents_by_document(length, grams_), "bucket bigint, content bigint, n int")
+    contents = texts.mapInArrow(_contents_by_document(length, grams_, filter_bits), "bucket bigint, content bigint, n int")
     buckets = contents.groupBy("bucket").agg(F.sum("n").alias("n"), (F.min("content") < F.max("content")).alias("mixed"))
     shared, mixed = _bit_maps(buckets.where(several), filter_bits, shared=several, mixed=F.col("mixed"))
 
