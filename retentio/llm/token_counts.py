@@ -11,6 +11,7 @@ import hashlib
 import json
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,12 +22,8 @@ from retentio.session import materialize
 from retentio.sources.store import exists
 
 CACHE = "tokenizer string, digest binary, n_tokens bigint"
-#: Pieces whose counts a task remembers before it starts afresh, which bounds its memory.
-REMEMBERED = 500_000
-
-_INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_WIDE_SPACE = re.compile(r"\s\s")
-
+#: Words whose counts a process remembers before it starts afresh, which bounds its memory.
+REMEMBERED = 1_000_000
 
 def _splits_at_blanks(spec: dict) -> bool:
     """True if the tokenizer never joins what stands before a single blank with what follows it.
@@ -42,16 +39,12 @@ def _splits_at_blanks(spec: dict) -> bool:
     )
 
 
-def _pieces(text: str) -> list[str]:
-    """``text`` cut before each single blank between two other characters."""
-    first, *rest = _INNER_SPACE.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
-    return [first, *[" " + x for x in rest]]
-
-
+@lru_cache(maxsize=1)
 def counter(model: bytes, name: str) -> Callable[[list[str]], list[int]]:
     """A function that counts the tokens of each text of a list, without added begin or end tokens.
 
     ``name`` tells the library: tokenizers for .json, sentencepiece for .model.
+    The function lives on in its process, so that later tasks there know the words of earlier ones.
     """
     if name.endswith(".model"):
         import sentencepiece
@@ -70,16 +63,32 @@ def counter(model: bytes, name: str) -> Callable[[list[str]], list[int]]:
 
     if not _splits_at_blanks(json.loads(model)):
         return encode
-    known: dict[str, int] = {}
+    first: dict[str, int] = {}
+    later: dict[str, int] = {}
+
+    def learn(known: dict[str, int], words: set[str], blank: str) -> None:
+        # A word that touches other white space is no piece of its own and stays unknown.
+        new = [w for w in words.difference(known) if w and not w[0].isspace() and not w[-1].isspace()]
+        known.update(zip(new, encode([blank + w for w in new]), strict=True))
 
     def count(texts: list[str]) -> list[int]:
-        """Words repeat, so each distinct piece goes to the tokenizer once."""
-        if len(known) > REMEMBERED:
-            known.clear()
-        cut = [_pieces(x) for x in texts]
-        new = list({p for x in cut for p in x if p not in known})
-        known.update(zip(new, encode(new), strict=True))
-        return [sum(map(known.__getitem__, x)) for x in cut]
+        """Words repeat, so each distinct one goes to the tokenizer once, together with the blank before it."""
+        if len(first) + len(later) > REMEMBERED:
+            first.clear(), later.clear()
+        cut = [x.split(" ") for x in texts]
+        heads = [words.pop(0) for words in cut]
+        learn(first, set(heads), "")
+        learn(later, set().union(*cut), " ")
+        out, others = [], []
+        for i, (head, words) in enumerate(zip(heads, cut, strict=True)):
+            try:
+                out.append(first[head] + sum(map(later.__getitem__, words)))
+            except KeyError:
+                out.append(0)
+                others.append(i)
+        for i, n in zip(others, encode([texts[i] for i in others]), strict=True):
+            out[i] = n
+        return out
 
     return count
 
