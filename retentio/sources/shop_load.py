@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.session import materialize
+from retentio.session import job_dir
 from retentio.sources import store
 from retentio.sources.schemas import SHOP_KEYS
 from retentio.sources.tables import read_table
@@ -17,11 +17,15 @@ def split_by_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """(loaded, rejected with reason): rows with a NULL or repeated key are rejected, all copies.
 
     Repeats are found by counting keys with a map-side aggregation; the few
-    repeated keys are stored and then joined back, which adaptive execution
-    splits when one key holds many rows.
+    repeated keys are stored as a table and then joined back.  Spark reads the
+    table's size from its files, so it broadcasts few keys instead of shuffling
+    all rows; with many keys, adaptive execution splits one that holds many rows.
     """
     keyed = df.where(F.col(key).isNotNull())
-    repeated = materialize(keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key))
+    repeated = store.store(
+        keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key),
+        job_dir(df.sparkSession, "repeated_keys"),
+    )
     loaded = keyed.join(repeated, key, "left_anti").select(*df.columns)
     rejected = (
         df.where(F.col(key).isNull()).withColumn("reason", F.lit(MISSING_KEY))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retentio.operators import approx, cohorts, rfm
 from retentio.plans import change_jobs, retail_jobs, shop_jobs
-from retentio.sources import catalog, layout, store
+from retentio.sources import catalog, layout, shop_load, store
 from retentio.sources.retail import valid_lines
 from retentio.sources.tables import read_table
 from tests.conftest import data_dir
@@ -148,6 +148,14 @@ def test_shop_load_counts_add_up(spark):
         assert r["rows_in"] == r["rows_loaded"] + r["rows_rejected"]
 
 
+def test_shop_load_does_not_shuffle_rows_for_a_few_repeated_keys(spark):
+    rows = spark.range(2_000_000).select((F.col("id") % 1_999_990).alias("id"), F.lit("text").alias("value"))
+    loaded, rejected = shop_load.split_by_key(rows, "id")
+    assert loaded.count() == 1_999_980 and rejected.count() == 20
+    for part in (loaded, rejected):
+        assert "BroadcastHashJoin" in executed(part) and "SortMergeJoin" not in executed(part)
+
+
 def test_parse_strict_on_given_tables(spark):
     with pytest.raises(ValueError, match="purchase_date"):
         retail_jobs.parse_purchase_dates_strict(spark, data_dir("sf0.01"))
