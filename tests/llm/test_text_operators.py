@@ -183,6 +183,17 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{i: 0 for i in range(26)}, 100: 100, 101: 100}
 
 
+def test_size_estimates_stay_small_over_many_passes(spark, capsys):
+    chain = spark.range(20_000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = near_duplicates.connected_components(chain)
+    assert [tuple(r) for r in found.groupBy("component").count().collect()] == [(0, 20_001)]
+    capsys.readouterr()
+    found.explain("cost")
+    sizes = re.findall(r"sizeInBytes=([^ ,)]+)", capsys.readouterr().out)
+    # Digits of the estimated bytes.
+    assert sizes and max(int(x.partition("E+")[2] or 0) for x in sizes) < 500
+
+
 # The addresses and numbers in these texts are made up for the test.
 PERSONAL = [
     "write a.b@mail.example.com, or x@y or @z.com a@b.c@d.e", "10.0.0.1 256.1.1.1 1.2.3.4.5.6.7.8 001.002.003.0255", "4111 1111 1111 1111 and 4111-1111-1111-1112 4111 1111  1111 1111",
