@@ -394,6 +394,32 @@ def test_repeated_passages_match_a_plain_version(spark, monkeypatch):
     assert repeated_passages.remove_repeated_passages(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_buckets_of_passages_travel_in_few_bytes():
+    texts = [" ".join(words(i, 600, 90_000)) for i in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    sent = list(repeated_passages._grams_by_document(50, 1 << 28)(iter([batch])))
+    distinct = len(set(np.concatenate([repeated_passages.stretches(repeated_passages._bytes(t), 50)[0] for t in texts]).tolist()))
+    assert sum(b.nbytes for b in sent) < 5 * distinct
+
+
+def test_buckets_are_counted_alike_however_many_are_held(monkeypatch):
+    r = np.random.default_rng(4)
+    bits, rows, owners = 1 << 15, [], defaultdict(set)
+    for i in range(40):
+        bucket, content = r.integers(0, bits, 300).astype(np.uint64), r.integers(0, 2, 300).astype(np.uint64)
+        rows.append(repeated_passages._by_range(bucket, np.full(300, i), content, bits))
+        for b, c in zip(bucket.tolist(), content.tolist(), strict=True):
+            owners[b].add((i, c))
+    shared = {b for b, x in owners.items() if len({i for i, _ in x}) > 1}
+    mixed = {b for b in shared if len({c for _, c in owners[b]}) > 1}
+    for held in (1 << 22, 500):
+        monkeypatch.setattr(repeated_passages, "HELD", held)
+        [found] = repeated_passages._counted(iter(rows))
+        for want, column in ((shared, 1), (mixed, 2)):
+            places = np.unpackbits(np.frombuffer(found.column(column)[0].as_py(), np.uint8), bitorder="little")
+            assert set(np.flatnonzero(places).tolist()) == want
+
+
 def test_rearranged_benchmark_items_are_found(spark, monkeypatch):
     items = [" ".join(words(i, 40)) for i in range(6)] + ["too short", None, ""]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
