@@ -304,6 +304,31 @@ def test_own_counts_match_a_plain_count():
     assert language_model._own_counts(places, sizes).tolist() == [[2, 1, 2, 1, 1], [2, 2, 1, 2, 2]]
 
 
+def test_held_out_texts_score_alike_with_and_without_the_training_texts(spark):
+    docs, trained = docs_of(spark, [" ".join(words(i, 40, 60)) for i in range(90)] + ODD), F.col("doc_id") % 3 > 0
+    model = language_model.fit(docs.where(trained))
+    among, alone = by_id(language_model.score_texts(docs, model, trained=trained)), by_id(language_model.score_texts(docs.where(~trained), model))
+    assert len(among) == 90 + len(ODD) and set(alone) == {i for i in among if i % 3 == 0}
+    assert all(tuple(alone[i]) == pytest.approx(tuple(among[i])) for i in alone)
+
+
+def test_words_are_numbered_as_a_plain_split_does():
+    texts = [t or "" for t in ODD] + ["A b\ta", "tail ", " head", "x\x0b\x1cY\x85 \xa0z", "next"]
+    distinct, number, sizes = language_model._numbered(pa.array(texts))
+    split = [t.encode().lower().split() for t in texts]
+    assert [distinct[i].as_py() for i in number.tolist()] == [w for t in split for w in t]
+    assert sizes.tolist() == [len(t) + 1 for t in split]
+
+
+def test_context_keys_travel_in_few_bytes():
+    bits = 6
+    keys = np.unique(np.random.default_rng(3).integers(0, 1 << 58, 10_000, dtype=np.uint64))
+    packed = language_model._packed_keys(keys, bits, language_model.KEY_BITS)
+    kept = keys << np.uint64(bits) >> np.uint64(64 - language_model.KEY_BITS)
+    assert (np.cumsum(language_model._unpacked(packed), dtype=np.uint64) == kept).all()
+    assert len(packed) < 3.7 * len(keys)
+
+
 def test_language_model_learns_which_rare_word_follows(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 20)
     monkeypatch.setattr(language_model, "PART_TOKENS", 500)
